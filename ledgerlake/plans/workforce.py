@@ -42,7 +42,9 @@ from ledgerlake.operators.history import (
     latest_two,
     nth_latest as nth_latest_rows,
 )
+from ledgerlake.schemas import DEPARTMENTS, EMPLOYEES, SALARIES
 from ledgerlake.session import new_workspace
+from ledgerlake.sources.delimited import load_csv
 from ledgerlake.sources.store import read_table, replace_table
 from ledgerlake.sources.tables import SourceTables
 
@@ -560,3 +562,23 @@ def cascade_delete(
     for name, df in remaining.items():
         replace_table(df, f"{target}/{name}")
     return read_table(spark, f"{target}/salaries")
+
+
+WORKFORCE_SCHEMAS = {"departments": DEPARTMENTS, "employees": EMPLOYEES, "salaries": SALARIES}
+
+
+def load_workforce(spark: SparkSession, csv_paths: dict[str, str], target: str) -> DataFrame:
+    """Load the three comma-separated workforce files, parents before children.
+
+    Fields map to the declared schemas by position and a field that does not
+    parse fails the load. Each typed table is written under ``target`` as it is
+    loaded, then the constraint violations are written to
+    ``target/constraint_report``; violations are reported, they do not stop the
+    load. Returns the loaded salaries as read back.
+    """
+    loaded = {}
+    for name in ("departments", "employees", "salaries"):
+        replace_table(load_csv(spark, csv_paths[name], WORKFORCE_SCHEMAS[name]), f"{target}/{name}")
+        loaded[name] = read_table(spark, f"{target}/{name}")
+    replace_table(workforce_constraint_report_of(loaded), f"{target}/constraint_report")
+    return loaded["salaries"]
