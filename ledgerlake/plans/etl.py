@@ -26,6 +26,7 @@ from ledgerlake.operators.scd2 import (
     stamp_open,
 )
 from ledgerlake.plans.commerce import (
+    TRANSACTION_SUMMARY_SQL,
     build_transaction_summary,
     build_user_profile,
     clean_sources,
@@ -247,3 +248,11 @@ def ensure_table(spark: SparkSession, root: str) -> DataFrame:
     existing = f"{workspace}/existing"
     replace_table(transaction_summary_history(spark, root), existing)
     return ensure_versioned_table(spark, existing, TRANSACTION_SUMMARY_HISTORY.schema)
+
+
+SCD2_STAMP_SQL = TRANSACTION_SUMMARY_SQL.replace(
+    "FROM triples GROUP BY membership_type",
+    ", TIMESTAMP '2025-01-02 00:00:00' AS effective_start_date,"
+    " CAST(NULL AS TIMESTAMP) AS effective_end_date, TRUE AS is_active"
+    " FROM triples GROUP BY membership_type",
+)

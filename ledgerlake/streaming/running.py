@@ -153,3 +153,31 @@ def daily_revenue_stream(spark: SparkSession, root: str, workspace: str | None =
     """Per calendar day, transaction count and amount, kept as a stream."""
     workspace = workspace or new_workspace(spark, "daily_revenue_stream")
     return run_stream(spark, root, "transactions", daily_revenue_updates, ["day"], workspace)
+
+
+USER_SPEND_STREAM_SQL = """
+SELECT CAST(User_ID AS BIGINT) AS user_id, count(*) AS total_transactions,
+       CAST(sum(CAST(Transaction_Amount AS DECIMAL(18,3))) AS DECIMAL(18,3)) AS total_spent,
+       min(CAST(Timestamp AS TIMESTAMP)) AS first_transaction_date,
+       max(CAST(Timestamp AS TIMESTAMP)) AS last_transaction_date
+FROM transactions
+WHERE NULLIF(Transaction_ID, '') IS NOT NULL AND NULLIF(User_ID, '') IS NOT NULL
+  AND NULLIF(Transaction_Amount, '') IS NOT NULL AND NULLIF(Timestamp, '') IS NOT NULL
+GROUP BY 1"""
+
+LATEST_ACTIVITY_STREAM_SQL = """
+SELECT CAST(User_ID AS BIGINT) AS user_id,
+       arg_max(Activity_Type, (CAST(Activity_Date AS TIMESTAMP), -CAST(Activity_ID AS BIGINT))) AS last_activity,
+       max(CAST(Activity_Date AS TIMESTAMP)) AS last_activity_date
+FROM user_activity
+WHERE NULLIF(Activity_ID, '') IS NOT NULL AND NULLIF(User_ID, '') IS NOT NULL
+  AND NULLIF(Activity_Type, '') IS NOT NULL AND NULLIF(Activity_Date, '') IS NOT NULL
+GROUP BY 1"""
+
+DAILY_REVENUE_STREAM_SQL = """
+SELECT CAST(CAST(Timestamp AS TIMESTAMP) AS DATE) AS day, count(*) AS transaction_count,
+       CAST(sum(CAST(Transaction_Amount AS DECIMAL(18,3))) AS DECIMAL(18,3)) AS total_amount
+FROM transactions
+WHERE NULLIF(Transaction_ID, '') IS NOT NULL AND NULLIF(User_ID, '') IS NOT NULL
+  AND NULLIF(Transaction_Amount, '') IS NOT NULL AND NULLIF(Timestamp, '') IS NOT NULL
+GROUP BY 1"""
