@@ -355,22 +355,26 @@ def lowercase_columns(spark: SparkSession, root: str) -> DataFrame:
 
 
 def left_enrich(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct users with their transaction count and latest activity time (null when none)."""
+    """Each distinct users row with its transaction count and latest activity time (null when none).
+
+    Exact repeated rows count once; every other users row is kept, so no user
+    is dropped or doubled by the enrichment.
+    """
     c = clean_sources(spark, root)
     counts = c["transactions"].groupBy("user_id").agg(F.count(F.lit(1)).alias("transaction_count"))
     latest = c["user_activity"].groupBy("user_id").agg(F.max("activity_date").alias("last_activity_date"))
-    users = distinct_users(c["users"]).select("user_id", "name")
+    users = c["users"].dropDuplicates().select("user_id", "name")
     return enrich(users, "user_id", [counts, latest])
 
 
 def fill_zero_query(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct users with transaction count and spend, zero (not null) when none."""
+    """Each distinct users row with transaction count and spend, zero (not null) when none."""
     c = clean_sources(spark, root)
     facts = c["transactions"].groupBy("user_id").agg(
         F.count(F.lit(1)).alias("total_transactions"),
         F.sum("transaction_amount").cast("decimal(18,3)").alias("total_spent"),
     )
-    users = distinct_users(c["users"]).select("user_id")
+    users = c["users"].dropDuplicates().select("user_id")
     return enrich(users, "user_id", [facts]).select(
         "user_id",
         fill_zero("total_transactions").cast("bigint").alias("total_transactions"),
