@@ -5,7 +5,7 @@
 * :func:`left_enrich` attaches per-key results that are already aggregated to
   one row per key, so joins never multiply rows.
 * :func:`outer_join_indicator`, :func:`key_sides` and :func:`semi_join` compare
-  snapshots and key sets without collecting anything to the driver.
+  snapshots and key sets without collecting anything to the Spark driver.
 """
 
 from __future__ import annotations

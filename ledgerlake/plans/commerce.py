@@ -469,7 +469,7 @@ def stage_source_sheets(spark: SparkSession, root: str, target: str | None = Non
     return read_table(spark, paths["transactions"])
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results stated in SQL
 
 CLEAN_SOURCES_SQL = """
 c_users AS (

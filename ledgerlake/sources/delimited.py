@@ -73,7 +73,7 @@ def sheet_headers(headers: DataFrame) -> dict[str, list[str]]:
     """Column names per sheet from a (sheet, header) table.
 
     The table holds one short row per sheet; only these names, which define the
-    output schemas, are brought to the driver.
+    output schemas, are brought to the Spark driver.
     """
     return {r["sheet"]: header_columns(r["header"]) for r in headers.select("sheet", "header").collect()}
 

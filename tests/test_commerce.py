@@ -22,7 +22,7 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, sf001, name):
+def test_matches_result_sql(spark, sf001, name):
     fn, sql = CASES[name]
     df = fn(spark, sf001)
     names, expected = duckdb_rows(sf001, sql)

@@ -21,7 +21,7 @@ CASES = {
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_dir, name, folder):
+def test_matches_result_sql(spark, data_dir, name, folder):
     fn, sql = CASES[name]
     root = f"{data_dir}/{folder}"
     df = fn(spark, root)
