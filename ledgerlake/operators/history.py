@@ -22,6 +22,7 @@ from ledgerlake.functions.scalars import (
     unpack_date,
     unpack_int,
 )
+from ledgerlake.operators.joins import hot_keys
 
 
 def newest_first(key: str, date: str, value: str):
@@ -31,17 +32,56 @@ def newest_first(key: str, date: str, value: str):
 
 def history_row_number(
     df: DataFrame, key: str = "employee_id", date: str = "effective_date", value: str = "salary",
-    rank_col: str = "rank",
+    rank_col: str = "rank", hot_share: float = 0.01,
 ) -> DataFrame:
-    """Number each entity's rows 1..n, newest first; tied rows get distinct numbers."""
-    return df.withColumn(rank_col, F.row_number().over(newest_first(key, date, value)))
+    """Number each entity's rows 1..n, newest first; tied rows get distinct numbers.
+
+    Groups holding at least ``hot_share`` of all rows (at most ``1 / hot_share``
+    of them, so their list is broadcast) are not numbered in one task: their
+    rows are range-partitioned over the whole cluster in rank order, numbered
+    inside each partition, and shifted by the row counts of the earlier
+    partitions of the same group. All other groups use a plain window.
+    """
+    hot = hot_keys(df, key, hot_share).select(F.col(key).alias("_hot_key"), F.lit(True).alias("_hot"))
+    tagged = df.join(F.broadcast(hot), F.col(key).eqNullSafe(F.col("_hot_key")), "left").drop("_hot_key")
+    normal = tagged.where(F.col("_hot").isNull()).drop("_hot")
+    numbered = normal.withColumn(rank_col, F.row_number().over(newest_first(key, date, value)))
+    spread = tagged.where(F.col("_hot")).drop("_hot")
+    return numbered.unionByName(_number_spread_groups(spread, key, date, value, rank_col))
+
+
+def _number_spread_groups(rows: DataFrame, key: str, date: str, value: str, rank_col: str) -> DataFrame:
+    order = [F.asc_nulls_first(key), F.desc(date), F.desc(value)]
+    ranged = rows.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
+    local = ranged.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_part", key).orderBy(F.desc(date), F.desc(value)))
+    )
+    sizes = ranged.groupBy("_part", key).agg(F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(
+        F.col("_part").alias("_offset_part"),
+        F.col(key).alias("_offset_key"),
+        F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"),
+    )
+    # One row per (partition, hot group): bounded by partitions plus hot groups.
+    joined = local.join(
+        F.broadcast(offsets),
+        (F.col("_part") == F.col("_offset_part")) & F.col(key).eqNullSafe(F.col("_offset_key")),
+    )
+    return joined.withColumn(rank_col, (F.col("_offset") + F.col("_local")).cast("int")).drop(
+        "_part", "_local", "_offset_part", "_offset_key", "_offset"
+    )
 
 
 def nth_latest(
     df: DataFrame, n: int, key: str = "employee_id", date: str = "effective_date", value: str = "salary"
 ) -> DataFrame:
-    """Each entity's ``n``-th newest row; entities with fewer rows give none."""
-    ranked = history_row_number(df, key, date, value, rank_col="_rank")
+    """Each entity's ``n``-th newest row; entities with fewer rows give none.
+
+    The ``rank <= n`` filter plans as a partial ``WindowGroupLimit`` before the
+    shuffle, so at most ``n`` rows per group leave each input task.
+    """
+    ranked = df.withColumn("_rank", F.row_number().over(newest_first(key, date, value)))
     return ranked.where(F.col("_rank") <= n).where(F.col("_rank") == n).drop("_rank")
 
 
@@ -69,7 +109,7 @@ def latest_two(
     Columns: ``key``, ``current_<value>``, ``current_date``, ``previous_<value>``,
     ``previous_date``. Entities with a single row drop out; null keys are ignored.
     """
-    ranked = history_row_number(df.where(F.col(key).isNotNull()), key, date, value, "_rank")
+    ranked = df.where(F.col(key).isNotNull()).withColumn("_rank", F.row_number().over(newest_first(key, date, value)))
     top = ranked.where(F.col("_rank") <= 2)
 
     def pick(rank: int, col: str) -> F.Column:

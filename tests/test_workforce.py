@@ -78,3 +78,30 @@ def test_cascade_keeps_null_and_dangling_salaries(spark):
     assert [r.id for r in d.collect()] == [2]
     assert [r.id for r in e.collect()] == [20]
     assert sorted(r.salary for r in s.collect()) == [2, 3, 4]
+
+
+@pytest.mark.parametrize("share", [0.001, 0.01, 0.5])
+def test_row_numbers_of_large_groups_match_the_plain_window(spark, sf001, share):
+    from ledgerlake.operators.history import history_row_number
+
+    sal = spark.read.parquet(f"{sf001}/salaries.parquet")
+    names, expected = duckdb_rows(sf001, W.HISTORY_ROW_NUMBER_SQL)
+    got = history_row_number(sal, hot_share=share)
+    assert diff_rows([tuple(r) for r in got.collect()], expected) is None
+
+
+def test_one_group_with_most_rows_is_numbered_across_tasks(spark):
+    from ledgerlake.operators.history import history_row_number
+
+    rows = [(None if i % 3 else 7, 1000 + (i * 37) % 500, dt.date(2000, 1, 1) + dt.timedelta(days=i % 900))
+            for i in range(3000)]
+    df = spark.createDataFrame(rows, "employee_id bigint, salary int, effective_date date").repartition(6)
+    got = history_row_number(df, hot_share=0.2).collect()
+    ranks = {}
+    for r in got:
+        ranks.setdefault(r.employee_id, []).append((r["rank"], r.effective_date, r.salary))
+    for group in ranks.values():
+        group.sort()
+        assert [g[0] for g in group] == list(range(1, len(group) + 1))
+        keys = [(g[1], g[2]) for g in group]
+        assert keys == sorted(keys, reverse=True)
