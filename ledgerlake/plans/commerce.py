@@ -724,3 +724,58 @@ SELECT 'mdr_data',
             WHEN coalesce(MDR_Percentage, '') = '' THEN 'MDR_Percentage' END
 FROM mdr_data
 WHERE coalesce(Membership_Type, '') = '' OR coalesce(MDR_Percentage, '') = ''"""
+
+
+# ---------------------------------------------------------------- revenue over time
+
+
+def build_monthly_revenue(transactions: DataFrame, purchases: DataFrame, rates: DataFrame) -> DataFrame:
+    """Per calendar month of the transaction time and membership type: the summary's totals.
+
+    Pairs are formed as in :func:`build_transaction_summary` (every purchase of
+    the user, every rate row of the type, first rate row's percentage), then
+    split by the month the transaction happened. Facts are reduced per user and
+    month before the join, so no pair is ever built.
+    """
+    per_user_month = transactions.groupBy("user_id", F.trunc("timestamp", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("_tx"), F.sum("transaction_amount").alias("_amount")
+    )
+    per_user_type = purchases.groupBy("user_id", "membership_type").agg(F.count(F.lit(1)).alias("_buys"))
+    per_type_rates = rates.groupBy("membership_type").agg(F.count(F.lit(1)).alias("_rate_rows"))
+    monthly = (
+        per_user_type.join(per_user_month, "user_id")
+        .groupBy("month", "membership_type")
+        .agg(
+            F.sum(F.col("_tx") * F.col("_buys")).alias("_pairs"),
+            F.sum(F.col("_amount") * F.col("_buys")).alias("_pair_amount"),
+        )
+        .join(per_type_rates, "membership_type")
+    )
+    total = (F.col("_pair_amount") * F.col("_rate_rows")).cast("decimal(18,3)")
+    return monthly.select(
+        "month",
+        "membership_type",
+        (F.col("_pairs") * F.col("_rate_rows")).cast("bigint").alias("total_transactions"),
+        total.alias("total_amount"),
+        money_times_rate(total, first_row_value(rates, "row_id", "mdr_percentage")).alias("mdr_revenue"),
+    )
+
+
+def membership_revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Members' transactions, amount and merchant-discount revenue per month and type."""
+    c = clean_sources(spark, root)
+    return build_monthly_revenue(c["transactions"], c["membership_purchases"], c["mdr_data"])
+
+
+MEMBERSHIP_REVENUE_BY_MONTH_SQL = f"""
+WITH {CLEAN_SOURCES_SQL},
+triples AS (
+  SELECT CAST(date_trunc('month', t.timestamp) AS DATE) AS month, m.membership_type, t.transaction_amount
+  FROM c_transactions t JOIN c_purchases m ON t.user_id = m.user_id
+  JOIN c_rates r ON r.membership_type = m.membership_type)
+SELECT month, membership_type, count(*) AS total_transactions,
+       CAST(sum(transaction_amount) AS DECIMAL(18,3)) AS total_amount,
+       CAST(round(CAST(sum(transaction_amount) AS DECIMAL(18,3))
+                  * (SELECT mdr_percentage FROM c_rates ORDER BY row_id LIMIT 1) * 0.01, 3) AS DECIMAL(18,3))
+         AS mdr_revenue
+FROM triples GROUP BY month, membership_type"""

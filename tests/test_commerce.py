@@ -18,6 +18,7 @@ CASES = {
     "fill_zero": (C.fill_zero_query, C.FILL_ZERO_SQL),
     "conform_schema": (C.conform_schema, C.CONFORM_SCHEMA_SQL),
     "stage_source_sheets": (C.stage_source_sheets, C.STAGE_SOURCE_SHEETS_SQL),
+    "membership_revenue_by_month": (C.membership_revenue_by_month, C.MEMBERSHIP_REVENUE_BY_MONTH_SQL),
 }
 
 
