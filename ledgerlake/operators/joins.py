@@ -94,6 +94,17 @@ def key_sides(new_keys: DataFrame, old_keys: DataFrame, key: str, side_col: str
     return added.unionByName(deleted)
 
 
-def semi_join(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """Rows of ``df`` whose ``key`` is in ``keys``, each once however often the key repeats."""
-    return df.join(keys.select(key), key, "left_semi").select(*df.columns)
+def semi_join(df: DataFrame, keys: DataFrame, key: str, min_share: float = 0.01) -> DataFrame:
+    """Rows of ``df`` whose ``key`` is in ``keys``, each once however often the key repeats.
+
+    Keys holding at least ``min_share`` of ``df``'s rows (a bounded list, see
+    :func:`hot_keys`) are matched against the key set on their own and their
+    rows kept with a map-side broadcast join, so a hot key is never shuffled
+    into one task. The remaining rows take an ordinary shuffled semi join.
+    """
+    wanted = keys.select(key)
+    hot = hot_keys(df, key, min_share).select(key)
+    hot_wanted = hot.join(wanted, key, "left_semi")
+    hot_rows = df.join(F.broadcast(hot_wanted), key, "left_semi")
+    other_rows = df.join(F.broadcast(hot), key, "left_anti").join(wanted, key, "left_semi")
+    return hot_rows.select(*df.columns).unionByName(other_rows.select(*df.columns))

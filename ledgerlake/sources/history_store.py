@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 
 from ledgerlake.operators.scd2 import current_versions, merge_snapshot
 from ledgerlake.schemas import HistorySpec
-from ledgerlake.sources.store import is_committed, list_subfolders, path_exists
+from ledgerlake.sources.store import committed_subfolders, existing_subfolders
 
 _CREATED = "00000000T000000000000"
 
@@ -63,13 +63,9 @@ class HistoryStore:
     def runs(self) -> list[Run]:
         """Committed runs in run-time order (the creation run first)."""
         out = []
-        for name in list_subfolders(self.spark, self.path):
-            if not name.startswith("run="):
-                continue
+        for name in committed_subfolders(self.spark, self.path, "run=*"):
             stamp = name[len("run="):].split("-")[0]
-            folder = f"{self.path}/{name}"
-            if is_committed(self.spark, folder):
-                out.append(Run(stamp, folder))
+            out.append(Run(stamp, f"{self.path}/{name}"))
         out.sort(key=lambda r: (r.stamp, r.path))
         deduped: list[Run] = []
         for r in out:
@@ -99,7 +95,8 @@ class HistoryStore:
 
     def _read_parts(self, folders: list[str], active: bool) -> DataFrame | None:
         leaf = "is_active=true" if active else "is_active=false"
-        paths = [f"{f}/{leaf}" for f in folders if path_exists(self.spark, f"{f}/{leaf}")]
+        present = {f"{self.path}/{name}" for name in existing_subfolders(self.spark, self.path, f"run=*/{leaf}")}
+        paths = [f"{f}/{leaf}" for f in folders if f in present]
         if not paths:
             return None
         schema = StructType([f for f in self.spec.schema.fields if f.name != "is_active"])

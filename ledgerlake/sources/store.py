@@ -49,6 +49,23 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
     return path_exists(spark, f"{folder}/{SUCCESS_MARKER}")
 
 
+def committed_subfolders(spark: SparkSession, path: str, pattern: str = "*") -> set[str]:
+    """Names of the subfolders of ``path`` matching ``pattern`` that hold a commit marker.
+
+    One glob listing, however many subfolders there are.
+    """
+    fs, hpath = _hadoop_path(spark, f"{path}/{pattern}/{SUCCESS_MARKER}")
+    found = fs.globStatus(hpath)
+    return {st.getPath().getParent().getName() for st in found} if found else set()
+
+
+def existing_subfolders(spark: SparkSession, path: str, pattern: str) -> set[str]:
+    """Names of the subfolders of ``path`` under which ``pattern``'s last part exists."""
+    fs, hpath = _hadoop_path(spark, f"{path}/{pattern}")
+    found = fs.globStatus(hpath)
+    return {st.getPath().getParent().getName() for st in found} if found else set()
+
+
 @dataclass(frozen=True)
 class Version:
     number: int
@@ -57,15 +74,15 @@ class Version:
 
 
 def versions(spark: SparkSession, table_path: str, committed_only: bool = True) -> list[Version]:
+    committed = committed_subfolders(spark, table_path, "v=*") if committed_only else None
     out = []
     for name in list_subfolders(spark, table_path):
         m = _VERSION_RE.match(name)
         if not m:
             continue
-        v = Version(int(m.group(1)), m.group(2), f"{table_path}/{name}")
-        if committed_only and not is_committed(spark, v.path):
+        if committed is not None and name not in committed:
             continue
-        out.append(v)
+        out.append(Version(int(m.group(1)), m.group(2), f"{table_path}/{name}"))
     return sorted(out, key=lambda v: v.number)
 
 

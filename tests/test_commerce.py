@@ -115,3 +115,13 @@ def test_packed_line_wider_than_header_fails(spark):
     wide = spark.createDataFrame([("1,2,3,4",)], "packed string")
     with pytest.raises(PySparkException):
         split_packed_records(wide, ["a", "b", "c"]).collect()
+
+
+def test_semi_join_with_a_hot_key_equals_plain_semi_join(spark):
+    from ledgerlake.operators.joins import semi_join
+
+    left = spark.createDataFrame([(1 if i % 2 else i, i) for i in range(400)] + [(None, -1)], "k bigint, v bigint")
+    keys = spark.createDataFrame([(1,), (1,), (4,), (7,), (None,)], "k bigint")
+    got = sorted(tuple(r) for r in semi_join(left, keys, "k", min_share=0.1).collect())
+    plain = sorted(tuple(r) for r in left.join(keys, "k", "left_semi").collect())
+    assert got == plain and len(plain) == 201
