@@ -51,6 +51,7 @@ from ledgerlake.operators.cleaning import (
 )
 from ledgerlake.operators.constraints import check_unique as unique_violations
 from ledgerlake.operators.joins import left_enrich as enrich, salted_join, semi_join as keep_keys
+from ledgerlake.operators.periods import carry_forward, every_period, first_period, running
 from ledgerlake.schemas import COMMERCE_SOURCES, PROFILE_MEMBERSHIP_TYPES, USER_PROFILE
 from ledgerlake.session import new_workspace
 from ledgerlake.sources.delimited import sheet_headers, split_sheet, stage_sheets
@@ -149,6 +150,11 @@ def build_user_profile(
         "user_id",
         [transaction_facts(transactions), membership_facts(purchases), activity_facts(activity)],
     )
+    return profile_columns(joined)
+
+
+def profile_columns(joined: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """The profile's columns in order and type, with zero for missing counts and sums."""
     zero_long = F.lit(0).cast("bigint")
     fills = {
         "total_transactions": zero_long,
@@ -157,13 +163,83 @@ def build_user_profile(
         "premium_membership_duration_days": zero_long,
     }
     return joined.select(
+        *extra,
         *[
             fill_zero(f.name, fills[f.name]).cast(f.dataType).alias(f.name)
             if f.name in fills
             else F.col(f.name).cast(f.dataType).alias(f.name)
             for f in USER_PROFILE.fields
-        ]
+        ],
+    )
+
+
+def build_profile_snapshots(
+    users: DataFrame,
+    transactions: DataFrame,
+    purchases: DataFrame,
+    activity: DataFrame,
+    cutoffs: Sequence[dt.datetime],
+) -> DataFrame:
+    """The user profile as of every cutoff, in one pass, with a ``period`` column.
+
+    Rows of ``period`` k equal :func:`build_user_profile` over the facts before
+    ``cutoffs[k - 1]``. Facts are aggregated once per user and first period;
+    running aggregates over at most ``len(cutoffs)`` rows per user give the
+    state at each period.
+    """
+    periods = len(cutoffs)
+    w = running(["user_id"])
+
+    def in_periods(df: DataFrame, time: str) -> DataFrame:
+        return df.withColumn("period", first_period(F.col(time), cutoffs)).where(F.col("period").isNotNull())
+
+    tx = in_periods(transactions, "timestamp").groupBy("user_id", "period").agg(
+        F.min("timestamp").alias("_first"),
+        F.max("timestamp").alias("_last"),
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("transaction_amount").alias("_amount"),
+    )
+    tx_state = tx.select(
+        "user_id",
+        "period",
+        F.min("_first").over(w).alias("first_transaction_date"),
+        F.max("_last").over(w).alias("last_transaction_date"),
+        F.sum("_n").over(w).alias("total_transactions"),
+        F.sum("_amount").over(w).cast("decimal(18,3)").alias("total_spent"),
+    )
+    last_buy = F.struct(
+        F.col("expiry_date").alias("_order"),
+        F.negative("membership_id").alias("_tie"),
+        F.col("membership_type").alias("last_membership"),
+        F.col("expiry_date").alias("last_membership_expiry_date"),
+    )
+    day_cols = [f"{t.lower()}_membership_duration_days" for t in PROFILE_MEMBERSHIP_TYPES]
+    buys = in_periods(purchases, "purchase_date").groupBy("user_id", "period").agg(
+        F.max(last_buy).alias("_last"), *membership_days(purchases, PROFILE_MEMBERSHIP_TYPES)
+    )
+    buys_state = buys.select(
+        "user_id",
+        "period",
+        F.max("_last").over(w).alias("_last"),
+        *[F.sum(c).over(w).alias(c) for c in day_cols],
+    ).select(
+        "user_id", "period", "_last.last_membership", "_last.last_membership_expiry_date", *day_cols
+    )
+    last_act = F.struct(
+        F.col("activity_date").alias("_order"),
+        F.negative("activity_id").alias("_tie"),
+        F.col("activity_type").alias("last_activity"),
+        F.col("activity_date").alias("last_activity_date"),
     )
+    acts = in_periods(activity, "activity_date").groupBy("user_id", "period").agg(F.max(last_act).alias("_last"))
+    acts_state = acts.select("user_id", "period", F.max("_last").over(w).alias("_last")).select(
+        "user_id", "period", "_last.last_activity", "_last.last_activity_date"
+    )
+    people = every_period(distinct_users(users), periods)
+    joined = people
+    for state in (tx_state, buys_state, acts_state):
+        joined = joined.join(carry_forward(state, ["user_id"], periods), ["user_id", "period"], "left")
+    return profile_columns(joined, extra=["period"])
 
 
 def user_profile_snapshot(spark: SparkSession, root: str, cutoff: dt.datetime | None = None) -> DataFrame:
@@ -192,15 +268,24 @@ def build_transaction_summary(
     the smallest ``row_id``; ``rate="per_type"`` charges each pair its own
     row's percentage. Revenue is rounded half up to 3 decimals once per type.
     """
-    if rate not in ("first_row", "per_type"):
-        raise ValueError(f"rate must be 'first_row' or 'per_type', not {rate!r}")
     per_user = transactions.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("_tx"), F.sum("transaction_amount").alias("_amount")
     )
     per_user_type = purchases.groupBy("user_id", "membership_type").agg(F.count(F.lit(1)).alias("_buys"))
+    return summary_from_parts(per_user, per_user_type, rates, rate)
+
+
+def summary_from_parts(
+    per_user: DataFrame, per_user_type: DataFrame, rates: DataFrame, rate: str = "first_row",
+    extra: Sequence[str] = (),
+) -> DataFrame:
+    """The summary from per-user transaction counts and sums (``_tx``, ``_amount``)
+    and per-user, per-type purchase counts (``_buys``), grouped also by ``extra``."""
+    if rate not in ("first_row", "per_type"):
+        raise ValueError(f"rate must be 'first_row' or 'per_type', not {rate!r}")
     per_type = (
-        per_user_type.join(per_user, "user_id")
-        .groupBy("membership_type")
+        per_user_type.join(per_user, ["user_id", *extra])
+        .groupBy(*extra, "membership_type")
         .agg(
             F.sum(F.col("_tx") * F.col("_buys")).alias("_pairs"),
             F.sum(F.col("_amount") * F.col("_buys")).alias("_pair_amount"),
@@ -210,6 +295,7 @@ def build_transaction_summary(
         F.count(F.lit(1)).alias("_rate_rows"), F.sum("mdr_percentage").alias("_rate_sum")
     )
     summary = per_type.join(per_type_rates, "membership_type").select(
+        *extra,
         "membership_type",
         (F.col("_pairs") * F.col("_rate_rows")).cast("bigint").alias("total_transactions"),
         (F.col("_pair_amount") * F.col("_rate_rows")).cast("decimal(18,3)").alias("total_amount"),
@@ -221,7 +307,46 @@ def build_transaction_summary(
     else:
         revenue = money_times_rate(F.col("_pair_amount"), F.col("_rate_sum"))
     return summary.select(
-        "membership_type", "total_transactions", "total_amount", revenue.alias("mdr_revenue")
+        *extra, "membership_type", "total_transactions", "total_amount", revenue.alias("mdr_revenue")
+    )
+
+
+def build_summary_snapshots(
+    transactions: DataFrame, purchases: DataFrame, rates: DataFrame, cutoffs: Sequence[dt.datetime],
+    rate: str = "first_row",
+) -> DataFrame:
+    """The transaction summary as of every cutoff, in one pass, with a ``period`` column.
+
+    Rows of ``period`` k equal :func:`build_transaction_summary` over the
+    transactions and purchases before ``cutoffs[k - 1]``.
+    """
+    periods = len(cutoffs)
+    tx = (
+        transactions.withColumn("period", first_period(F.col("timestamp"), cutoffs))
+        .where(F.col("period").isNotNull())
+        .groupBy("user_id", "period")
+        .agg(F.count(F.lit(1)).alias("_tx"), F.sum("transaction_amount").alias("_amount"))
+    )
+    w_user = running(["user_id"])
+    tx_state = tx.select(
+        "user_id", "period", F.sum("_tx").over(w_user).alias("_tx"), F.sum("_amount").over(w_user).alias("_amount")
+    )
+    buys = (
+        purchases.withColumn("period", first_period(F.col("purchase_date"), cutoffs))
+        .where(F.col("period").isNotNull())
+        .groupBy("user_id", "membership_type", "period")
+        .agg(F.count(F.lit(1)).alias("_buys"))
+    )
+    buys_state = buys.select(
+        "user_id", "membership_type", "period",
+        F.sum("_buys").over(running(["user_id", "membership_type"])).alias("_buys"),
+    )
+    return summary_from_parts(
+        carry_forward(tx_state, ["user_id"], periods),
+        carry_forward(buys_state, ["user_id", "membership_type"], periods),
+        rates,
+        rate,
+        extra=["period"],
     )
 
 

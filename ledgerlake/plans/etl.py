@@ -27,6 +27,8 @@ from ledgerlake.operators.scd2 import (
 )
 from ledgerlake.plans.commerce import (
     TRANSACTION_SUMMARY_SQL,
+    build_profile_snapshots,
+    build_summary_snapshots,
     build_transaction_summary,
     build_user_profile,
     clean_sources,
@@ -124,20 +126,52 @@ def transaction_summary_history(
     )
 
 
+def replay_period_snapshots(
+    store: HistoryStore, snapshots: DataFrame, run_times: Sequence[dt.datetime], staging: str
+) -> DataFrame:
+    """Merge each period's snapshot into ``store`` in period order; return the history.
+
+    ``snapshots`` holds every period's rows with a ``period`` column (1-based,
+    in the order of ``run_times``). It is written once, partitioned by period,
+    which also cuts its lineage; each merge then reads one period's folder.
+    """
+    spark = snapshots.sparkSession
+    path = f"{staging}/snapshots"
+    replace_table(snapshots, path, partition_by=["period"])
+    staged = read_table(spark, path, snapshots.schema)
+    for k, run_ts in enumerate(run_times, start=1):
+        store.merge(staged.where(F.col("period") == k).drop("period"), run_ts)
+    return store.read()
+
+
 def summary_history_replay(spark: SparkSession, root: str, history_root: str | None = None) -> DataFrame:
-    """Rebuild the summary history from month-end snapshots of 2023 and 2024."""
+    """Rebuild the summary history from month-end snapshots of 2023 and 2024.
+
+    Month m's snapshot covers transactions and purchases before the first
+    instant of the next month, merged at that instant. All 24 snapshots come
+    from one pass over the facts.
+    """
     history_root = history_root or new_workspace(spark, "summary_replay")
     starts = month_starts(dt.date(2023, 1, 1), dt.date(2024, 12, 1))
+    c = clean_sources(spark, root)
+    snapshots = build_summary_snapshots(c["transactions"], c["membership_purchases"], c["mdr_data"], starts)
     store = SUMMARY_JOB.store(spark, history_root)
-    return replay_history(SUMMARY_JOB, clean_sources(spark, root), store, [(s, s) for s in starts])
+    return replay_period_snapshots(store, snapshots, starts, f"{history_root}/staging")
 
 
 def profile_history_replay(spark: SparkSession, root: str, history_root: str | None = None) -> DataFrame:
-    """Rebuild the profile history from quarter-end snapshots of 2023 and 2024."""
+    """Rebuild the profile history from quarter-end snapshots of 2023 and 2024, over all users.
+
+    All 8 snapshots come from one pass over the facts.
+    """
     history_root = history_root or new_workspace(spark, "profile_replay")
     starts = quarter_starts(dt.date(2023, 1, 1), dt.date(2024, 12, 1))
+    c = clean_sources(spark, root)
+    snapshots = build_profile_snapshots(
+        c["users"], c["transactions"], c["membership_purchases"], c["user_activity"], starts
+    )
     store = PROFILE_JOB.store(spark, history_root)
-    return replay_history(PROFILE_JOB, clean_sources(spark, root), store, [(s, s) for s in starts])
+    return replay_period_snapshots(store, snapshots, starts, f"{history_root}/staging")
 
 
 # ---------------------------------------------------------------- reports

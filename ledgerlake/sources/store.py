@@ -116,10 +116,17 @@ def read_table(spark: SparkSession, table_path: str, schema: StructType | None =
     return reader.parquet(*paths)
 
 
-def replace_table(df: DataFrame, table_path: str) -> str:
-    """Make ``df`` the table's whole contents; returns the new version folder."""
+def replace_table(df: DataFrame, table_path: str, partition_by: list[str] | None = None) -> str:
+    """Make ``df`` the table's whole contents; returns the new version folder.
+
+    ``partition_by`` lays the version out in one folder per value, so readers
+    filtering on those columns read only the matching folders.
+    """
     target = _next_version_path(df.sparkSession, table_path, "replace")
-    df.write.mode("errorifexists").parquet(target)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(target)
     return target
 
 
