@@ -18,11 +18,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def first_period(time: Column, cutoffs: Sequence[dt.datetime]) -> Column:
-    """1-based index of the first cutoff after ``time``; null when no cutoff is after it."""
+def first_period(time: Column, cutoffs: Sequence[dt.datetime | None]) -> Column:
+    """1-based index of the first cutoff after ``time``; null when no cutoff is after it.
+
+    A cutoff of ``None`` (last in the list) stands for "all facts".
+    """
     out = None
     for i, cutoff in enumerate(cutoffs, start=1):
-        condition = time < F.lit(cutoff).cast("timestamp_ntz")
+        condition = F.lit(True) if cutoff is None else time < F.lit(cutoff).cast("timestamp_ntz")
         out = F.when(condition, F.lit(i)) if out is None else out.when(condition, F.lit(i))
     return out
 

@@ -96,6 +96,24 @@ def replay_history(
     return store.read()
 
 
+def replay_period_snapshots(
+    store: HistoryStore, snapshots: DataFrame, run_times: Sequence[dt.datetime], staging: str
+) -> DataFrame:
+    """Merge each period's snapshot into ``store`` in period order; return the history.
+
+    ``snapshots`` holds every period's rows with a ``period`` column (1-based,
+    in the order of ``run_times``). It is written once, partitioned by period,
+    which also cuts its lineage; each merge then reads one period's folder.
+    """
+    spark = snapshots.sparkSession
+    path = f"{staging}/snapshots"
+    replace_table(snapshots, path, partition_by=["period"])
+    staged = read_table(spark, path, snapshots.schema)
+    for k, run_ts in enumerate(run_times, start=1):
+        store.merge(staged.where(F.col("period") == k).drop("period"), run_ts)
+    return store.read()
+
+
 def month_starts(first: dt.date, last: dt.date) -> list[dt.datetime]:
     """First instant of each month after ``first``'s month up to the one after ``last``'s."""
     out = []
@@ -120,28 +138,12 @@ def transaction_summary_history(
     summary of all facts at 2025-01-02.
     """
     history_root = history_root or new_workspace(spark, "history")
-    store = SUMMARY_JOB.store(spark, history_root)
-    return replay_history(
-        SUMMARY_JOB, clean_sources(spark, root), store, [(MID_YEAR_CUTOFF, FIRST_RUN), (None, SECOND_RUN)]
+    c = clean_sources(spark, root)
+    snapshots = build_summary_snapshots(
+        c["transactions"], c["membership_purchases"], c["mdr_data"], [MID_YEAR_CUTOFF, None]
     )
-
-
-def replay_period_snapshots(
-    store: HistoryStore, snapshots: DataFrame, run_times: Sequence[dt.datetime], staging: str
-) -> DataFrame:
-    """Merge each period's snapshot into ``store`` in period order; return the history.
-
-    ``snapshots`` holds every period's rows with a ``period`` column (1-based,
-    in the order of ``run_times``). It is written once, partitioned by period,
-    which also cuts its lineage; each merge then reads one period's folder.
-    """
-    spark = snapshots.sparkSession
-    path = f"{staging}/snapshots"
-    replace_table(snapshots, path, partition_by=["period"])
-    staged = read_table(spark, path, snapshots.schema)
-    for k, run_ts in enumerate(run_times, start=1):
-        store.merge(staged.where(F.col("period") == k).drop("period"), run_ts)
-    return store.read()
+    store = SUMMARY_JOB.store(spark, history_root)
+    return replay_period_snapshots(store, snapshots, [FIRST_RUN, SECOND_RUN], f"{history_root}/staging")
 
 
 def summary_history_replay(spark: SparkSession, root: str, history_root: str | None = None) -> DataFrame:
@@ -203,12 +205,30 @@ class DailyRun:
     report_root: str
 
 
-def daily_etl_run(spark: SparkSession, tables: dict[str, DataFrame], run: DailyRun) -> dict[str, bool]:
+def publish_cleaned(tables: dict[str, DataFrame], target: str) -> dict[str, DataFrame]:
+    """Write the cleaned sources under ``target`` and return them read back.
+
+    Parsing and validation then run once per day, and both results are built
+    from the stored tables, which also cuts the lineage back to the raw text.
+    """
+    out = {}
+    for name, df in tables.items():
+        replace_table(df, f"{target}/{name}")
+        out[name] = read_table(df.sparkSession, f"{target}/{name}", df.schema)
+    return out
+
+
+def daily_etl_run(
+    spark: SparkSession, tables: dict[str, DataFrame], run: DailyRun, staging: str | None = None
+) -> dict[str, bool]:
     """Build both snapshots, merge them into their histories and export both reports.
 
-    Returns, per history, whether this call applied the run (False when the run
-    time was already committed for that table).
+    With ``staging``, the cleaned sources are first published there and both
+    results read them. Returns, per history, whether this call applied the run
+    (False when the run time was already committed for that table).
     """
+    if staging:
+        tables = publish_cleaned(tables, staging)
     applied = {}
     for job, business in ((PROFILE_JOB, USER_PROFILE.names), (SUMMARY_JOB, TRANSACTION_SUMMARY.names)):
         store = job.store(spark, run.history_root)
@@ -230,7 +250,7 @@ def daily_etl(
     """The daily job over the full source tables; returns the profile report read back."""
     workspace = new_workspace(spark, "daily_etl")
     run = DailyRun(report_date, run_ts, history_root or f"{workspace}/history", report_root or f"{workspace}/reports")
-    daily_etl_run(spark, clean_sources(spark, root), run)
+    daily_etl_run(spark, clean_sources(spark, root), run, staging=f"{workspace}/cleaned")
     return read_report(spark, run.report_root, report_date, PROFILE_JOB.spec.name)
 
 
