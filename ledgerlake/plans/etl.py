@@ -224,8 +224,10 @@ def daily_etl_run(
     """Build both snapshots, merge them into their histories and export both reports.
 
     With ``staging``, the cleaned sources are first published there and both
-    results read them. Returns, per history, whether this call applied the run
-    (False when the run time was already committed for that table).
+    results read them; without it each result reads only the raw columns it
+    needs, which avoids a full extra write of the sources. Returns, per
+    history, whether this call applied the run (False when the run time was
+    already committed for that table).
     """
     if staging:
         tables = publish_cleaned(tables, staging)
@@ -250,7 +252,7 @@ def daily_etl(
     """The daily job over the full source tables; returns the profile report read back."""
     workspace = new_workspace(spark, "daily_etl")
     run = DailyRun(report_date, run_ts, history_root or f"{workspace}/history", report_root or f"{workspace}/reports")
-    daily_etl_run(spark, clean_sources(spark, root), run, staging=f"{workspace}/cleaned")
+    daily_etl_run(spark, clean_sources(spark, root), run)
     return read_report(spark, run.report_root, report_date, PROFILE_JOB.spec.name)
 
 

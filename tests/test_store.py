@@ -38,3 +38,18 @@ def test_report_rerun_replaces_only_its_table_and_date(spark, scratch):
     export_report(history, ["membership_type", "total_transactions"], scratch, day, "t")
     assert [tuple(r) for r in read_report(spark, scratch, day, "t").collect()] == [("k", 1)]
     assert versions(spark, other) == before
+
+
+def test_daily_run_with_published_sources_matches_direct_run(spark, sf001, scratch):
+    from ledgerlake.plans import etl
+    from ledgerlake.plans.commerce import clean_sources
+
+    day = dt.date(2025, 1, 2)
+    direct = etl.DailyRun(day, dt.datetime(2025, 1, 2), f"{scratch}/a/history", f"{scratch}/a/reports")
+    staged = etl.DailyRun(day, dt.datetime(2025, 1, 2), f"{scratch}/b/history", f"{scratch}/b/reports")
+    etl.daily_etl_run(spark, clean_sources(spark, sf001), direct)
+    etl.daily_etl_run(spark, clean_sources(spark, sf001), staged, staging=f"{scratch}/b/cleaned")
+    for table in ("user_profiling", "transaction_summary"):
+        a = etl.read_report(spark, direct.report_root, day, table).collect()
+        b = etl.read_report(spark, staged.report_root, day, table).collect()
+        assert sorted(map(tuple, a)) == sorted(map(tuple, b))
