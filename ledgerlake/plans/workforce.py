@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.scalars import (
     date_diff_days,
     integer_divide,
+    latest_date_then_int_key,
     nullable_string,
+    unpack_int,
     whole_years,
 )
 from ledgerlake.operators.constraints import (
@@ -42,6 +44,7 @@ from ledgerlake.operators.history import (
     latest_two,
     nth_latest as nth_latest_rows,
 )
+from ledgerlake.operators.periods import carry_forward, first_period, running
 from ledgerlake.schemas import DEPARTMENTS, EMPLOYEES, SALARIES
 from ledgerlake.session import new_workspace
 from ledgerlake.sources.delimited import load_csv
@@ -582,3 +585,68 @@ def load_workforce(spark: SparkSession, csv_paths: dict[str, str], target: str)
         loaded[name] = read_table(spark, f"{target}/{name}")
     replace_table(workforce_constraint_report_of(loaded), f"{target}/constraint_report")
     return loaded["salaries"]
+
+
+# ---------------------------------------------------------------- payroll over time
+
+
+def build_payroll_trend(
+    salaries: DataFrame, employees: DataFrame, first_year: int, last_year: int
+) -> DataFrame:
+    """Per year end and department: head count and mean current salary at that date.
+
+    An employee's current salary at a year end is its newest salaries row
+    effective on or before 31 December (the higher salary on equal dates); it
+    counts in the department the employees table gives. All years come from
+    one pass: each row is keyed to the first year end it counts at, and a
+    running ``max`` of the packed (date, salary) key per employee carries the
+    current salary forward, so the work is the rows plus employees x years.
+    """
+    years = list(range(first_year, last_year + 1))
+    cutoffs = [dt.datetime(y + 1, 1, 1) for y in years]
+    dated = salaries.where(F.col("employee_id").isNotNull()).withColumn(
+        "period", first_period(F.col("effective_date").cast("timestamp_ntz"), cutoffs)
+    ).where(F.col("period").isNotNull())
+    per_period = dated.groupBy("employee_id", "period").agg(
+        F.max(latest_date_then_int_key("effective_date", "salary")).alias("_key")
+    )
+    state = per_period.select(
+        "employee_id", "period", F.max("_key").over(running(["employee_id"])).alias("_key")
+    )
+    current = carry_forward(state, ["employee_id"], len(years)).select(
+        "employee_id", "period", unpack_int("_key").alias("salary")
+    )
+    staff = employees.select(F.col("id").alias("employee_id"), "department_id")
+    return (
+        current.join(staff, "employee_id")
+        .groupBy("period", "department_id")
+        .agg(F.count(F.lit(1)).alias("head_count"), F.avg("salary").alias("avg_salary"))
+        .select(
+            (F.col("period") + F.lit(first_year - 1)).cast("int").alias("year"),
+            "department_id",
+            "head_count",
+            "avg_salary",
+        )
+    )
+
+
+def department_payroll_trend(
+    spark: SparkSession, root: str, first_year: int = 2000, last_year: int = 2024
+) -> DataFrame:
+    """Head count and mean current salary per department at each year end."""
+    t = SourceTables(spark, root)
+    return build_payroll_trend(t["salaries"], t["employees"], first_year, last_year)
+
+
+DEPARTMENT_PAYROLL_TREND_SQL = """
+WITH years AS (SELECT CAST(range AS INTEGER) AS year FROM range(2000, 2025)),
+ranked AS (
+  SELECT y.year, s.employee_id, s.salary,
+         row_number() OVER (PARTITION BY y.year, s.employee_id
+                            ORDER BY s.effective_date DESC, s.salary DESC) AS rn
+  FROM years y JOIN salaries s
+    ON s.employee_id IS NOT NULL AND s.effective_date <= make_date(y.year, 12, 31))
+SELECT r.year, e.department_id, count(*) AS head_count, avg(r.salary) AS avg_salary
+FROM ranked r JOIN employees e ON e.id = r.employee_id
+WHERE r.rn = 1
+GROUP BY r.year, e.department_id"""

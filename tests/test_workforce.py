@@ -16,6 +16,7 @@ CASES = {
     "shared_subquery": (W.shared_subquery, W.SHARED_SUBQUERY_SQL),
     "workforce_constraint_report": (W.workforce_constraint_report, W.WORKFORCE_CONSTRAINT_REPORT_SQL),
     "cascade_delete": (W.cascade_delete, W.CASCADE_DELETE_SQL),
+    "department_payroll_trend": (W.department_payroll_trend, W.DEPARTMENT_PAYROLL_TREND_SQL),
 }
 
 
