@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from ledgerlake.operators.scd2 import (
     current_versions,
     expire_versions,
+    run_changes,
     stamp_open,
 )
 from ledgerlake.plans.commerce import (
@@ -312,3 +313,12 @@ SCD2_STAMP_SQL = TRANSACTION_SUMMARY_SQL.replace(
     " CAST(NULL AS TIMESTAMP) AS effective_end_date, TRUE AS is_active"
     " FROM triples GROUP BY membership_type",
 )
+
+
+def profile_changes_per_run(spark: SparkSession, root: str, history_root: str | None = None) -> DataFrame:
+    """Opened, closed, active and kept user versions per run of the replayed profile history.
+
+    The window runs over one small row per run time, so it stays tiny however
+    large the history is.
+    """
+    return run_changes(profile_history_replay(spark, root, history_root))
