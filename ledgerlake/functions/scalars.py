@@ -18,10 +18,8 @@ ColumnOrName = Column | str
 
 MICROS_PER_DAY = 86_400_000_000
 
-# Text layouts accepted for operational timestamps: a full time, or a date alone
-# meaning midnight.
+# Text layout of operational timestamps; a date alone means midnight.
 TIMESTAMP_LAYOUT = "yyyy-MM-dd HH:mm:ss"
-DATE_LAYOUT = "yyyy-MM-dd"
 
 
 def _col(c: ColumnOrName) -> Column:

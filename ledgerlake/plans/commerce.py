@@ -58,8 +58,6 @@ from ledgerlake.sources.delimited import sheet_headers, split_sheet, stage_sheet
 from ledgerlake.sources.store import read_table, replace_table
 from ledgerlake.sources.tables import SourceTables, table_extract as read_as_stored
 
-COMMERCE_TABLES = tuple(COMMERCE_SOURCES)
-
 # Event-time column of each fact table, used for point-in-time snapshots.
 FACT_TIME = {
     "transactions": "timestamp",
