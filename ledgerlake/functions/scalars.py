@@ -102,17 +102,16 @@ def event_time(ts: ColumnOrName) -> Column:
 def parse_timestamp(text: ColumnOrName) -> Column:
     """Strictly parse ``yyyy-MM-dd HH:mm:ss`` or ``yyyy-MM-dd`` (midnight) text.
 
-    The empty string and null give null; any other text fails the job. The value
-    is parsed straight to a zoneless timestamp, so no time zone is involved.
+    The empty string and null give null; any other text fails the job. The
+    length picks the layout and the strict datetime parser checks every
+    character, so no regular expression runs per value. The value is parsed
+    straight to a zoneless timestamp, so no time zone is involved.
     """
     raw = F.nullif(_col(text), F.lit(""))
+    layout = F.lit(TIMESTAMP_LAYOUT)
     parsed = F.when(
-        raw.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
-        F.to_timestamp_ntz(F.concat(raw, F.lit(" 00:00:00")), F.lit(TIMESTAMP_LAYOUT)),
-    ).when(
-        raw.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"),
-        F.to_timestamp_ntz(raw, F.lit(TIMESTAMP_LAYOUT)),
-    )
+        F.length(raw) == len("yyyy-MM-dd"), F.to_timestamp_ntz(F.concat(raw, F.lit(" 00:00:00")), layout)
+    ).when(F.length(raw) == len("yyyy-MM-dd HH:mm:ss"), F.to_timestamp_ntz(raw, layout))
     return _fail_unparsed(raw, parsed, "timestamp")
 
 

@@ -77,3 +77,10 @@ def test_packed_date_int_key_orders_like_the_pair(spark):
     assert [tuple(r) for r in back] == rows
     keys = [r.k for r in df.collect()]
     assert keys == sorted(keys)
+
+
+@pytest.mark.parametrize("bad", ["2023-01-01T00:00:00", " 2023-01-01", "2023-1-1", "2023-01-01 1:00:00",
+                                 "2023-01-01 00:00:00.5", "20230101", "2023-02-30", "2023-01-01 24:00:00"])
+def test_parse_timestamp_rejects_near_misses(spark, bad):
+    with pytest.raises(PySparkException):
+        one(spark, [(bad,)], "t string", S.parse_timestamp("t"))
