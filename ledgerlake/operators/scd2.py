@@ -253,3 +253,50 @@ def run_changes(history: DataFrame) -> DataFrame:
         "run_time", "opened", "closed", active.cast("bigint").alias("active_after"),
         (active - F.col("opened")).cast("bigint").alias("kept"),
     )
+
+
+def versions_from_snapshots(
+    snapshots: DataFrame, spec: HistorySpec, run_times: Sequence, period: str = "period"
+) -> DataFrame:
+    """The history that merging snapshots 1..P in order would leave, in one job.
+
+    ``snapshots`` holds each period's full snapshot with a ``period`` column
+    (1-based, matching ``run_times``); a key, once present, must stay present
+    in every later period, as it does when facts only accumulate. A key's
+    versions are the runs of equal consecutive states (compared null-safely at
+    the stored types): each opens at the run time of its first period and
+    closes at the run time where the state next changes, or stays active.
+    Every window covers one key's rows, at most P of them. Surrogate keys are
+    left null for the writer to assign.
+    """
+    key = spec.natural_key
+    states = snapshots.select(
+        F.col(period).cast("int").alias(period),
+        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.business.fields],
+    )
+    holders = F.count(F.lit(1)).over(Window.partitionBy(period, key))
+    bad = F.col(key).isNull() | (holders > 1)
+    message = F.concat(F.lit(f"snapshot has a null or repeated {key}: "), F.coalesce(F.col(key).cast("string"), F.lit("null")))
+    checked = states.withColumn("_bad", F.when(bad, F.raise_error(message)).otherwise(F.lit(False))).where(~F.col("_bad")).drop("_bad")
+    by_period = Window.partitionBy(key).orderBy(period)
+    changed = F.lag(period).over(by_period).isNull() | any_column_changed(
+        [F.col(c) for c in spec.tracked], [F.lag(c).over(by_period) for c in spec.tracked]
+    )
+    starts = checked.withColumn("_start", changed).where(F.col("_start")).drop("_start")
+    next_start = F.lead(period).over(by_period)
+    bounded = starts.withColumn("_next", next_start)
+
+    def run_time_of(col: Column) -> Column:
+        out = None
+        for i, ts in enumerate(run_times, start=1):
+            out = F.when(col == i, run_clock(ts)) if out is None else out.when(col == i, run_clock(ts))
+        return out
+
+    return bounded.select(
+        F.col(period).alias("_start_period"),
+        F.lit(None).cast("bigint").alias(spec.surrogate_key),
+        *spec.business.names,
+        run_time_of(F.col(period)).alias("effective_start_date"),
+        run_time_of(F.col("_next")).alias("effective_end_date"),
+        F.col("_next").isNull().alias("is_active"),
+    )

@@ -25,6 +25,7 @@ from ledgerlake.operators.scd2 import (
     expire_versions,
     run_changes,
     stamp_open,
+    versions_from_snapshots,
 )
 from ledgerlake.plans.commerce import (
     TRANSACTION_SUMMARY_SQL,
@@ -115,6 +116,20 @@ def replay_period_snapshots(
     return store.read()
 
 
+def replay_in_one_job(
+    store: HistoryStore, snapshots: DataFrame, run_times: Sequence[dt.datetime], staging: str
+) -> DataFrame:
+    """Build the history that merging each period's snapshot in order would leave, in one job.
+
+    For snapshots of accumulating facts (a key never leaves once present) the
+    result equals :func:`replay_period_snapshots`, without one merge and one
+    full write of the active set per period.
+    """
+    versions = versions_from_snapshots(snapshots, store.spec, run_times)
+    store.load_replayed(versions, run_times[-1], f"{staging}/versions")
+    return store.read()
+
+
 def month_starts(first: dt.date, last: dt.date) -> list[dt.datetime]:
     """First instant of each month after ``first``'s month up to the one after ``last``'s."""
     out = []
@@ -152,20 +167,21 @@ def summary_history_replay(spark: SparkSession, root: str, history_root: str | N
 
     Month m's snapshot covers transactions and purchases before the first
     instant of the next month, merged at that instant. All 24 snapshots come
-    from one pass over the facts.
+    from one pass over the facts, and the history from one more job.
     """
     history_root = history_root or new_workspace(spark, "summary_replay")
     starts = month_starts(dt.date(2023, 1, 1), dt.date(2024, 12, 1))
     c = clean_sources(spark, root)
     snapshots = build_summary_snapshots(c["transactions"], c["membership_purchases"], c["mdr_data"], starts)
     store = SUMMARY_JOB.store(spark, history_root)
-    return replay_period_snapshots(store, snapshots, starts, f"{history_root}/staging")
+    return replay_in_one_job(store, snapshots, starts, f"{history_root}/staging")
 
 
 def profile_history_replay(spark: SparkSession, root: str, history_root: str | None = None) -> DataFrame:
     """Rebuild the profile history from quarter-end snapshots of 2023 and 2024, over all users.
 
-    All 8 snapshots come from one pass over the facts.
+    All 8 snapshots come from one pass over the facts, and the history from
+    one more job.
     """
     history_root = history_root or new_workspace(spark, "profile_replay")
     starts = quarter_starts(dt.date(2023, 1, 1), dt.date(2024, 12, 1))
@@ -174,7 +190,7 @@ def profile_history_replay(spark: SparkSession, root: str, history_root: str | N
         c["users"], c["transactions"], c["membership_purchases"], c["user_activity"], starts
     )
     store = PROFILE_JOB.store(spark, history_root)
-    return replay_period_snapshots(store, snapshots, starts, f"{history_root}/staging")
+    return replay_in_one_job(store, snapshots, starts, f"{history_root}/staging")
 
 
 # ---------------------------------------------------------------- reports

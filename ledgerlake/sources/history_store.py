@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 
 from ledgerlake.operators.scd2 import current_versions, merge_snapshot
 from ledgerlake.schemas import HistorySpec
-from ledgerlake.sources.store import committed_subfolders, existing_subfolders
+from ledgerlake.sources.store import committed_subfolders, existing_subfolders, read_table, replace_table
 
 _CREATED = "00000000T000000000000"
 
@@ -125,6 +125,35 @@ class HistoryStore:
 
     # ------------------------------------------------------------ merge
 
+    def load_replayed(self, versions: DataFrame, last_run_ts: dt.datetime, staging: str) -> bool:
+        """Store a whole replayed history as one committed run at ``last_run_ts``.
+
+        ``versions`` comes from ``versions_from_snapshots`` (``_start_period``
+        and null surrogate keys). It is staged once so its partitions are fixed;
+        keys then rise with the start period: versions of period p get keys in
+        their own block above every block of earlier periods. Only an empty
+        history can take a replay; a history whose last run is ``last_run_ts``
+        is left as it is.
+        """
+        stamp = _run_stamp(last_run_ts)
+        last = self.last_run_stamp()
+        if last is not None:
+            if last == stamp:
+                return False
+            raise RunTimeError(f"{self.path} already holds runs; a replay needs an empty history")
+        self.create_if_missing()
+        replace_table(versions, staging)
+        staged = read_table(self.spark, staging, versions.schema)
+        block = staged.rdd.getNumPartitions() << 33
+        keyed = staged.withColumn(
+            self.spec.surrogate_key,
+            F.lit(1).cast("bigint")
+            + (F.col("_start_period").cast("bigint") - F.lit(1)) * F.lit(block)
+            + F.monotonically_increasing_id(),
+        )
+        self._write_run(keyed.select(*self.spec.schema.names), stamp)
+        return True
+
     def merge(self, snapshot: DataFrame, run_ts: dt.datetime) -> bool:
         """Merge a full snapshot at ``run_ts`` in one write; False when already applied.
 

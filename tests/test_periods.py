@@ -7,7 +7,7 @@ from ledgerlake.plans.etl import month_starts, quarter_starts
 
 
 def rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=lambda r: tuple((x is not None, str(x)) for x in r))
 
 
 @pytest.fixture(scope="module")
@@ -43,8 +43,30 @@ def test_replay_from_period_snapshots_equals_merging_one_snapshot_at_a_time(spar
 
     cols = ["membership_type", "total_transactions", "total_amount", "mdr_revenue",
             "effective_start_date", "effective_end_date", "is_active"]
-    fast = etl.summary_history_replay(spark, sf001, f"{scratch}/fast").select(*cols)
+    fast = etl.summary_history_replay(spark, sf001, f"{scratch}/fast")
+    keys = [r.transaction_summary_sk for r in fast.orderBy("effective_start_date").collect()]
+    assert len(set(keys)) == len(keys) and keys == sorted(keys)
+    fast = fast.select(*cols)
     starts = month_starts(dt.date(2023, 1, 1), dt.date(2024, 12, 1))
     store = etl.SUMMARY_JOB.store(spark, f"{scratch}/slow")
     slow = etl.replay_history(etl.SUMMARY_JOB, cleaned, store, [(s, s) for s in starts]).select(*cols)
     assert rows(fast) == rows(slow)
+
+
+def test_profile_replay_in_one_job_equals_merging_each_quarter(spark, sf001, cleaned, scratch):
+    from ledgerlake.plans import etl
+
+    cols = [c for c in etl.PROFILE_JOB.spec.schema.names if c != "user_sk"]
+    starts = quarter_starts(dt.date(2023, 1, 1), dt.date(2024, 12, 1))
+    snaps = C.build_profile_snapshots(
+        cleaned["users"], cleaned["transactions"], cleaned["membership_purchases"], cleaned["user_activity"], starts
+    )
+    one = etl.replay_in_one_job(etl.PROFILE_JOB.store(spark, f"{scratch}/one"), snaps, starts, f"{scratch}/s1")
+    each = etl.replay_period_snapshots(etl.PROFILE_JOB.store(spark, f"{scratch}/each"), snaps, starts, f"{scratch}/s2")
+    assert rows(one.select(*cols)) == rows(each.select(*cols))
+    by_start = {}
+    for r in one.collect():
+        by_start.setdefault(r.effective_start_date, []).append(r.user_sk)
+    blocks = [by_start[t] for t in sorted(by_start)]
+    assert all(max(a) < min(b) for a, b in zip(blocks, blocks[1:]))
+    assert len({k for b in blocks for k in b}) == sum(len(b) for b in blocks)
