@@ -261,8 +261,9 @@ def versions_from_snapshots(
     """The history that merging snapshots 1..P in order would leave, in one job.
 
     ``snapshots`` holds each period's full snapshot with a ``period`` column
-    (1-based, matching ``run_times``); a key, once present, must stay present
-    in every later period, as it does when facts only accumulate. A key's
+    (1-based, matching ``run_times``), or only the rows of the periods where a
+    key's state may change; a key, once present, must stay present in every
+    later period, as it does when facts only accumulate. A key's
     versions are the runs of equal consecutive states (compared null-safely at
     the stored types): each opens at the run time of its first period and
     closes at the run time where the state next changes, or stays active.

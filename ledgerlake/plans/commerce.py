@@ -251,6 +251,86 @@ def user_profile(spark: SparkSession, root: str) -> DataFrame:
     return user_profile_snapshot(spark, root)
 
 
+def build_profile_changes(
+    users: DataFrame,
+    transactions: DataFrame,
+    purchases: DataFrame,
+    activity: DataFrame,
+    cutoffs: Sequence[dt.datetime],
+) -> DataFrame:
+    """The user profile at the periods where it may change, with a ``period`` column.
+
+    Each user has a row at period 1 and at every period in which any of its
+    facts first counts; between those rows its profile stays the same. This
+    is the compact form of :func:`build_profile_snapshots` for replays: rows
+    grow with users plus fact-bearing (user, period) pairs, not users times
+    periods.
+    """
+    w = running(["user_id"])
+
+    def in_periods(df: DataFrame, time: str) -> DataFrame:
+        return df.withColumn("period", first_period(F.col(time), cutoffs)).where(F.col("period").isNotNull())
+
+    tx = in_periods(transactions, "timestamp").groupBy("user_id", "period").agg(
+        F.min("timestamp").alias("_first"),
+        F.max("timestamp").alias("_last"),
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("transaction_amount").alias("_amount"),
+    ).select(
+        "user_id",
+        "period",
+        F.min("_first").over(w).alias("first_transaction_date"),
+        F.max("_last").over(w).alias("last_transaction_date"),
+        F.sum("_n").over(w).alias("total_transactions"),
+        F.sum("_amount").over(w).cast("decimal(18,3)").alias("total_spent"),
+    )
+    last_buy = F.struct(
+        F.col("expiry_date").alias("_order"),
+        F.negative("membership_id").alias("_tie"),
+        F.col("membership_type").alias("last_membership"),
+        F.col("expiry_date").alias("last_membership_expiry_date"),
+    )
+    day_cols = [f"{t.lower()}_membership_duration_days" for t in PROFILE_MEMBERSHIP_TYPES]
+    buys = in_periods(purchases, "purchase_date").groupBy("user_id", "period").agg(
+        F.max(last_buy).alias("_last"), *membership_days(purchases, PROFILE_MEMBERSHIP_TYPES)
+    ).select(
+        "user_id", "period", F.max("_last").over(w).alias("_last"), *[F.sum(c).over(w).alias(c) for c in day_cols]
+    ).select("user_id", "period", "_last.last_membership", "_last.last_membership_expiry_date", *day_cols)
+    last_act = F.struct(
+        F.col("activity_date").alias("_order"),
+        F.negative("activity_id").alias("_tie"),
+        F.col("activity_type").alias("last_activity"),
+        F.col("activity_date").alias("last_activity_date"),
+    )
+    acts = in_periods(activity, "activity_date").groupBy("user_id", "period").agg(F.max(last_act).alias("_last")).select(
+        "user_id", "period", F.max("_last").over(w).alias("_last")
+    ).select("user_id", "period", "_last.last_activity", "_last.last_activity_date")
+    people = distinct_users(users)
+    fact_cols = {
+        "tx": [c for c in tx.columns if c not in ("user_id", "period")],
+        "buys": [c for c in buys.columns if c not in ("user_id", "period")],
+        "acts": [c for c in acts.columns if c not in ("user_id", "period")],
+    }
+    frames = {"tx": tx, "buys": buys, "acts": acts}
+    schema_cols = [c for cols in fact_cols.values() for c in cols]
+    types = {f.name: f.dataType for frame in frames.values() for f in frame.schema.fields}
+
+    def aligned(df: DataFrame) -> DataFrame:
+        return df.select(
+            "user_id", "period", *[F.col(c) if c in df.columns else F.lit(None).cast(types[c]).alias(c) for c in schema_cols]
+        )
+
+    changes = aligned(people.select("user_id", F.lit(1).alias("period")))
+    for frame in frames.values():
+        changes = changes.unionByName(aligned(frame))
+    # One row per user and period: each column is set by one fact table only.
+    collapsed = changes.groupBy("user_id", "period").agg(*[F.max(c).alias(c) for c in schema_cols])
+    filled = collapsed.select(
+        "user_id", "period", *[F.last(c, ignorenulls=True).over(w).alias(c) for c in schema_cols]
+    )
+    return profile_columns(people.join(filled, "user_id"), extra=["period"])
+
+
 # ---------------------------------------------------------------- transaction summary
 
 

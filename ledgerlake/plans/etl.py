@@ -29,7 +29,7 @@ from ledgerlake.operators.scd2 import (
 )
 from ledgerlake.plans.commerce import (
     TRANSACTION_SUMMARY_SQL,
-    build_profile_snapshots,
+    build_profile_changes,
     build_summary_snapshots,
     build_transaction_summary,
     build_user_profile,
@@ -123,7 +123,9 @@ def replay_in_one_job(
 
     For snapshots of accumulating facts (a key never leaves once present) the
     result equals :func:`replay_period_snapshots`, without one merge and one
-    full write of the active set per period.
+    full write of the active set per period. ``snapshots`` may also hold only
+    the periods where a key's state may change, since a key's state between
+    two of its rows is the earlier row's.
     """
     versions = versions_from_snapshots(snapshots, store.spec, run_times)
     store.load_replayed(versions, run_times[-1], f"{staging}/versions")
@@ -186,11 +188,11 @@ def profile_history_replay(spark: SparkSession, root: str, history_root: str | N
     history_root = history_root or new_workspace(spark, "profile_replay")
     starts = quarter_starts(dt.date(2023, 1, 1), dt.date(2024, 12, 1))
     c = clean_sources(spark, root)
-    snapshots = build_profile_snapshots(
+    changes = build_profile_changes(
         c["users"], c["transactions"], c["membership_purchases"], c["user_activity"], starts
     )
     store = PROFILE_JOB.store(spark, history_root)
-    return replay_in_one_job(store, snapshots, starts, f"{history_root}/staging")
+    return replay_in_one_job(store, changes, starts, f"{history_root}/staging")
 
 
 # ---------------------------------------------------------------- reports

@@ -70,3 +70,17 @@ def test_profile_replay_in_one_job_equals_merging_each_quarter(spark, sf001, cle
     blocks = [by_start[t] for t in sorted(by_start)]
     assert all(max(a) < min(b) for a, b in zip(blocks, blocks[1:]))
     assert len({k for b in blocks for k in b}) == sum(len(b) for b in blocks)
+
+
+def test_profile_change_points_give_the_same_history(spark, cleaned, scratch):
+    from ledgerlake.plans import etl
+
+    starts = quarter_starts(dt.date(2023, 1, 1), dt.date(2024, 12, 1))
+    args = (cleaned["users"], cleaned["transactions"], cleaned["membership_purchases"], cleaned["user_activity"], starts)
+    full = C.build_profile_snapshots(*args)
+    compact = C.build_profile_changes(*args)
+    assert compact.count() < full.count()
+    cols = [c for c in etl.PROFILE_JOB.spec.schema.names if c != "user_sk"]
+    a = etl.replay_in_one_job(etl.PROFILE_JOB.store(spark, f"{scratch}/a"), full, starts, f"{scratch}/sa")
+    b = etl.replay_in_one_job(etl.PROFILE_JOB.store(spark, f"{scratch}/b"), compact, starts, f"{scratch}/sb")
+    assert rows(a.select(*cols)) == rows(b.select(*cols))
