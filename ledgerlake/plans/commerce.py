@@ -19,7 +19,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.scalars import (
@@ -359,8 +359,6 @@ def summary_from_parts(
 ) -> DataFrame:
     """The summary from per-user transaction counts and sums (``_tx``, ``_amount``)
     and per-user, per-type purchase counts (``_buys``), grouped also by ``extra``."""
-    if rate not in ("first_row", "per_type"):
-        raise ValueError(f"rate must be 'first_row' or 'per_type', not {rate!r}")
     per_type = (
         per_user_type.join(per_user, ["user_id", *extra])
         .groupBy(*extra, "membership_type")
@@ -369,6 +367,15 @@ def summary_from_parts(
             F.sum(F.col("_amount") * F.col("_buys")).alias("_pair_amount"),
         )
     )
+    return summary_from_pair_totals(per_type, rates, rate, extra)
+
+
+def summary_from_pair_totals(
+    per_type: DataFrame, rates: DataFrame, rate: str = "first_row", extra: Sequence[str] = ()
+) -> DataFrame:
+    """The summary from per-type pair counts (``_pairs``) and pair amounts (``_pair_amount``)."""
+    if rate not in ("first_row", "per_type"):
+        raise ValueError(f"rate must be 'first_row' or 'per_type', not {rate!r}")
     per_type_rates = rates.groupBy("membership_type").agg(
         F.count(F.lit(1)).alias("_rate_rows"), F.sum("mdr_percentage").alias("_rate_sum")
     )
@@ -389,6 +396,77 @@ def summary_from_parts(
     )
 
 
+def build_summary_changes(
+    transactions: DataFrame, purchases: DataFrame, rates: DataFrame, cutoffs: Sequence[dt.datetime],
+    rate: str = "first_row",
+) -> DataFrame:
+    """The transaction summary at the periods where it may change, with a ``period`` column.
+
+    A type's totals are sums over users of (transactions so far) x (purchases
+    of the type so far). Each user and type contributes only at the periods
+    where one of its two running counts moves, as the change of its product
+    there; running sums of those changes per type give the totals. Rows grow
+    with the fact-bearing (user, type, period) triples, not users x periods.
+    A type appears from the first period in which it has a pair.
+    """
+    def in_periods(df: DataFrame, time: str) -> DataFrame:
+        return df.withColumn("period", first_period(F.col(time), cutoffs)).where(F.col("period").isNotNull())
+
+    tx = in_periods(transactions, "timestamp").groupBy("user_id", "period").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("transaction_amount").alias("_a")
+    )
+    w_user = running(["user_id"])
+    tx_state = tx.select(
+        "user_id", "period", F.sum("_n").over(w_user).alias("_tx"), F.sum("_a").over(w_user).alias("_amount")
+    )
+    buys = in_periods(purchases, "purchase_date").groupBy("user_id", "membership_type", "period").agg(
+        F.count(F.lit(1)).alias("_b")
+    )
+    key = ["user_id", "membership_type"]
+    buys_state = buys.select(*key, "period", F.sum("_b").over(running(key)).alias("_buys"))
+    types_held = buys.select(*key).distinct()
+    amount_type = tx_state.schema["_amount"].dataType
+    points = (
+        tx_state.join(types_held, "user_id")
+        .select(*key, "period", "_tx", "_amount", F.lit(None).cast("bigint").alias("_buys"))
+        .unionByName(
+            buys_state.select(
+                *key, "period", F.lit(None).cast("bigint").alias("_tx"),
+                F.lit(None).cast(amount_type).alias("_amount"), "_buys",
+            )
+        )
+        .groupBy(*key, "period")
+        .agg(F.max("_tx").alias("_tx"), F.max("_amount").alias("_amount"), F.max("_buys").alias("_buys"))
+    )
+    w_key = running(key)
+    filled = points.select(
+        *key,
+        "period",
+        F.coalesce(F.last("_tx", ignorenulls=True).over(w_key), F.lit(0).cast("bigint")).alias("_tx"),
+        F.coalesce(F.last("_amount", ignorenulls=True).over(w_key), F.lit(0).cast(amount_type)).alias("_amount"),
+        F.coalesce(F.last("_buys", ignorenulls=True).over(w_key), F.lit(0).cast("bigint")).alias("_buys"),
+    )
+    products = filled.select(
+        *key, "period", (F.col("_tx") * F.col("_buys")).alias("_p"), (F.col("_amount") * F.col("_buys")).alias("_pa")
+    )
+    previous = Window.partitionBy(*key).orderBy("period")
+    deltas = products.select(
+        "membership_type",
+        "period",
+        (F.col("_p") - F.coalesce(F.lag("_p").over(previous), F.lit(0))).alias("_dp"),
+        (F.col("_pa") - F.coalesce(F.lag("_pa").over(previous), F.lit(0))).alias("_dpa"),
+    )
+    per_type = deltas.groupBy("membership_type", "period").agg(F.sum("_dp").alias("_dp"), F.sum("_dpa").alias("_dpa"))
+    w_type = running(["membership_type"])
+    totals = per_type.select(
+        "membership_type",
+        "period",
+        F.sum("_dp").over(w_type).alias("_pairs"),
+        F.sum("_dpa").over(w_type).alias("_pair_amount"),
+    ).where(F.col("_pairs") > 0)
+    return summary_from_pair_totals(totals, rates, rate, extra=["period"])
+
+
 def build_summary_snapshots(
     transactions: DataFrame, purchases: DataFrame, rates: DataFrame, cutoffs: Sequence[dt.datetime],
     rate: str = "first_row",

@@ -30,6 +30,7 @@ from ledgerlake.operators.scd2 import (
 from ledgerlake.plans.commerce import (
     TRANSACTION_SUMMARY_SQL,
     build_profile_changes,
+    build_summary_changes,
     build_summary_snapshots,
     build_transaction_summary,
     build_user_profile,
@@ -174,9 +175,9 @@ def summary_history_replay(spark: SparkSession, root: str, history_root: str | N
     history_root = history_root or new_workspace(spark, "summary_replay")
     starts = month_starts(dt.date(2023, 1, 1), dt.date(2024, 12, 1))
     c = clean_sources(spark, root)
-    snapshots = build_summary_snapshots(c["transactions"], c["membership_purchases"], c["mdr_data"], starts)
+    changes = build_summary_changes(c["transactions"], c["membership_purchases"], c["mdr_data"], starts)
     store = SUMMARY_JOB.store(spark, history_root)
-    return replay_in_one_job(store, snapshots, starts, f"{history_root}/staging")
+    return replay_in_one_job(store, changes, starts, f"{history_root}/staging")
 
 
 def profile_history_replay(spark: SparkSession, root: str, history_root: str | None = None) -> DataFrame:

@@ -84,3 +84,18 @@ def test_profile_change_points_give_the_same_history(spark, cleaned, scratch):
     a = etl.replay_in_one_job(etl.PROFILE_JOB.store(spark, f"{scratch}/a"), full, starts, f"{scratch}/sa")
     b = etl.replay_in_one_job(etl.PROFILE_JOB.store(spark, f"{scratch}/b"), compact, starts, f"{scratch}/sb")
     assert rows(a.select(*cols)) == rows(b.select(*cols))
+
+
+@pytest.mark.parametrize("rate", ["first_row", "per_type"])
+def test_summary_change_points_match_full_snapshots(spark, cleaned, rate):
+    cutoffs = [dt.datetime(2022, 1, 1)] + month_starts(dt.date(2023, 1, 1), dt.date(2024, 12, 1))
+    args = (cleaned["transactions"], cleaned["membership_purchases"], cleaned["mdr_data"], cutoffs, rate)
+    full = {(r.membership_type, r.period): tuple(r) for r in C.build_summary_snapshots(*args).collect()}
+    changes = {(r.membership_type, r.period): tuple(r) for r in C.build_summary_changes(*args).collect()}
+    assert changes and set(changes) <= set(full)
+    for (t, p), row in changes.items():
+        assert full[(t, p)] == row
+    for (t, p), row in full.items():
+        earlier = [q for (u, q) in changes if u == t and q <= p]
+        assert earlier, (t, p)
+        assert changes[(t, max(earlier))][2:] == row[2:]
