@@ -1,8 +1,9 @@
 """Toxic passages as maximum-scoring segments of word scores.
 
-Words are cut to their first four bytes, a crude stem that also holds for inflected
-languages. A stem's score is its log-odds between toxic and clean documents under a
-Dirichlet prior taken from the whole corpus; every other word costs a little. All
+Words are cut to their first four and first six bytes, crude stems that also hold for
+inflected languages. A stem's score is its log-odds between toxic and clean documents under a
+Dirichlet prior taken from the whole corpus; a word takes the better of
+its two, and a word with neither costs a little. All
 maximal segments of a document come from one linear scan. Extreme-value statistics of
 such segments turn their sums into evidence that can be compared between documents of
 any length, and a logistic curve turns the evidence into a probability.
@@ -22,7 +23,7 @@ from ledgerlake.llm.blocks import Block, Words, document_of, mixed, span_hashes,
 from ledgerlake.llm.learning import in_fold, labelled_sample
 from ledgerlake.session import shared_root
 
-STEM_BYTES = 4
+STEM_BYTES = (4, 6)
 MOST_STEMS = 65_536  # capacity of the model, which every task receives
 GAP_COST = 0.1  # what a word without a score takes off a passage
 SEARCH_SPACE = 0.1  # the constant K of the extreme-value law, for which any small value serves
@@ -48,9 +49,10 @@ class Passages(NamedTuple):
     scores: np.ndarray
 
 
-def stems_of(block: Block) -> tuple[Words, np.ndarray]:
+def stems_of(block: Block) -> tuple[Words, list[np.ndarray]]:
+    """The words of a block, and their stems of each length; short words are their own stems."""
     found = words(block)
-    return found, span_hashes(block.data, found.starts, np.minimum(found.ends, found.starts + STEM_BYTES), lower=True)
+    return found, [span_hashes(block.data, found.starts, np.minimum(found.ends, found.starts + size), lower=True) for size in STEM_BYTES]
 
 
 def stem_counts(docs: DataFrame) -> DataFrame:
@@ -63,8 +65,8 @@ def stem_counts(docs: DataFrame) -> DataFrame:
         for batch in batches:
             labels = batch.column("label").fill_null(-1).to_numpy(zero_copy_only=False)
             for block in text_blocks(batch.column("text")):
-                found, stems = stems_of(block)
-                owners = document_of(found.offsets)
+                found, lengths = stems_of(block)
+                stems, owners = np.concatenate(lengths), np.tile(document_of(found.offsets), len(lengths))
                 once = np.unique(mixed(stems + owners.astype(np.uint64)), return_index=True)[1]
                 owners = labels[block.first : block.last][owners[once]]
                 distinct, place = np.unique(stems[once], return_inverse=True)
@@ -137,11 +139,13 @@ def toxic_passages(block: Block, model: ToxicityModel) -> tuple[Passages, np.nda
     chance alone would give one like it. The evidence of a document adds up what its
     significant segments are worth.
     """
-    found, stems = stems_of(block)
-    evidence = np.zeros(len(block.offsets) - 1)
-    place = np.minimum(np.searchsorted(model.stems, stems), max(len(model.stems) - 1, 0))
-    hits = np.flatnonzero(model.stems[place] == stems) if len(model.stems) else np.zeros(0, np.int64)
-    gains = model.scores[place[hits]]
+    found, lengths = stems_of(block)
+    evidence, best = np.zeros(len(block.offsets) - 1), np.zeros(len(found.hashes))
+    for stems in lengths if len(model.stems) else []:
+        place = np.minimum(np.searchsorted(model.stems, stems), len(model.stems) - 1)
+        np.maximum(best, np.where(model.stems[place] == stems, model.scores[place], 0), out=best)
+    hits = np.flatnonzero(best)
+    gains = best[hits]
     after = np.cumsum(gains) - GAP_COST * (hits - np.arange(len(hits)))
     before = after - gains
     segments = []
