@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from functools import cache
+from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -86,11 +87,10 @@ class UnitEncoder:
         text = block.data.tobytes()
         units = [text[a:b].decode() for a, b in zip(starts.tolist(), ends.tolist())]
         found = [x.ids for x in self.tokenizer.encode_batch_fast(units, add_special_tokens=False)]
-        sizes = np.array([len(x) for x in found], np.int64)
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
         begins = len(self.ids) + np.cumsum(sizes) - sizes
-        self.ids = np.concatenate([self.ids, *(np.array(x, self.kind) for x in found)])
-        hashes = np.concatenate([self.hashes, hashes])
-        order = np.argsort(hashes, kind="stable")
-        self.hashes = hashes[order]
-        self.starts = np.concatenate([self.starts, begins])[order]
-        self.sizes = np.concatenate([self.sizes, sizes])[order]
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), self.kind, sizes.sum())])
+        places = np.searchsorted(self.hashes, hashes)  # both are in order
+        self.hashes = np.insert(self.hashes, places, hashes)
+        self.starts = np.insert(self.starts, places, begins)
+        self.sizes = np.insert(self.sizes, places, sizes)
