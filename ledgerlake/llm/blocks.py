@@ -87,14 +87,19 @@ def _powers_to(length: int) -> tuple[np.ndarray, np.ndarray]:
     return made[0], made[1]
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
-    """64-bit hashes of byte spans, equal for equal bytes wherever they lie."""
-    powers, inverses = _powers_to(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_byte_codes(lower)[data] * powers[: len(data)], out=sums[1:])
+def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of runs of values, equal for equal runs wherever they lie."""
+    powers, inverses = _powers_to(len(values) + 1)
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * powers[: len(values)], out=sums[1:])
     return mixed((sums[ends] - sums[starts]) * inverses[starts] + (ends - starts).astype(np.uint64))
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
+    """The same for spans of bytes, with A-Z lower-cased if asked."""
+    return run_hashes(_byte_codes(lower)[data], starts, ends)
+
+
 def words(block: Block, lower: bool = True) -> Words:
     """Runs of bytes between ASCII white space, with A-Z lower-cased for the hash if asked."""
     space = SEPARATORS[block.data]

@@ -1,15 +1,12 @@
-"""Connected components of links between documents, and sieves that thin out a scan."""
+"""Connected components of links between documents."""
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.session import shared_root
 
-SIEVE_BITS = 27  # 16 MB, whatever the input
-
 
 def components(links: DataFrame) -> DataFrame:
     """``(node, root)`` for every node of ``(a, b)`` links; the root is the smallest node reachable.
@@ -38,24 +35,3 @@ def components(links: DataFrame) -> DataFrame:
             break
         state = now
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(edges.select("b", "b").distinct())
-
-
-def sieve_of(values: Column, rows: DataFrame) -> np.ndarray:
-    """A bit per residue of the values' hashes, to drop rows that cannot match before they are shuffled.
-
-    Its size is fixed; with very many values it fills up, which keeps more rows and loses none.
-    """
-    residue = F.pmod(F.xxhash64(values), F.lit(1 << SIEVE_BITS))
-    found = (
-        rows.select(residue.alias("residue")).groupBy(F.shiftright("residue", 3).alias("at"))
-        .agg(F.bit_or(F.expr("shiftleft(1, cast(residue % 8 as int))")).alias("bits")).toArrow()
-    )
-    sieve = np.zeros(1 << (SIEVE_BITS - 3), np.uint8)
-    sieve[found["at"].to_numpy()] = found["bits"].to_numpy()
-    return sieve
-
-
-def passes(sieve: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Whether each signed 64-bit hash may be among the sieve's values."""
-    residues = hashes.astype(np.int64) & ((1 << SIEVE_BITS) - 1)
-    return (sieve[residues >> 3] >> (residues & 7).astype(np.uint8) & 1).astype(bool)

@@ -16,13 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.blocks import document_of, mixed, text_blocks, words
+from ledgerlake.llm.sieves import passes, sieve_of
 from ledgerlake.session import new_workspace
 
 # Which of 16 consecutive words each mask looks at.
 MASKS = ("1101100100110101", "1011010010011011", "1110001011001011")
 SPAN = len(MASKS[0])
 MARGIN = 64  # words kept on either side of a seed for the comparison
-FILTER_BITS = 27  # size of the sieve that every task receives: 16 MB
 _STEP = np.uint64(0xA24BAED4963EE407)
 
 
@@ -42,7 +42,7 @@ def seed_hashes(hashes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.nd
 
 
 def benchmark_seeds(items: DataFrame) -> DataFrame:
-    """``(seed, item_id, place, words)`` of every seed of ``(item_id, text)``; ``words`` holds the item's word hashes."""
+    """``(seed, item_id, place)`` of every seed of ``(item_id, text)``."""
 
     def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -74,20 +74,6 @@ def word_lists(items: DataFrame) -> DataFrame:
     return items.select("item_id", "text").mapInArrow(lists, f"item_id {id_type}, item_words binary")
 
 
-def seed_sieve(seeds: DataFrame) -> np.ndarray:
-    """A bit per residue of the benchmark's seeds: what misses it cannot match; the rest may.
-
-    Its size is fixed. A benchmark of many millions of words fills it up, which lets
-    more seeds through to the join but loses none.
-    """
-    residues = seeds.select(F.pmod("seed", F.lit(1 << FILTER_BITS)).alias("residue"))
-    bytes_set = residues.groupBy(F.shiftright("residue", 3).alias("at")).agg(F.bit_or(F.expr("shiftleft(1, cast(residue % 8 as int))")).alias("bits"))
-    sieve = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
-    found = bytes_set.toArrow()
-    sieve[found["at"].to_numpy()] = found["bits"].to_numpy()
-    return sieve
-
-
 def document_regions(docs: DataFrame, sieve: np.ndarray) -> DataFrame:
     """Stretches of documents around seeds that pass the sieve.
 
@@ -102,8 +88,7 @@ def document_regions(docs: DataFrame, sieve: np.ndarray) -> DataFrame:
                 found = words(block)
                 places, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
                 for first, seeds in seed_hashes(found.hashes, found.offsets):
-                    residues = seeds & np.uint64((1 << FILTER_BITS) - 1)
-                    pass_on = np.flatnonzero(sieve[residues >> np.uint64(3)] >> (residues & np.uint64(7)).astype(np.uint8) & 1)
+                    pass_on = np.flatnonzero(passes(sieve, seeds))
                     places.append(first[pass_on])
                     hashes.append(seeds[pass_on])
                 place, seed = np.concatenate(places), np.concatenate(hashes)
@@ -163,7 +148,7 @@ def benchmark_overlaps(docs: DataFrame, items: DataFrame, least_words: int = 13,
     spark = docs.sparkSession
     seeds = benchmark_seeds(items)
     store = f"{new_workspace(spark, 'regions')}/rows"
-    document_regions(docs, seed_sieve(seeds)).withColumn("region", F.monotonically_increasing_id()).write.parquet(store)
+    document_regions(docs, sieve_of(seeds, F.col("seed"))).withColumn("region", F.monotonically_increasing_id()).write.parquet(store)
     regions = spark.read.parquet(store)
     diagonals = (
         regions.select("region", F.explode("seeds").alias("found")).select("region", "found.seed", "found.at")

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.blocks import Block, document_of, gram_hashes, mixed, text_blocks, words
-from ledgerlake.llm.components import components, passes, sieve_of
+from ledgerlake.llm.components import components
+from ledgerlake.llm.sieves import passes, sieve_of
 from ledgerlake.session import new_workspace
 
 CHUNKS, CHUNK_SYMBOLS = 6, 6
@@ -207,7 +208,7 @@ def confirmed_links(docs: DataFrame, members: DataFrame, shingle_words: int, per
     an id hash, and every two blocks meet in a task of their own, so that no task grows
     with the family.
     """
-    sieve = sieve_of(F.col("id"), members)
+    sieve = sieve_of(members, F.xxhash64("id"))
     blocks = members.groupBy("family").agg(
         F.greatest(F.ceil(F.sum("n_shingles") * 8 / BLOCK_SET_BYTES), F.ceil(F.count("*") / BLOCK_DOCUMENTS)).cast("int").alias("blocks")
     )
