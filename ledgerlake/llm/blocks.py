@@ -69,6 +69,11 @@ def _byte_codes(lower: bool) -> np.ndarray:
     return mixed(letters.astype(np.uint64) + np.uint64(0x51ED270B))
 
 
+def byte_values(data: np.ndarray) -> np.ndarray:
+    """A random number for each byte, for :func:`run_hashes`."""
+    return _byte_codes(False)[data]
+
+
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 

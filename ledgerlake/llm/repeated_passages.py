@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.blocks import Words, document_of, gram_hashes, run_hashes, text_blocks, words
+from ledgerlake.llm.blocks import Words, document_of, run_hashes, text_blocks, words
+from ledgerlake.llm.minimizers import window_paths
 from ledgerlake.llm.sieves import passes, sieve_of
 from ledgerlake.session import new_workspace
 
@@ -25,41 +26,14 @@ GRAM_WORDS = 6  # of a minimizer
 MOST_EDGES = 16  # of a path
 
 
-def edge_paths(found: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First edges, ends and minimizers of all paths of a block; edge i is the window from word i on."""
-    count, grams = len(found.hashes) - window + 1, max(1, min(GRAM_WORDS, window))
-    if count <= 0:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    owner = document_of(found.offsets)
-    inside = owner[:count] == owner[window - 1 :]
-    least = np.full(len(found.hashes), np.iinfo(np.uint64).max, np.uint64)
-    first, hashes = gram_hashes(found.hashes, found.offsets, grams)
-    least[first] = hashes
-    reach, wanted = 1, window - grams + 1
-    while reach < wanted:  # minima over twice as many grams each time
-        step = min(reach, wanted - reach)
-        least[:-step] = np.minimum(least[:-step], least[step:])
-        reach += step
-    least = least[:count]
-    new = np.ones(count, bool)
-    new[1:] = (least[1:] != least[:-1]) | (owner[1:count] != owner[: count - 1])
-    runs = np.flatnonzero(new)
-    new |= (np.arange(count) - runs[np.cumsum(new) - 1]) % MOST_EDGES == 0
-    starts = np.flatnonzero(new)
-    ends = np.append(starts[1:], count)
-    # Windows that would cross into the next document end their path early.
-    ends = np.minimum(ends, np.maximum(found.offsets[owner[starts] + 1] - window + 1, starts))
-    kept = inside[starts]
-    return starts[kept], ends[kept], least[starts[kept]]
-
-
 def repeated_minimizers(docs: DataFrame, window: int) -> np.ndarray:
     """A sieve of the minimizers that start more than one path."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column("text")):
-                distinct, n = np.unique(edge_paths(words(block, lower=False), window)[2], return_counts=True)
+                found = words(block, lower=False)
+                distinct, n = np.unique(window_paths(found.hashes, found.offsets, window, GRAM_WORDS, MOST_EDGES)[2], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(n)], ["minimizer", "n"])
 
     counted = docs.select("text").mapInArrow(count, "minimizer long, n long").groupBy("minimizer").agg(F.sum("n").alias("n"))
@@ -77,7 +51,7 @@ def document_paths(docs: DataFrame, sieve: np.ndarray, window: int) -> DataFrame
         for batch in batches:
             for block in text_blocks(batch.column("text")):
                 found = words(block, lower=False)
-                starts, ends, minimizers = edge_paths(found, window)
+                starts, ends, minimizers = window_paths(found.hashes, found.offsets, window, GRAM_WORDS, MOST_EDGES)
                 kept = passes(sieve, minimizers)
                 starts, ends = starts[kept], ends[kept]
                 owner = np.searchsorted(found.offsets, starts, "right") - 1
