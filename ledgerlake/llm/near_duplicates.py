@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.blocks import Block, document_of, gram_hashes, mixed, text_blocks, words
 from ledgerlake.llm.components import components
-from ledgerlake.llm.sieves import passes, sieve_of
+from ledgerlake.llm.sieves import may_match, sieve_of
 from ledgerlake.session import new_workspace
 
 CHUNKS, CHUNK_SYMBOLS = 6, 6
@@ -221,11 +221,7 @@ def confirmed_links(docs: DataFrame, members: DataFrame, shingle_words: int, per
                 rows = [hashes[a:b].tobytes() for a, b in zip(offsets, offsets[1:])]
                 yield pa.RecordBatch.from_arrays([batch.column("id")[block.first : block.last], pa.array(rows, pa.binary())], ["id", "hashes"])
 
-    @F.arrow_udf("boolean")
-    def wanted(hashes: pa.Array) -> pa.Array:
-        return pa.array(passes(sieve, hashes.to_numpy()))
-
-    texts = docs.select(F.col("doc_id").alias("id"), "text").where("id is not null").where(wanted(F.xxhash64("id")))
+    texts = docs.select(F.col("doc_id").alias("id"), "text").where("id is not null").where(may_match(sieve, F.xxhash64("id")))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     rows = (
         texts.mapInArrow(sets, "id long, hashes binary").join(placed, "id").withColumn("other", other)

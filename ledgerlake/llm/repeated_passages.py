@@ -3,7 +3,8 @@
 Every window of consecutive words is an edge of the graph, between the word sequences it
 starts and ends with. Neighbouring edges of a document that share a minimizer form a
 path. Equal paths are compacted to one row each, with the smallest document that holds
-them: that settles the inside of every repeat. Only the paths themselves are opened to
+them: that settles the inside of every repeat. (Copies of whole texts are settled
+before.) Only the paths themselves are opened to
 single edges, which are joined to find where repeats begin and end; the coordinates of a
 path in its sources then tell which words go.
 """
@@ -19,13 +20,27 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.blocks import Words, document_of, run_hashes, text_blocks, words
 from ledgerlake.llm.minimizers import window_paths
-from ledgerlake.llm.sieves import passes, sieve_of
+from ledgerlake.llm.sieves import may_match, passes, sieve_of
 from ledgerlake.session import new_workspace
 
-GRAM_WORDS = 6  # of a minimizer
+GRAM_WORDS = 4  # of a minimizer
 MOST_EDGES = 16  # of a path
 
 
+def later_copies(texts: DataFrame) -> DataFrame:
+    """``(doc_id, version)`` of documents whose whole text a smaller id has too."""
+    slim = texts.select("doc_id", "version")
+    firsts = slim.groupBy("version").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id")
+    return slim.join(firsts, "version").where("doc_id > first_id").select("doc_id", "version").distinct()
+
+
+def without(texts: DataFrame, gone: DataFrame) -> DataFrame:
+    """The texts whose ``(doc_id, version)`` is not in ``gone``; only those that may be are shuffled."""
+    sieve = sieve_of(gone, F.xxhash64("doc_id", "version"))
+    doubtful = may_match(sieve, F.xxhash64("doc_id", "version"))
+    return texts.where(~doubtful).union(texts.where(doubtful).join(gone, ["doc_id", "version"], "left_anti").select(texts.columns))
+
+
 def repeated_minimizers(docs: DataFrame, window: int) -> np.ndarray:
     """A sieve of the minimizers that start more than one path."""
 
@@ -95,7 +110,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     spark = docs.sparkSession
     # Rows that share an id are told apart by their texts.
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("version"))
-    known = texts.where("doc_id is not null")
+    store = f"{new_workspace(spark, 'paths')}/copies"
+    later_copies(texts.where("doc_id is not null")).write.parquet(store)
+    copies = spark.read.parquet(store)
+    known = without(texts.where("doc_id is not null"), copies)
     store = f"{new_workspace(spark, 'paths')}/rows"
     document_paths(known, repeated_minimizers(known, window), window).write.parquet(store)
     paths = spark.read.parquet(store)
@@ -115,13 +133,19 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
         paths.join(settled, "path")
         .select("doc_id", "version", "start", F.when(F.col("doc_id") > F.col("first_id"), whole).otherwise(F.coalesce("mask", F.lit(0))).alias("mask"))
         .where("mask <> 0").groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", "mask")).alias("removals"))
+        .withColumn("copy", F.lit(False))
     )
+    removals = removals.unionByName(copies.withColumn("copy", F.lit(True)), allowMissingColumns=True)
+    store = f"{new_workspace(spark, 'paths')}/removals"
+    removals.write.parquet(store)
+    removals = spark.read.parquet(store)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch.column("removals")
             bounds = np.concatenate([[0], np.cumsum(lists.value_lengths().fill_null(0).to_numpy())])
             starts, masks = (lists.flatten().field(name).to_numpy() for name in ("start", "mask"))
+            copies = batch.column("copy").fill_null(False).to_numpy(zero_copy_only=False)
             for block in text_blocks(batch.column("text")):
                 found = words(block, lower=False)
                 low, high = bounds[block.first], bounds[block.last]
@@ -131,15 +155,19 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
                     at = begin[masks[low:high] >> place & 1 == 1] + place
                     np.add.at(change, at, 1)
                     np.add.at(change, at + window, -1)
-                gone = np.cumsum(change[:-1]) > 0
+                whole = copies[block.first : block.last] & (np.diff(found.offsets) >= window)
+                gone = (np.cumsum(change[:-1]) > 0) | whole[document_of(found.offsets)]
                 totals = np.concatenate([[0], np.cumsum(gone)])[found.offsets]
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc_id")[block.first : block.last], pa.array(np.diff(found.offsets)), pa.array(np.diff(totals)),
                     pa.array(kept_words(found, block.data, block.offsets, gone), pa.binary()),
                 ], ["doc_id", "n_words", "n_removed", "kept"])
 
-    joined = texts.join(removals, ["doc_id", "version"], "left").select("doc_id", "text", "removals")
-    return joined.mapInArrow(remove, "doc_id long, n_words long, n_removed long, kept binary")
+    key = F.xxhash64("doc_id", "version")
+    touched = may_match(sieve_of(removals, key), key)
+    changed = texts.where(touched).join(removals, ["doc_id", "version"], "left").select("doc_id", "text", "removals", "copy")
+    same = texts.where(~touched).select("doc_id", "text", F.lit(None).cast(removals.schema["removals"].dataType), F.lit(False))
+    return changed.union(same).mapInArrow(remove, "doc_id long, n_words long, n_removed long, kept binary")
 
 
 def documents_without_passages(spark: SparkSession, data_root: str) -> DataFrame:

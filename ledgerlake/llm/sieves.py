@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 SIEVE_BITS = 27  # 16 MB, whatever the input
 
@@ -29,3 +31,13 @@ def passes(sieve: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Whether each 64-bit hash, signed or not, may be among the sieve's."""
     residues = hashes.view(np.uint64) & np.uint64((1 << SIEVE_BITS) - 1)
     return (sieve[residues >> np.uint64(6)] >> (residues & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def may_match(sieve: np.ndarray, hashes: Column) -> Column:
+    """A column of :func:`passes`; the hashes must not be null."""
+
+    @F.arrow_udf(BooleanType())
+    def test(values: pa.Array) -> pa.Array:
+        return pa.array(passes(sieve, values.to_numpy()))
+
+    return test(hashes)
