@@ -29,7 +29,7 @@ def _col(c: ColumnOrName) -> Column:
 def _fail_unparsed(raw: Column, parsed: Column, what: str) -> Column:
     """``parsed``, or a job failure naming the raw text when it did not parse."""
     message = F.concat(F.lit(f"cannot parse {what}: '"), raw, F.lit("'"))
-    return F.when(raw.isNotNull() & parsed.isNull(), F.raise_error(message)).otherwise(parsed)
+    return F.coalesce(parsed, F.when(raw.isNotNull(), F.raise_error(message)))
 
 
 def run_clock(value) -> Column:
@@ -99,8 +99,8 @@ def event_time(ts: ColumnOrName) -> Column:
     return F.timestamp_micros(ntz_epoch_micros(ts))
 
 
-def parse_timestamp(text: ColumnOrName) -> Column:
-    """Strictly parse ``yyyy-MM-dd HH:mm:ss`` or ``yyyy-MM-dd`` (midnight) text.
+def parse_timestamp(text: ColumnOrName, layout: str | None = None) -> Column:
+    """Strictly parse ``yyyy-MM-dd HH:mm:ss`` or ``yyyy-MM-dd`` (midnight) text, or text in ``layout`` if given.
 
     The empty string and null give null; any other text fails the job. The
     length picks the layout and the strict datetime parser checks every
@@ -108,6 +108,8 @@ def parse_timestamp(text: ColumnOrName) -> Column:
     straight to a zoneless timestamp, so no time zone is involved.
     """
     raw = F.nullif(_col(text), F.lit(""))
+    if layout:
+        return _fail_unparsed(raw, F.to_timestamp_ntz(raw, F.lit(layout)), "timestamp")
     layout = F.lit(TIMESTAMP_LAYOUT)
     parsed = F.when(
         F.length(raw) == len("yyyy-MM-dd"), F.to_timestamp_ntz(F.concat(raw, F.lit(" 00:00:00")), layout)

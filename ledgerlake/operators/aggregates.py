@@ -13,27 +13,32 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.scalars import elapsed_days
+from ledgerlake.functions.scalars import elapsed_days, ntz_epoch_micros
 
 ONE_PERCENT = Decimal("0.01")
 
 
-def latest_by(
-    df: DataFrame, key: str, order: str, tie_id: str, values: dict[str, str]
-) -> DataFrame:
-    """Per ``key``, the row with the greatest ``order``; on ties the smallest ``tie_id``.
+def time_then_id(time: str, tie_id: str) -> Column:
+    """A ``DECIMAL(38,0)`` that orders rows by time, then by falling id.
 
-    ``values`` maps output names to the columns taken from that row. Exact
-    repeated rows are interchangeable; other rows sharing ``order`` and
-    ``tie_id`` are resolved by the taken values, so the result is deterministic.
+    ``max`` over it is a fixed-width hash aggregate, where one over a struct sorts its
+    input first.
     """
-    ranked = F.struct(
-        F.col(order).alias("_order"),
-        F.negative(F.col(tie_id)).alias("_tie"),
-        *[F.col(src).alias(out) for out, src in values.items()],
-    )
-    best = df.groupBy(key).agg(F.max(ranked).alias("_best"))
-    return best.select(key, *[F.col(f"_best.{out}").alias(out) for out in values])
+    falling = F.lit(Decimal(2**63 - 1)) - F.col(tie_id).cast("decimal(19,0)")
+    return (ntz_epoch_micros(time).cast("decimal(18,0)") * F.lit(Decimal(10**19)) + falling).cast("decimal(38,0)")
+
+
+def latest_by(df: DataFrame, keys: Sequence[str], order: str, tie_id: str, label: str, extra: Sequence[Column] = ()) -> DataFrame:
+    """The latest row of each group of ``keys``, reduced per label: ``keys, label, _latest, _time`` and ``extra``.
+
+    One row is left per group and ``label`` value; :func:`best_label` picks among those.
+    """
+    return df.groupBy(*keys, label).agg(F.max(time_then_id(order, tie_id)).alias("_latest"), F.max(order).alias("_time"), *extra)
+
+
+def best_label(label: str) -> Column:
+    """An aggregate over rows of :func:`latest_by`: the struct whose ``_time`` and ``_label`` are those of the latest row."""
+    return F.max(F.struct("_latest", F.col(label).alias("_label"), "_time"))
 
 
 def group_min_max(df: DataFrame, key: str, time: str, first: str, last: str) -> DataFrame:

@@ -74,17 +74,21 @@ def _typed(spec: SourceSpec, column: str) -> Column:
     if column in spec.rates:
         return strict_number(column, 9, 4)
     if column in spec.timestamps:
-        return parse_timestamp(column)
-    return F.col(column)
+        return parse_timestamp(column, spec.time_layout)
+    return F.nullif(F.col(column), F.lit("")) if column not in spec.required_columns else F.col(column)
 
 
 def clean_source(raw: DataFrame, spec: SourceSpec) -> DataFrame:
     """Blanks to null, drop rows missing a required value, type strictly, lower-case names.
 
     Repeated rows stay. Text columns outside the typed groups keep case, spaces
-    and Unicode exactly.
+    and Unicode exactly. The filter names the stored columns, so it reaches the scan.
     """
-    kept = drop_missing_required(blank_to_null(raw), spec.required_columns)
+    kept = raw
+    for column in spec.required_columns:
+        kept = kept.where(F.col(column).isNotNull())
+        if isinstance(raw.schema[column].dataType, StringType):
+            kept = kept.where(F.col(column) != "")
     return kept.select(*[_typed(spec, c).alias(c.lower()) for c in spec.raw_columns])
 
 

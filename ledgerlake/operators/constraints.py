@@ -108,14 +108,17 @@ def cascade_delete(
     ``levels`` lists (table, own key, reference to the level above) from the root
     down; the root's reference is ``None``. ``deleted_keys`` holds one column of
     root keys. Returns the remaining rows of each level. A null or dangling
-    reference never matches, so such rows stay.
+    reference never matches, so such rows stay; rows with a null one are set aside
+    before the join, where they would all meet in one task.
     """
     remaining: list[DataFrame] = []
     doomed = deleted_keys.select(F.col(deleted_keys.columns[0]).alias("_gone")).distinct()
     for i, (table, own_key, ref) in enumerate(levels):
         match_col = own_key if i == 0 else ref
-        removed = table.join(doomed, F.col(match_col) == F.col("_gone"), "left_semi")
-        remaining.append(table.join(doomed, F.col(match_col) == F.col("_gone"), "left_anti"))
+        keyed = table.where(F.col(match_col).isNotNull())
+        removed = keyed.join(doomed, F.col(match_col) == F.col("_gone"), "left_semi")
+        kept = keyed.join(doomed, F.col(match_col) == F.col("_gone"), "left_anti")
+        remaining.append(kept.union(table.where(F.col(match_col).isNull())))
         doomed = removed.select(F.col(own_key).alias("_gone")).distinct() if own_key else None
         if doomed is None:
             break

@@ -22,7 +22,6 @@ from ledgerlake.functions.scalars import (
     unpack_date,
     unpack_int,
 )
-from ledgerlake.operators.joins import hot_keys
 
 
 def newest_first(key: str, date: str, value: str):
@@ -31,46 +30,21 @@ def newest_first(key: str, date: str, value: str):
 
 
 def history_row_number(
-    df: DataFrame, key: str = "employee_id", date: str = "effective_date", value: str = "salary",
-    rank_col: str = "rank", hot_share: float = 0.01,
+    df: DataFrame, key: str = "employee_id", date: str = "effective_date", value: str = "salary", rank_col: str = "rank"
 ) -> DataFrame:
     """Number each entity's rows 1..n, newest first; tied rows get distinct numbers.
 
-    Groups holding at least ``hot_share`` of all rows (at most ``1 / hot_share``
-    of them, so their list is broadcast) are not numbered in one task: their
-    rows are range-partitioned over the whole cluster in rank order, numbered
-    inside each partition, and shifted by the row counts of the earlier
-    partitions of the same group. All other groups use a plain window.
+    A row's number is the count of its entity's rows with newer dates plus its place
+    among the rows of its own date. The counts take one small row per entity and date,
+    and the places one group per entity and date, so an entity with very many rows (the
+    null group, for one) is never sorted in one task.
     """
-    hot = hot_keys(df, key, hot_share).select(F.col(key).alias("_hot_key"), F.lit(True).alias("_hot"))
-    tagged = df.join(F.broadcast(hot), F.col(key).eqNullSafe(F.col("_hot_key")), "left").drop("_hot_key")
-    normal = tagged.where(F.col("_hot").isNull()).drop("_hot")
-    numbered = normal.withColumn(rank_col, F.row_number().over(newest_first(key, date, value)))
-    spread = tagged.where(F.col("_hot")).drop("_hot")
-    return numbered.unionByName(_number_spread_groups(spread, key, date, value, rank_col))
-
-
-def _number_spread_groups(rows: DataFrame, key: str, date: str, value: str, rank_col: str) -> DataFrame:
-    order = [F.asc_nulls_first(key), F.desc(date), F.desc(value)]
-    ranged = rows.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part", key).orderBy(F.desc(date), F.desc(value)))
-    )
-    sizes = ranged.groupBy("_part", key).agg(F.count(F.lit(1)).alias("_rows"))
-    earlier = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        F.col("_part").alias("_offset_part"),
-        F.col(key).alias("_offset_key"),
-        F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"),
-    )
-    # One row per (partition, hot group): bounded by partitions plus hot groups.
-    joined = local.join(
-        F.broadcast(offsets),
-        (F.col("_part") == F.col("_offset_part")) & F.col(key).eqNullSafe(F.col("_offset_key")),
-    )
-    return joined.withColumn(rank_col, (F.col("_offset") + F.col("_local")).cast("int")).drop(
-        "_part", "_local", "_offset_part", "_offset_key", "_offset"
-    )
+    per_date = df.groupBy(F.col(key).alias("_key"), F.col(date).alias("_date")).agg(F.count("*").alias("_rows"))
+    newer = Window.partitionBy("_key").orderBy(F.desc("_date")).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = per_date.select("_key", "_date", F.coalesce(F.sum("_rows").over(newer), F.lit(0)).alias("_newer"))
+    same = F.col(key).eqNullSafe(F.col("_key")) & F.col(date).eqNullSafe(F.col("_date"))
+    place = F.row_number().over(Window.partitionBy("_key", "_date").orderBy(F.desc(value)))
+    return df.join(earlier, same).withColumn(rank_col, (F.col("_newer") + place).cast("int")).drop("_key", "_date", "_newer")
 
 
 def nth_latest(

@@ -1,7 +1,5 @@
 """Joins with a stated cost at scale.
 
-* :func:`salted_join` spreads keys that hold a large share of the left side
-  over several tasks instead of one.
 * :func:`left_enrich` attaches per-key results that are already aggregated to
   one row per key, so joins never multiply rows.
 * :func:`outer_join_indicator`, :func:`key_sides` and :func:`semi_join` compare
@@ -16,46 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def hot_keys(df: DataFrame, key: str, min_share: float) -> DataFrame:
-    """Keys holding at least ``min_share`` of ``df``'s rows, with their row counts.
-
-    At most ``1 / min_share`` keys can qualify, so the result has a proven size
-    bound and is safe to broadcast.
-    """
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    total = counts.select(F.sum("_rows")).scalar()
-    return counts.where(F.col("_rows") >= total * F.lit(min_share)).select(key, "_rows")
-
-
-def salted_join(
-    left: DataFrame,
-    right: DataFrame,
-    key: str,
-    min_share: float = 0.01,
-    salts: int = 64,
-) -> DataFrame:
-    """Inner equi-join on ``key`` that splits hot keys of the left side.
-
-    Left rows of a hot key (see :func:`hot_keys`) are spread over ``salts``
-    buckets by a hash of the whole row, which is deterministic so a retried
-    task rebuilds the same buckets; the right rows of that key are copied once
-    per bucket. Other keys join as usual with bucket 0. The output equals the
-    plain inner join.
-    """
-    hot = F.broadcast(hot_keys(left, key, min_share).select(key, F.lit(True).alias("_hot")))
-    salted_left = left.join(hot, key, "left").withColumn(
-        "_salt",
-        F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(salts))).otherwise(
-            F.lit(0).cast("bigint")
-        ),
-    ).drop("_hot")
-    copies = F.when(F.col("_hot"), F.sequence(F.lit(0).cast("bigint"), F.lit(salts - 1).cast("bigint"))).otherwise(
-        F.array(F.lit(0).cast("bigint"))
-    )
-    salted_right = right.join(hot, key, "left").withColumn("_salt", F.explode(copies)).drop("_hot")
-    return salted_left.join(salted_right, [key, "_salt"]).drop("_salt")
-
-
 def left_enrich(base: DataFrame, key: str, frames: Sequence[DataFrame]) -> DataFrame:
     """Attach each frame (one row per ``key``) to ``base``, keeping unmatched base rows."""
     out = base
@@ -94,17 +52,9 @@ def key_sides(new_keys: DataFrame, old_keys: DataFrame, key: str, side_col: str
     return added.unionByName(deleted)
 
 
-def semi_join(df: DataFrame, keys: DataFrame, key: str, min_share: float = 0.01) -> DataFrame:
+def semi_join(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """Rows of ``df`` whose ``key`` is in ``keys``, each once however often the key repeats.
 
-    Keys holding at least ``min_share`` of ``df``'s rows (a bounded list, see
-    :func:`hot_keys`) are matched against the key set on their own and their
-    rows kept with a map-side broadcast join, so a hot key is never shuffled
-    into one task. The remaining rows take an ordinary shuffled semi join.
+    Adaptive execution splits the partitions of keys that hold very many rows.
     """
-    wanted = keys.select(key)
-    hot = hot_keys(df, key, min_share).select(key)
-    hot_wanted = hot.join(wanted, key, "left_semi")
-    hot_rows = df.join(F.broadcast(hot_wanted), key, "left_semi")
-    other_rows = df.join(F.broadcast(hot), key, "left_anti").join(wanted, key, "left_semi")
-    return hot_rows.select(*df.columns).unionByName(other_rows.select(*df.columns))
+    return df.join(keys.select(key), key, "left_semi").select(df.columns)

@@ -231,20 +231,22 @@ def audit_history(history: DataFrame, spec: HistorySpec) -> DataFrame:
     return many_active.unionByName(overlap).unionByName(bad_flag).unionByName(repeated_sk)
 
 
-def run_changes(history: DataFrame) -> DataFrame:
+def run_changes(history: DataFrame, run_times: Sequence) -> DataFrame:
     """Per run time of a history: versions opened, closed, active after it and kept.
 
     Each version is an event +1 at its start and -1 at its end. Events are
     summed per run time (one small row per run) and a running sum over the run
     times gives the active count after each run; ``kept`` = active - opened.
-    A run that changed nothing leaves no trace in a history and gives no row.
+    ``run_times`` lists all runs: one that changed nothing leaves no trace in a history
+    and shows zero versions opened and closed.
     The window without partitions runs over these per-run rows only.
     """
     starts = history.select(F.col("effective_start_date").alias("run_time"), F.lit(1).alias("_open"), F.lit(0).alias("_close"))
     ends = history.where(F.col("effective_end_date").isNotNull()).select(
         F.col("effective_end_date").alias("run_time"), F.lit(0).alias("_open"), F.lit(1).alias("_close")
     )
-    per_run = starts.unionByName(ends).groupBy("run_time").agg(
+    runs = history.sparkSession.createDataFrame([(t, 0, 0) for t in run_times], "run_time timestamp_ntz, _open int, _close int")
+    per_run = starts.unionByName(ends).unionByName(runs).groupBy("run_time").agg(
         F.sum("_open").cast("bigint").alias("opened"), F.sum("_close").cast("bigint").alias("closed")
     )
     so_far = Window.orderBy("run_time").rowsBetween(Window.unboundedPreceding, Window.currentRow)

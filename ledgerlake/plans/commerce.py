@@ -31,12 +31,12 @@ from ledgerlake.functions.scalars import (
     strict_number,
 )
 from ledgerlake.operators.aggregates import (
+    best_label,
     first_row,
     first_row_value,
     group_count_sum,
     group_min_max,
     latest_by,
-    membership_days,
     money_times_rate,
     pivot_sum as pivot_durations,
     rate_weighted_sum as weighted_sum,
@@ -50,7 +50,7 @@ from ledgerlake.operators.cleaning import (
     rejected_rows,
 )
 from ledgerlake.operators.constraints import check_unique as unique_violations
-from ledgerlake.operators.joins import left_enrich as enrich, salted_join, semi_join as keep_keys
+from ledgerlake.operators.joins import left_enrich as enrich, semi_join as keep_keys
 from ledgerlake.operators.periods import carry_forward, every_period, first_period, running
 from ledgerlake.schemas import COMMERCE_SOURCES, PROFILE_MEMBERSHIP_TYPES, USER_PROFILE
 from ledgerlake.session import new_workspace
@@ -85,17 +85,24 @@ def facts_before(tables: dict[str, DataFrame], cutoff: dt.datetime | None) -> di
 # ---------------------------------------------------------------- user profile
 
 
+PERSON = ("name", "email", "phone")
+
+
 def distinct_users(users: DataFrame) -> DataFrame:
-    """One row per user id; exact repeats collapse, two different rows fail the job."""
-    person = F.struct("name", "email", "phone")
-    per_id = users.groupBy("user_id").agg(F.min(person).alias("_lo"), F.max(person).alias("_hi"))
-    conflict = F.raise_error(
-        F.concat(F.lit("user_id held by different rows: "), F.col("user_id").cast("string"))
-    )
-    checked = F.when(~F.col("_lo").eqNullSafe(F.col("_hi")), conflict).otherwise(F.col("_lo"))
-    return per_id.select("user_id", checked.alias("_p")).select(
-        "user_id", "_p.name", "_p.email", "_p.phone"
-    )
+    """One row per user id: the smallest by name, then email, then phone, nulls last.
+
+    :func:`users_set_aside` reports the rows that lose.
+    """
+    ordered = F.struct(*[x for name in PERSON for x in (F.col(name).isNull().alias(f"_no_{name}"), F.col(name))])
+    per_id = users.groupBy("user_id").agg(F.min(ordered).alias("_person"))
+    return per_id.select("user_id", *[F.col(f"_person.{name}").alias(name) for name in PERSON])
+
+
+def users_set_aside(users: DataFrame) -> DataFrame:
+    """Distinct users rows that differ from the one that counts for their user id."""
+    kept = distinct_users(users).select("user_id", F.struct(*PERSON).alias("_kept"))
+    rows = users.select("user_id", *PERSON).distinct().join(kept, "user_id")
+    return rows.where(~F.struct(*PERSON).eqNullSafe(F.col("_kept"))).drop("_kept")
 
 
 def transaction_facts(transactions: DataFrame) -> DataFrame:
@@ -107,32 +114,29 @@ def transaction_facts(transactions: DataFrame) -> DataFrame:
     )
 
 
-def membership_facts(purchases: DataFrame, types: Sequence[str] = PROFILE_MEMBERSHIP_TYPES) -> DataFrame:
-    last = F.max(
-        F.struct(
-            F.col("expiry_date").alias("_order"),
-            F.negative("membership_id").alias("_tie"),
-            F.col("membership_type").alias("last_membership"),
-            F.col("expiry_date").alias("last_membership_expiry_date"),
-        )
-    ).alias("_last")
-    agg = purchases.groupBy("user_id").agg(last, *membership_days(purchases, types))
-    return agg.select(
-        "user_id",
-        "_last.last_membership",
-        "_last.last_membership_expiry_date",
-        *[f"{t.lower()}_membership_duration_days" for t in types],
-    )
+def membership_facts(purchases: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFrame:
+    """Per group of ``keys``: ``_last``, the purchase that expires last, and the summed days per named type."""
+    days = [F.sum(elapsed_days("purchase_date", "expiry_date")).alias("_days")]
+    per_type = latest_by(purchases, keys, "expiry_date", "membership_id", "membership_type", days)
+    zero = F.lit(0).cast("bigint")
+    sums = [
+        F.coalesce(F.sum(F.when(F.col("membership_type") == t, F.col("_days"))), zero).alias(f"{t.lower()}_membership_duration_days")
+        for t in PROFILE_MEMBERSHIP_TYPES
+    ]
+    return per_type.groupBy(*keys).agg(best_label("membership_type").alias("_last"), *sums)
 
 
-def activity_facts(activity: DataFrame) -> DataFrame:
-    return latest_by(
-        activity,
-        "user_id",
-        order="activity_date",
-        tie_id="activity_id",
-        values={"last_activity": "activity_type", "last_activity_date": "activity_date"},
-    )
+def activity_facts(activity: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFrame:
+    """Per group of ``keys``: ``_last``, the latest activity."""
+    per_type = latest_by(activity, keys, "activity_date", "activity_id", "activity_type")
+    return per_type.groupBy(*keys).agg(best_label("activity_type").alias("_last"))
+
+
+def named_last(df: DataFrame, label: str, time: str) -> DataFrame:
+    """``_last`` as its two columns, before the other columns."""
+    others = [c for c in df.columns if c != "_last"]
+    keys = [c for c in others if c in ("user_id", "period")]
+    return df.select(*keys, F.col("_last._label").alias(label), F.col("_last._time").alias(time), *[c for c in others if c not in keys])
 
 
 def build_user_profile(
@@ -146,7 +150,11 @@ def build_user_profile(
     joined = enrich(
         distinct_users(users),
         "user_id",
-        [transaction_facts(transactions), membership_facts(purchases), activity_facts(activity)],
+        [
+            transaction_facts(transactions),
+            named_last(membership_facts(purchases), "last_membership", "last_membership_expiry_date"),
+            named_last(activity_facts(activity), "last_activity", "last_activity_date"),
+        ],
     )
     return profile_columns(joined)
 
@@ -171,71 +179,59 @@ def profile_columns(joined: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def build_profile_snapshots(
-    users: DataFrame,
-    transactions: DataFrame,
-    purchases: DataFrame,
-    activity: DataFrame,
-    cutoffs: Sequence[dt.datetime],
-) -> DataFrame:
-    """The user profile as of every cutoff, in one pass, with a ``period`` column.
+def period_states(
+    transactions: DataFrame, purchases: DataFrame, activity: DataFrame, cutoffs: Sequence[dt.datetime]
+) -> list[DataFrame]:
+    """Each fact table's part of the profile, per user and period in which one of its facts first counts.
 
-    Rows of ``period`` k equal :func:`build_user_profile` over the facts before
-    ``cutoffs[k - 1]``. Facts are aggregated once per user and first period;
-    running aggregates over at most ``len(cutoffs)`` rows per user give the
-    state at each period.
+    Facts are aggregated once per user and first period; running aggregates over at
+    most ``len(cutoffs)`` rows per user give the state at each of those periods.
     """
-    periods = len(cutoffs)
     w = running(["user_id"])
+    keys = ["user_id", "period"]
 
     def in_periods(df: DataFrame, time: str) -> DataFrame:
         return df.withColumn("period", first_period(F.col(time), cutoffs)).where(F.col("period").isNotNull())
 
-    tx = in_periods(transactions, "timestamp").groupBy("user_id", "period").agg(
+    spend = in_periods(transactions, "timestamp").groupBy(*keys).agg(
         F.min("timestamp").alias("_first"),
         F.max("timestamp").alias("_last"),
         F.count(F.lit(1)).alias("_n"),
         F.sum("transaction_amount").alias("_amount"),
-    )
-    tx_state = tx.select(
-        "user_id",
-        "period",
+    ).select(
+        *keys,
         F.min("_first").over(w).alias("first_transaction_date"),
         F.max("_last").over(w).alias("last_transaction_date"),
         F.sum("_n").over(w).alias("total_transactions"),
         F.sum("_amount").over(w).cast("decimal(18,3)").alias("total_spent"),
     )
-    last_buy = F.struct(
-        F.col("expiry_date").alias("_order"),
-        F.negative("membership_id").alias("_tie"),
-        F.col("membership_type").alias("last_membership"),
-        F.col("expiry_date").alias("last_membership_expiry_date"),
-    )
     day_cols = [f"{t.lower()}_membership_duration_days" for t in PROFILE_MEMBERSHIP_TYPES]
-    buys = in_periods(purchases, "purchase_date").groupBy("user_id", "period").agg(
-        F.max(last_buy).alias("_last"), *membership_days(purchases, PROFILE_MEMBERSHIP_TYPES)
-    )
-    buys_state = buys.select(
-        "user_id",
-        "period",
-        F.max("_last").over(w).alias("_last"),
-        *[F.sum(c).over(w).alias(c) for c in day_cols],
-    ).select(
-        "user_id", "period", "_last.last_membership", "_last.last_membership_expiry_date", *day_cols
-    )
-    last_act = F.struct(
-        F.col("activity_date").alias("_order"),
-        F.negative("activity_id").alias("_tie"),
-        F.col("activity_type").alias("last_activity"),
-        F.col("activity_date").alias("last_activity_date"),
+    terms = membership_facts(in_periods(purchases, "purchase_date"), keys).select(
+        *keys, F.max("_last").over(w).alias("_last"), *[F.sum(c).over(w).alias(c) for c in day_cols]
     )
-    acts = in_periods(activity, "activity_date").groupBy("user_id", "period").agg(F.max(last_act).alias("_last"))
-    acts_state = acts.select("user_id", "period", F.max("_last").over(w).alias("_last")).select(
-        "user_id", "period", "_last.last_activity", "_last.last_activity_date"
-    )
-    people = every_period(distinct_users(users), periods)
-    joined = people
-    for state in (tx_state, buys_state, acts_state):
+    latest = activity_facts(in_periods(activity, "activity_date"), keys).select(*keys, F.max("_last").over(w).alias("_last"))
+    return [
+        spend,
+        named_last(terms, "last_membership", "last_membership_expiry_date"),
+        named_last(latest, "last_activity", "last_activity_date"),
+    ]
+
+
+def build_profile_snapshots(
+    users: DataFrame,
+    transactions: DataFrame,
+    purchases: DataFrame,
+    activity: DataFrame,
+    cutoffs: Sequence[dt.datetime],
+) -> DataFrame:
+    """The user profile as of every cutoff, in one pass, with a ``period`` column.
+
+    Rows of ``period`` k equal :func:`build_user_profile` over the facts before
+    ``cutoffs[k - 1]``.
+    """
+    periods = len(cutoffs)
+    joined = every_period(distinct_users(users), periods)
+    for state in period_states(transactions, purchases, activity, cutoffs):
         joined = joined.join(carry_forward(state, ["user_id"], periods), ["user_id", "period"], "left")
     return profile_columns(joined, extra=["period"])
 
@@ -266,54 +262,11 @@ def build_profile_changes(
     grow with users plus fact-bearing (user, period) pairs, not users times
     periods.
     """
-    w = running(["user_id"])
-
-    def in_periods(df: DataFrame, time: str) -> DataFrame:
-        return df.withColumn("period", first_period(F.col(time), cutoffs)).where(F.col("period").isNotNull())
-
-    tx = in_periods(transactions, "timestamp").groupBy("user_id", "period").agg(
-        F.min("timestamp").alias("_first"),
-        F.max("timestamp").alias("_last"),
-        F.count(F.lit(1)).alias("_n"),
-        F.sum("transaction_amount").alias("_amount"),
-    ).select(
-        "user_id",
-        "period",
-        F.min("_first").over(w).alias("first_transaction_date"),
-        F.max("_last").over(w).alias("last_transaction_date"),
-        F.sum("_n").over(w).alias("total_transactions"),
-        F.sum("_amount").over(w).cast("decimal(18,3)").alias("total_spent"),
-    )
-    last_buy = F.struct(
-        F.col("expiry_date").alias("_order"),
-        F.negative("membership_id").alias("_tie"),
-        F.col("membership_type").alias("last_membership"),
-        F.col("expiry_date").alias("last_membership_expiry_date"),
-    )
-    day_cols = [f"{t.lower()}_membership_duration_days" for t in PROFILE_MEMBERSHIP_TYPES]
-    buys = in_periods(purchases, "purchase_date").groupBy("user_id", "period").agg(
-        F.max(last_buy).alias("_last"), *membership_days(purchases, PROFILE_MEMBERSHIP_TYPES)
-    ).select(
-        "user_id", "period", F.max("_last").over(w).alias("_last"), *[F.sum(c).over(w).alias(c) for c in day_cols]
-    ).select("user_id", "period", "_last.last_membership", "_last.last_membership_expiry_date", *day_cols)
-    last_act = F.struct(
-        F.col("activity_date").alias("_order"),
-        F.negative("activity_id").alias("_tie"),
-        F.col("activity_type").alias("last_activity"),
-        F.col("activity_date").alias("last_activity_date"),
-    )
-    acts = in_periods(activity, "activity_date").groupBy("user_id", "period").agg(F.max(last_act).alias("_last")).select(
-        "user_id", "period", F.max("_last").over(w).alias("_last")
-    ).select("user_id", "period", "_last.last_activity", "_last.last_activity_date")
     people = distinct_users(users)
-    fact_cols = {
-        "tx": [c for c in tx.columns if c not in ("user_id", "period")],
-        "buys": [c for c in buys.columns if c not in ("user_id", "period")],
-        "acts": [c for c in acts.columns if c not in ("user_id", "period")],
-    }
-    frames = {"tx": tx, "buys": buys, "acts": acts}
-    schema_cols = [c for cols in fact_cols.values() for c in cols]
-    types = {f.name: f.dataType for frame in frames.values() for f in frame.schema.fields}
+    frames = period_states(transactions, purchases, activity, cutoffs)
+    types = {f.name: f.dataType for frame in frames for f in frame.schema.fields if f.name not in ("user_id", "period")}
+    schema_cols = list(types)
+    w = running(["user_id"])
 
     def aligned(df: DataFrame) -> DataFrame:
         return df.select(
@@ -321,7 +274,7 @@ def build_profile_changes(
         )
 
     changes = aligned(people.select("user_id", F.lit(1).alias("period")))
-    for frame in frames.values():
+    for frame in frames:
         changes = changes.unionByName(aligned(frame))
     # One row per user and period: each column is set by one fact table only.
     collapsed = changes.groupBy("user_id", "period").agg(*[F.max(c).alias(c) for c in schema_cols])
@@ -575,13 +528,9 @@ def group_count_sum_query(spark: SparkSession, root: str) -> DataFrame:
 def group_argmax(spark: SparkSession, root: str) -> DataFrame:
     """Per user, the purchase expiring last (smaller membership id on ties)."""
     purchases = clean_sources(spark, root)["membership_purchases"]
-    return latest_by(
-        purchases,
-        "user_id",
-        order="expiry_date",
-        tie_id="membership_id",
-        values={"last_membership": "membership_type", "last_membership_expiry_date": "expiry_date"},
-    )
+    last = latest_by(purchases, ["user_id"], "expiry_date", "membership_id", "membership_type")
+    last = last.groupBy("user_id").agg(best_label("membership_type").alias("_last"))
+    return named_last(last, "last_membership", "last_membership_expiry_date")
 
 
 def pivot_sum(spark: SparkSession, root: str) -> DataFrame:
@@ -666,13 +615,13 @@ def fill_zero_query(spark: SparkSession, root: str) -> DataFrame:
 def fanout_join(spark: SparkSession, root: str) -> DataFrame:
     """Every pair of a transaction and a membership purchase of the same user.
 
-    Users holding a large share of the transactions are split over many tasks
-    by :func:`salted_join`, so the hot account's pairs are produced in parallel.
+    Adaptive execution splits the partition of a user who holds a large share of the
+    transactions, so such an account's pairs are produced in parallel.
     """
     c = clean_sources(spark, root)
     tx = c["transactions"].select("transaction_id", "user_id", "transaction_amount")
     buys = c["membership_purchases"].select("user_id", "membership_id", "membership_type")
-    return salted_join(tx, buys, "user_id").select(
+    return tx.join(buys, "user_id").select(
         "transaction_id", "user_id", "transaction_amount", "membership_id", "membership_type"
     )
 
@@ -680,8 +629,7 @@ def fanout_join(spark: SparkSession, root: str) -> DataFrame:
 def lookup_join(spark: SparkSession, root: str) -> DataFrame:
     """Each purchase with the rate rows of its exact type; types without a rate drop out.
 
-    The rate table is reduced to one row per type, so the join never multiplies
-    purchases beyond the rate rows of their own type.
+    A type with several rate rows gives one row for each.
     """
     c = clean_sources(spark, root)
     buys = c["membership_purchases"].select("membership_id", "user_id", "membership_type")
@@ -787,7 +735,8 @@ EXTRACT_SOURCES_SQL = f"WITH {CLEAN_SOURCES_SQL} SELECT * FROM c_transactions"
 
 USER_PROFILE_SQL = f"""
 WITH {CLEAN_SOURCES_SQL},
-u AS (SELECT DISTINCT user_id, name, email, phone FROM c_users),
+u AS (SELECT user_id, name, email, phone FROM c_users
+      QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY name NULLS LAST, email NULLS LAST, phone NULLS LAST) = 1),
 t AS (SELECT user_id, min(timestamp) AS first_transaction_date, max(timestamp) AS last_transaction_date,
              count(*) AS total_transactions, CAST(sum(transaction_amount) AS DECIMAL(18,3)) AS total_spent
       FROM c_transactions GROUP BY user_id),

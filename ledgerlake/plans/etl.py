@@ -14,6 +14,7 @@ merge per period, which is also how two-run histories are produced.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -45,6 +46,7 @@ from ledgerlake.schemas import (
     HistorySpec,
 )
 from ledgerlake.session import new_workspace
+from ledgerlake.sources.delimited import write_csv
 from ledgerlake.sources.history_store import HistoryStore
 from ledgerlake.sources.store import ensure_table as ensure_versioned_table
 from ledgerlake.sources.store import read_table, replace_table
@@ -199,17 +201,38 @@ def profile_history_replay(spark: SparkSession, root: str, history_root: str | N
 # ---------------------------------------------------------------- reports
 
 
-def export_report(history: DataFrame, business: list[str], report_root: str, report_date: dt.date, table: str) -> str:
+def export_report(
+    history: DataFrame, business: list[str], report_root: str, report_date: dt.date, table: str, text: bool = False
+) -> str:
     """Publish a history's active rows, business columns only, under the report date.
 
     The dataset lives at ``<report_root>/<date>/<table>``; a rerun replaces that
-    dataset only, every other table and date stays as it was.
+    dataset only, every other table and date stays as it was. With ``text`` it is
+    comma-separated text with header lines, for people to open; each publication then
+    takes a fresh folder beneath that path, and the path returned names it.
     """
     path = f"{report_root}/{report_date.isoformat()}/{table}"
+    if text:
+        path = f"{path}/text-{uuid.uuid4().hex[:12]}"
+        write_csv(current_versions(history, business), path)
+        return path
     replace_table(current_versions(history, business), path)
     return path
 
 
+def lapsed_members(active: DataFrame, report_date: dt.date) -> DataFrame:
+    """Users whose latest membership expired before the report date and who bought nothing since.
+
+    ``active`` holds the stored profile history's active versions. A transaction at the
+    very moment of expiry counts as one since.
+    """
+    expiry, bought = F.col("last_membership_expiry_date"), F.col("last_transaction_date")
+    lapsed = expiry < F.lit(report_date).cast("timestamp_ntz")
+    return active.where(lapsed & (bought.isNull() | (bought < expiry))).select(
+        "user_id", "name", "email", "phone", "last_membership", "last_membership_expiry_date", "last_transaction_date", "total_spent"
+    )
+
+
 def read_report(spark: SparkSession, report_root: str, report_date: dt.date, table: str) -> DataFrame:
     return read_table(spark, f"{report_root}/{report_date.isoformat()}/{table}")
 
@@ -340,4 +363,5 @@ def profile_changes_per_run(spark: SparkSession, root: str, history_root: str |
     The window runs over one small row per run time, so it stays tiny however
     large the history is.
     """
-    return run_changes(profile_history_replay(spark, root, history_root))
+    starts = quarter_starts(dt.date(2023, 1, 1), dt.date(2024, 12, 1))
+    return run_changes(profile_history_replay(spark, root, history_root), starts)

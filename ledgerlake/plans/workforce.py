@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.scalars import (
@@ -47,7 +47,7 @@ from ledgerlake.operators.history import (
 from ledgerlake.operators.periods import carry_forward, first_period, running
 from ledgerlake.schemas import DEPARTMENTS, EMPLOYEES, SALARIES
 from ledgerlake.session import new_workspace
-from ledgerlake.sources.delimited import load_csv
+from ledgerlake.sources.delimited import load_csv_table
 from ledgerlake.sources.store import read_table, replace_table
 from ledgerlake.sources.tables import SourceTables
 
@@ -213,6 +213,33 @@ FROM current_salaries c JOIN employees e ON e.id = c.employee_id
 GROUP BY e.department_id"""
 
 
+def salary_band_distribution(spark: SparkSession, root: str, width: int = 10_000) -> DataFrame:
+    """Current salaries per department and band of ``width``, next to the department's mean.
+
+    Counts salaries of existing employees, in the department that the employees table
+    gives; bands without a salary have no row. The mean comes from the bands' sums.
+    """
+    t = SourceTables(spark, root)
+    employees = t["employees"].select(F.col("id").alias("employee_id"), "department_id")
+    salary = F.col("salary").cast("bigint")
+    bands = (
+        current_salaries(t["salaries"]).join(employees, "employee_id")
+        .groupBy("department_id", (salary - F.pmod(salary, F.lit(width))).alias("band_start"))
+        .agg(F.count("*").alias("employee_count"), F.sum(salary).alias("_sum"))
+    )
+    department = Window.partitionBy("department_id")
+    mean = F.sum("_sum").over(department).cast("double") / F.sum("employee_count").over(department)
+    return bands.select("department_id", "band_start", "employee_count", mean.alias("avg_salary"))
+
+
+SALARY_BAND_DISTRIBUTION_SQL = f"""
+WITH {CURRENT_SALARIES_SQL},
+placed AS (SELECT e.department_id, c.salary FROM current_salaries c JOIN employees e ON e.id = c.employee_id)
+SELECT department_id, CAST(floor(salary / 10000.0) * 10000 AS BIGINT) AS band_start, count(*) AS employee_count,
+       (SELECT avg(salary) FROM placed q WHERE q.department_id = p.department_id) AS avg_salary
+FROM placed p GROUP BY 1, 2"""
+
+
 def global_avg(spark: SparkSession, root: str) -> DataFrame:
     """Mean over all current salaries (not a mean of department means), with their count."""
     current = current_salaries(SourceTables(spark, root)["salaries"])
@@ -581,8 +608,7 @@ def load_workforce(spark: SparkSession, csv_paths: dict[str, str], target: str)
     """
     loaded = {}
     for name in ("departments", "employees", "salaries"):
-        replace_table(load_csv(spark, csv_paths[name], WORKFORCE_SCHEMAS[name]), f"{target}/{name}")
-        loaded[name] = read_table(spark, f"{target}/{name}")
+        loaded[name] = load_csv_table(spark, csv_paths[name], WORKFORCE_SCHEMAS[name], f"{target}/{name}")
     replace_table(workforce_constraint_report_of(loaded), f"{target}/constraint_report")
     return loaded["salaries"]
 

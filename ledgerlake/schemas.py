@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql.types import (
     BooleanType,
@@ -45,6 +45,8 @@ class SourceSpec:
     """How one raw operational table (all text) is cleaned and typed.
 
     ``required`` names raw columns that must hold a value; ``None`` means all.
+    ``time_layout`` is the layout of this source's timestamps if it has one of its own,
+    such as ``dd/MM/yyyy HH:mm``.
     """
 
     raw_columns: tuple[str, ...]
@@ -53,7 +55,7 @@ class SourceSpec:
     money: tuple[str, ...] = ()
     rates: tuple[str, ...] = ()
     timestamps: tuple[str, ...] = ()
-    keep_typed: tuple[str, ...] = field(default=())
+    time_layout: str | None = None
 
     @property
     def required_columns(self) -> tuple[str, ...]:

@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerlake.functions.scalars import split_string
-from ledgerlake.sources.store import replace_table
+from ledgerlake.sources.store import read_table, replace_table
 
 
 def load_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Load comma-separated text with a header line into ``schema``, matched by position.
 
     Header names are not used. Double quotes protect fields holding commas or
-    quotes; an empty field reads as null; text keeps its spaces and case; a
-    field that does not parse as its type fails the whole load.
+    quotes; an empty field reads as null; text keeps its spaces and case. The frame is
+    lazy and Spark parses only the columns that are read, so a job that must reject
+    malformed fields uses :func:`load_csv_table`.
     """
     nullable = StructType([f.__class__(f.name, f.dataType, True) for f in schema.fields])
     return (
@@ -34,6 +35,16 @@ def load_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     )
 
 
+def load_csv_table(spark: SparkSession, path: str, schema: StructType, target: str) -> DataFrame:
+    """Load a comma-separated file as :func:`load_csv` does, store it typed under ``target`` and read it back.
+
+    Storing parses every field, so one that does not parse fails the whole load and
+    leaves nothing visible.
+    """
+    replace_table(load_csv(spark, path, schema), target)
+    return read_table(spark, target)
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as comma-separated text with a header line, quoting where needed."""
     (
@@ -88,8 +99,12 @@ def stage_sheets(rows: DataFrame, headers: dict[str, list[str]], target: str) ->
     """Split every sheet and store it as a table named after the sheet under ``target``.
 
     Each store replaces the earlier contents of that table; running twice gives
-    the same tables. Returns the table paths by sheet.
+    the same tables. Lines of a sheet without a header fail the load before anything is
+    stored. Returns the table paths by sheet.
     """
+    unknown = rows.where(~F.coalesce(F.col("sheet").isin(*headers), F.lit(False))).select("sheet").first()
+    if unknown:
+        raise ValueError(f"sheet {unknown.sheet!r} has lines but no header")
     paths = {}
     for sheet in sorted(headers):
         path = f"{target}/{sheet}"

@@ -85,6 +85,19 @@ class HistoryStore:
         rows.write.mode("errorifexists").partitionBy("is_active").parquet(folder)
         return folder
 
+    def greatest_key(self) -> int:
+        """The greatest surrogate key ever used.
+
+        Each merge notes it next to its run, so only the last note is read. Where a run
+        has none, because it stopped before or is a replay, the history is searched.
+        """
+        runs = self.runs()
+        noted = existing_subfolders(self.spark, self.path, "run=*/_keys")
+        last = runs[-1].path if runs else None
+        if last and last.rsplit("/", 1)[-1] in noted:
+            return self.spark.read.schema("greatest bigint").parquet(f"{last}/_keys").first().greatest
+        return self.read().agg(F.max(self.spec.surrogate_key)).first()[0] or 0
+
     def create_if_missing(self) -> None:
         """Create an empty history with the declared schema unless one exists."""
         if not self.exists():
@@ -167,8 +180,8 @@ class HistoryStore:
             return False
         if last is not None and stamp < last:
             raise RunTimeError(f"run time {run_ts} is earlier than the last run of {self.path}")
-        history = self.read()
-        last_key = history.select(F.max(self.spec.surrogate_key)).scalar()
-        rows = merge_snapshot(snapshot, self.active(), self.spec, run_ts, last_key)
-        self._write_run(rows, stamp)
+        before = self.greatest_key()
+        folder = self._write_run(merge_snapshot(snapshot, self.active(), self.spec, run_ts, F.lit(before)), stamp)
+        used = self.spark.read.schema(self.spec.schema).parquet(folder).agg(F.max(self.spec.surrogate_key).alias("used"))
+        used.select(F.greatest("used", F.lit(before)).cast("bigint").alias("greatest")).write.parquet(f"{folder}/_keys")
         return True

@@ -30,12 +30,17 @@ from ledgerlake.sources.store import live_version_paths, list_subfolders, replac
 def read_source_stream(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Raw rows of ``table`` from ``<table>.parquet`` files arriving in ``folder``."""
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
+    """Raw rows of ``<folder>/<table>.parquet`` as they arrive.
+
+    The table is one file, or a folder in which part files keep arriving; a missing
+    table fails. A stream source must be a folder or a pattern, so the path is given as
+    a pattern that matches this name only.
+    """
+    path = f"{folder.rstrip('/')}/{table}.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def cleaned_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:

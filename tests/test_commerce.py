@@ -4,7 +4,6 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import PySparkException
 
-from ledgerlake.operators.joins import salted_join
 from ledgerlake.plans import commerce as C
 from oracle import diff_rows, duckdb_rows
 
@@ -31,7 +30,7 @@ def test_matches_result_sql(spark, sf001, name):
     assert diff_rows([tuple(r) for r in df.collect()], expected) is None
 
 
-@pytest.mark.parametrize("name", ["left_enrich", "fill_zero", "transaction_summary", "fanout_join"])
+@pytest.mark.parametrize("name", ["left_enrich", "fill_zero", "transaction_summary", "fanout_join", "user_profile"])
 def test_odd_tables_match(spark, data_dir, name):
     fn, sql = CASES[name]
     root = f"{data_dir}/odd"
@@ -39,9 +38,13 @@ def test_odd_tables_match(spark, data_dir, name):
     assert diff_rows([tuple(r) for r in fn(spark, root).collect()], expected) is None
 
 
-def test_profile_fails_on_conflicting_user_rows(spark, data_dir):
-    with pytest.raises(PySparkException):
-        C.user_profile(spark, f"{data_dir}/odd").collect()
+def test_the_smallest_users_row_counts_and_the_others_are_reported(spark):
+    # Made-up people for the test.
+    rows = [(1, "Bo", "b@example.test", None), (1, "Bo", "b@example.test", "7"), (1, "Bo", "b@example.test", "7"),
+            (1, "Cy", "a@example.test", "1"), (2, "Di", "d@example.test", None), (2, "Di", "d@example.test", None)]
+    users = spark.createDataFrame(rows, "user_id bigint, name string, email string, phone string")
+    assert sorted(map(tuple, C.distinct_users(users).collect())) == [rows[1], rows[4]]
+    assert sorted(map(tuple, C.users_set_aside(users).collect()), key=str) == sorted([rows[0], rows[3]], key=str)
 
 
 def ts(*a):
@@ -98,14 +101,6 @@ def test_profile_defaults_and_last_membership(spark):
     assert b.last_activity == "logout"
 
 
-def test_salted_join_equals_plain_join(spark):
-    left = spark.createDataFrame([(1 if i % 3 else 2, i) for i in range(600)] + [(3, 1000)], "k bigint, v bigint")
-    right = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (4, "d")], "k bigint, w string")
-    salted = sorted(tuple(r) for r in salted_join(left, right, "k", min_share=0.2, salts=7).collect())
-    plain = sorted(tuple(r) for r in left.join(right, "k").collect())
-    assert salted == plain and len(plain) == 1000
-
-
 def test_packed_line_wider_than_header_fails(spark):
     from ledgerlake.sources.delimited import split_packed_records
 
@@ -117,11 +112,24 @@ def test_packed_line_wider_than_header_fails(spark):
         split_packed_records(wide, ["a", "b", "c"]).collect()
 
 
-def test_semi_join_with_a_hot_key_equals_plain_semi_join(spark):
-    from ledgerlake.operators.joins import semi_join
+def test_lines_of_a_sheet_without_a_header_fail(spark, scratch):
+    from ledgerlake.sources.delimited import stage_sheets
+
+    lines = spark.createDataFrame([("a", "1,2"), ("b", "3")], "sheet string, packed string")
+    with pytest.raises(ValueError, match="'b'"):
+        stage_sheets(lines, {"a": ["x", "y"]}, scratch)
 
-    left = spark.createDataFrame([(1 if i % 2 else i, i) for i in range(400)] + [(None, -1)], "k bigint, v bigint")
-    keys = spark.createDataFrame([(1,), (1,), (4,), (7,), (None,)], "k bigint")
-    got = sorted(tuple(r) for r in semi_join(left, keys, "k", min_share=0.1).collect())
-    plain = sorted(tuple(r) for r in left.join(keys, "k", "left_semi").collect())
-    assert got == plain and len(plain) == 201
+
+def test_a_source_can_name_its_timestamp_layout(spark):
+    from dataclasses import replace
+
+    from ledgerlake.operators.cleaning import clean_source
+    from ledgerlake.schemas import COMMERCE_SOURCES
+
+    spec = replace(COMMERCE_SOURCES["user_activity"], time_layout="dd/MM/yyyy HH:mm")
+    columns = "Activity_ID string, User_ID string, Activity_Type string, Activity_Date string"
+    good = spark.createDataFrame([("1", "2", "login", "31/12/2024 08:05"), ("1", "2", "login", "")], columns)
+    assert [r.activity_date for r in clean_source(good, spec).collect()] == [ts(2024, 12, 31, 8, 5)]
+    bad = spark.createDataFrame([("1", "2", "login", "2024-12-31 08:05:00")], columns)
+    with pytest.raises(PySparkException):
+        clean_source(bad, spec).collect()

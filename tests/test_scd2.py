@@ -46,8 +46,8 @@ def test_sequence_of_runs(spark, scratch):
     assert at == {"a": 9, "b": 2, "c": 3}
     from ledgerlake.operators.scd2 import run_changes
 
-    changes = {r.run_time.day: (r.opened, r.closed, r.active_after, r.kept) for r in run_changes(store.read()).collect()}
-    assert changes == {1: (3, 0, 3, 0), 3: (2, 2, 3, 1), 4: (2, 2, 3, 1), 5: (0, 3, 0, 0), 6: (1, 0, 1, 0)}
+    changes = {r.run_time.day: (r.opened, r.closed, r.active_after, r.kept) for r in run_changes(store.read(), [run(i) for i in range(1, 7)]).collect()}
+    assert changes == {1: (3, 0, 3, 0), 2: (0, 0, 3, 3), 3: (2, 2, 3, 1), 4: (2, 2, 3, 1), 5: (0, 3, 0, 0), 6: (1, 0, 1, 0)}
 
 
 def test_rerun_skips_and_earlier_run_refused(spark, scratch):

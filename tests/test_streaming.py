@@ -1,19 +1,23 @@
 import os
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import AnalysisException
 
 from ledgerlake.plans.commerce import clean_sources
 from ledgerlake.streaming import running as S
 
 
-def split_into_files(data_dir, scratch, table, parts):
-    """Copy a source table into several files so the stream sees several batches."""
-    os.makedirs(scratch, exist_ok=True)
+def split_into_files(data_dir, scratch, table, parts, first=0):
+    """Write a source table as a folder of part files, from part ``first`` on, next to one with a similar name."""
+    folder = f"{scratch}/{table}.parquet"
+    os.makedirs(folder, exist_ok=True)
+    os.makedirs(f"{scratch}/{table}_old.parquet", exist_ok=True)
     t = pq.read_table(f"{data_dir}/sf0.01/{table}.parquet")
     step = -(-t.num_rows // parts)
-    for i in range(parts):
-        pq.write_table(t.slice(i * step, step), f"{scratch}/{table}-{i:03d}.parquet")
-    pq.write_table(t.slice(0, 0), f"{scratch}/{table}.parquet")
+    for i in range(first, parts):
+        pq.write_table(t.slice(i * step, step), f"{folder}/part-{i:03d}.parquet")
+    pq.write_table(t.slice(0, 5), f"{scratch}/{table}_old.parquet/part-000.parquet")
 
 
 def test_user_spend_stream_equals_batch_answer(spark, data_dir, scratch):
@@ -40,3 +44,22 @@ def test_daily_revenue_stream_equals_batch_answer(spark, data_dir, scratch):
         F.count(F.lit(1)).alias("n"), F.sum("transaction_amount").cast("decimal(18,3)").alias("a")
     )
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in batch.collect())
+
+
+def test_latest_activity_stream_resumes_after_a_stop(spark, data_dir, scratch):
+    source, ws = f"{scratch}/source", f"{scratch}/ws"
+    split_into_files(data_dir, source, "user_activity", 6, first=3)
+    S.run_stream(spark, source, "user_activity", S.latest_activity_updates, ["user_id"], ws, 1)
+    split_into_files(data_dir, f"{scratch}/more", "user_activity", 6)
+    for i in range(3):  # earlier rows arrive late, after the stop
+        os.link(f"{scratch}/more/user_activity.parquet/part-{i:03d}.parquet", f"{source}/user_activity.parquet/part-{i:03d}.parquet")
+    got = S.run_stream(spark, source, "user_activity", S.latest_activity_updates, ["user_id"], ws, 1)
+    batch = S.latest_activity_updates(clean_sources(spark, f"{data_dir}/sf0.01")["user_activity"])
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, batch.collect()))
+
+
+@pytest.mark.parametrize("query", [S.user_spend_stream, S.latest_activity_stream, S.daily_revenue_stream])
+def test_streams_read_single_files_and_fail_without_the_table(spark, data_dir, scratch, query):
+    assert query(spark, f"{data_dir}/sf0.001", f"{scratch}/ws").count() > 0
+    with pytest.raises(AnalysisException):
+        query(spark, scratch, f"{scratch}/none")

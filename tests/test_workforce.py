@@ -8,6 +8,7 @@ from ledgerlake.plans import workforce as W
 from oracle import diff_rows, duckdb_rows
 
 CASES = {
+    "salary_band_distribution": (W.salary_band_distribution, W.SALARY_BAND_DISTRIBUTION_SQL),
     "employee_tenure": (W.employee_tenure, W.EMPLOYEE_TENURE_SQL),
     "departments_above_average": (W.departments_above_average, W.DEPARTMENTS_ABOVE_AVERAGE_SQL),
     "top_paid_employees": (W.top_paid_employees, W.TOP_PAID_EMPLOYEES_SQL),
@@ -81,23 +82,13 @@ def test_cascade_keeps_null_and_dangling_salaries(spark):
     assert sorted(r.salary for r in s.collect()) == [2, 3, 4]
 
 
-@pytest.mark.parametrize("share", [0.001, 0.01, 0.5])
-def test_row_numbers_of_large_groups_match_the_plain_window(spark, sf001, share):
-    from ledgerlake.operators.history import history_row_number
-
-    sal = spark.read.parquet(f"{sf001}/salaries.parquet")
-    names, expected = duckdb_rows(sf001, W.HISTORY_ROW_NUMBER_SQL)
-    got = history_row_number(sal, hot_share=share)
-    assert diff_rows([tuple(r) for r in got.collect()], expected) is None
-
-
 def test_one_group_with_most_rows_is_numbered_across_tasks(spark):
     from ledgerlake.operators.history import history_row_number
 
     rows = [(None if i % 3 else 7, 1000 + (i * 37) % 500, dt.date(2000, 1, 1) + dt.timedelta(days=i % 900))
             for i in range(3000)]
     df = spark.createDataFrame(rows, "employee_id bigint, salary int, effective_date date").repartition(6)
-    got = history_row_number(df, hot_share=0.2).collect()
+    got = history_row_number(df).collect()
     ranks = {}
     for r in got:
         ranks.setdefault(r.employee_id, []).append((r["rank"], r.effective_date, r.salary))
@@ -106,3 +97,42 @@ def test_one_group_with_most_rows_is_numbered_across_tasks(spark):
         assert [g[0] for g in group] == list(range(1, len(group) + 1))
         keys = [(g[1], g[2]) for g in group]
         assert keys == sorted(keys, reverse=True)
+
+
+def test_numbering_keeps_every_row_of_a_wide_table_with_a_dominant_group(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerlake.operators.history import history_row_number
+
+    rows = spark.range(0, 300_000, 1, 8).select(
+        F.when(F.col("id") % 3 == 0, F.col("id") % 100).alias("employee_id"), (F.col("id") % 7).cast("int").alias("salary"),
+        F.date_add(F.lit("2020-01-01").cast("date"), (F.col("id") % 900).cast("int")).alias("effective_date"), "id",
+    )
+    found = history_row_number(rows).groupBy("employee_id").agg(
+        F.count("*").alias("n"), F.countDistinct("rank").alias("ranks"), F.min("rank").alias("low"), F.max("rank").alias("high")
+    ).collect()
+    assert sum(r.n for r in found) == 300_000 and all(r.n == r.ranks == r.high and r.low == 1 for r in found)
+
+
+def test_salary_bands_on_their_edges(spark, scratch):
+    spark.createDataFrame([(1, "a", 5, 1, dt.date(2020, 1, 1)), (2, "b", 5, 1, dt.date(2020, 1, 1)), (3, "c", 5, 1, dt.date(2020, 1, 1))],
+                          "id bigint, name string, department_id bigint, first_salary int, hire_date date").write.parquet(f"{scratch}/employees.parquet")
+    spark.createDataFrame([(1, 49_999, dt.date(2021, 1, 1)), (2, 50_000, dt.date(2021, 1, 1)), (3, 59_999, dt.date(2021, 1, 1)), (9, 1, dt.date(2021, 1, 1))],
+                          "employee_id bigint, salary int, effective_date date").write.parquet(f"{scratch}/salaries.parquet")
+    found = sorted(map(tuple, W.salary_band_distribution(spark, scratch).collect()))
+    assert found == [(5, 40_000, 1, 159_998 / 3), (5, 50_000, 2, 159_998 / 3)]
+
+
+@pytest.mark.parametrize("line", ["1,Ana,2,xx,2020-01-01", "1,Ana,2,3,2020-13-01", "1,Ana,2,3,2020-01-01,9", "1,Ana,2"])
+def test_a_malformed_field_fails_the_whole_load(spark, scratch, line):
+    from py4j.protocol import Py4JError
+    from pyspark.errors import PySparkException
+
+    from ledgerlake.schemas import EMPLOYEES
+    from ledgerlake.sources.delimited import load_csv_table
+
+    # Made-up lines for the test.
+    with open(f"{scratch}/in.csv", "w") as out:
+        out.write("a,b,c,d,e\n7,Bo,2,3,2020-01-01\n" + line + "\n")
+    with pytest.raises((PySparkException, Py4JError)):
+        load_csv_table(spark, f"{scratch}/in.csv", EMPLOYEES, f"{scratch}/out").count()
