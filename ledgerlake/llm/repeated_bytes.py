@@ -3,9 +3,9 @@
 Short anchors thin out the corpus first: a long repeat holds none that occurs only
 once. What remains is cut into segments of windows with a common minimizer, so that
 equal windows lie in segments of one group. Groups are bundled into pieces of bounded
-size. In each, the suffixes are sorted; starting from all suffixes that share 8 bytes,
-every interval of equal prefixes is extended backwards by the bytes before it, breadth
-first. Prefixes thus grow step by step, single suffixes drop out, and what is left at
+size. In each, the suffixes are sorted; starting from all suffixes that share a few
+bytes, every interval of equal prefixes is extended backwards by the bytes before it,
+breadth first. Prefixes thus grow step by step, single suffixes drop out, and what is left at
 the least length repeats.
 """
 
@@ -26,7 +26,6 @@ from ledgerlake.session import new_workspace
 GRAM_BYTES = 32
 BLOCK_BYTES = 1 << 18  # keeps the arrays of one block in a core's cache
 BUNDLE_BYTES = 4 << 20
-STEP = 8  # bytes added by one extension
 
 
 def anchors(block: Block, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
@@ -101,53 +100,56 @@ def candidate_segments(docs: DataFrame, sieve: np.ndarray, length: int) -> DataF
     return docs.select("doc_id", "version", "text").mapInArrow(segments, columns)
 
 
-def suffix_order(blocks: np.ndarray, length: int) -> np.ndarray:
-    """Starts of all suffixes in the order of at least their first ``length`` bytes.
+def suffix_order(letters: np.ndarray, step: int, length: int) -> np.ndarray:
+    """Starts of suffixes in the order of at least their first ``length`` bytes.
 
-    ``blocks`` has the 8 bytes from each place on as a number; ranks by 8 bytes give
-    ranks by 16, and so on.
+    ``letters`` has a number for the ``step`` bytes from each place on, and the order of
+    letters is that of these numbers. Ranks by one letter give ranks by two, then four.
+    Suffixes whose first letter occurs once are left out, as nothing repeats there.
     """
-    order, size, reach = np.argsort(blocks, kind="stable"), len(blocks), STEP
-    keys = blocks
+    active, keys, reach = np.arange(len(letters)), letters, step
     while True:
-        ranks = np.empty(size, np.int64)
-        ranks[order] = np.cumsum(np.concatenate([[0], keys[order][1:] != keys[order][:-1]]))
-        if reach >= length or ranks[order[-1]] == size - 1:
-            return order
-        after = np.zeros(size, np.int64)
-        after[:-reach] = ranks[reach:] + 1
-        keys = ranks * (size + 1) + after
-        order, reach = np.argsort(keys, kind="stable"), 2 * reach
+        order = np.argsort(keys)
+        active, keys = active[order], keys[order]
+        new = np.ones(len(active), bool)
+        new[1:] = keys[1:] != keys[:-1]
+        rank = np.cumsum(new) - 1
+        if reach == step:
+            several = np.bincount(rank, minlength=1)[rank] > 1
+            active, rank = active[several], rank[several]
+        if reach >= length or not len(active):
+            return active
+        ranks = np.full(len(letters) + reach, -1, np.int64)
+        ranks[active] = rank
+        keys, reach = rank * (len(letters) + 1) + ranks[active + reach] + 1, 2 * reach
 
 
 def repeated_starts(data: np.ndarray, length: int) -> np.ndarray:
     """A class for each place whose next ``length`` bytes occur again in ``data``, and -1 elsewhere.
 
-    Extends intervals of the suffix order backwards by 8 bytes at a time; a last step of
-    fewer bytes comes first.
+    The transform's letters are strings of ``step`` bytes, an eighth of the length or
+    the next smaller divisor of it. The first intervals hold the suffixes that share one
+    letter; each round extends all intervals by the letter before.
     """
-    size, first = len(data), (length - 1) % STEP + 1
-    padded = np.concatenate([data, np.zeros(length + STEP, np.uint8)]).astype(np.uint64)
-    blocks = sum(padded[i : size + i] << np.uint64(56 - 8 * i) for i in range(STEP))
-    classes = np.full(size + length + STEP, -1, np.int64)
-    active, reach = suffix_order(blocks, length), 0
-    while reach < length and len(active):
-        step = STEP if reach else first
-        heads = blocks[active] >> np.uint64(64 - 8 * step)
-        if reach:
-            tails = classes[active + step]
-            active, heads, tails = active[tails >= 0], heads[tails >= 0], tails[tails >= 0]
-        else:
-            tails = np.zeros(len(active), np.int64)
+    size = len(data)
+    step = next(n for n in range(max(length // 8, 1), 0, -1) if length % n == 0)
+    values = byte_values(np.concatenate([data, np.zeros(step, np.uint8)]))
+    places = np.arange(size)
+    letters = run_hashes(values, places, places + step)
+    active = suffix_order(letters, step, length)
+    classes = np.full(size + step, 0, np.int64)
+    for _ in range(length // step):
+        tails = classes[active + step]
+        active, tails = active[tails >= 0], tails[tails >= 0]
+        heads = letters[active]
         new = np.ones(len(active), bool)
         new[1:] = (heads[1:] != heads[:-1]) | (tails[1:] != tails[:-1])
         interval = np.cumsum(new) - 1
-        several = np.bincount(interval)[interval] > 1 if len(active) else new
-        classes[:] = -1
+        several = np.bincount(interval, minlength=1)[interval] > 1
         active = active[several]
+        classes = np.full(size + step, -1, np.int64)
         classes[active] = interval[several]
-        reach += step
-    return classes[:size] if reach >= length else np.full(size, -1, np.int64)
+    return classes[:size]
 
 
 def search_bundle(group: pa.Table, length: int) -> pa.Table:
