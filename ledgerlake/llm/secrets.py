@@ -180,5 +180,6 @@ def secret_scan(spark: SparkSession, data_root: str) -> DataFrame:
     docs = spark.read.parquet(f"{data_root}/documents.parquet")
     found = docs.select("doc_id", secret_spans(F.col("text")).alias("found"))
     base = F.filter("found", lambda x: x["depth"] == 0)
-    counts = [F.size(F.filter(base, lambda x, kind=kind: x["kind"] == kind)).cast("long").alias(f"n_{name}") for kind, name in enumerate(KINDS)]
+    kinds = F.transform(base, lambda x: x["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{name}") for kind, name in enumerate(KINDS)]
     return found.select("doc_id", *counts, F.sha2(written(base), 256).alias("base_sha256"), written(F.col("found")).alias("spans"))
