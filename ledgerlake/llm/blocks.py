@@ -1,6 +1,6 @@
 """Document texts of an Arrow batch as flat byte arrays, cut into words and hashed in bulk.
 
-Tasks see a batch as blocks of a few megabytes; every step below is a handful of
+Tasks see a batch as blocks of half a megabyte; every step below is a handful of
 array operations on a block, so its cost is per byte, not per document. Memory is
 about 60 bytes for each byte of a block, and a document longer than a block forms
 a block of its own.
@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 19
 _STEP = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
 _GRAM = np.uint64(0xD6E8FEB86659FD93)
 

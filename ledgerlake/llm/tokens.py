@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 from ledgerlake.llm.blocks import SEPARATORS, Block, span_hashes
 
 END_OF_TEXT = 0
-MOST_UNITS = 1_000_000
+MOST_UNITS = 500_000
 # White space beyond ASCII, in UTF-8: texts that hold any are encoded whole.
 _WIDE_SPACE = re.compile(rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2(?:\x80[\x80-\x8a\xa8\xa9\xaf]|\x81\x9f)|\xe3\x80\x80")
 
@@ -84,9 +84,10 @@ class UnitEncoder:
     def learn(self, block: Block, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
         if not len(hashes):
             return
-        text = block.data.tobytes()
-        units = [text[a:b].decode() for a, b in zip(starts.tolist(), ends.tolist())]
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(units, add_special_tokens=False)]
+        text, spans, found = block.data.tobytes(), list(zip(starts.tolist(), ends.tolist())), []
+        for low in range(0, len(spans), 5000):  # an encoding takes far more memory than its ids
+            units = [text[a:b].decode() for a, b in spans[low : low + 5000]]
+            found += [x.ids for x in self.tokenizer.encode_batch_fast(units, add_special_tokens=False)]
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         begins = len(self.ids) + np.cumsum(sizes) - sizes
         self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), self.kind, sizes.sum())])
