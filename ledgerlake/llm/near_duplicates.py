@@ -1,7 +1,7 @@
 """Near-duplicate documents by a multi-index join of MinHash signatures.
 
-A signature has six chunks of six 16-bit symbols. Two signatures that differ in at
-most eleven symbols have a chunk with one difference at most, so they share one of the
+A signature has eight chunks of six 16-bit symbols. Two signatures that differ in at
+most fifteen symbols have a chunk with one difference at most, so they share one of the
 keys that leave out a symbol of a chunk. Shared keys and close signatures tie
 documents into families; within a family every pair is compared on its full shingle
 sets, in blocks of bounded size, and only a spanning forest of the links is kept.
@@ -21,10 +21,10 @@ from ledgerlake.llm.components import components
 from ledgerlake.llm.sieves import may_match, sieve_of
 from ledgerlake.session import new_workspace
 
-CHUNKS, CHUNK_SYMBOLS = 6, 6
+CHUNKS, CHUNK_SYMBOLS = 8, 6
 SYMBOLS = CHUNKS * CHUNK_SYMBOLS
-GUARANTEED = 11  # differing symbols up to which two signatures always share a key
-FAMILY_DIFFERENCES = 18  # differing symbols up to which a document joins its hub's family
+GUARANTEED = 2 * CHUNKS - 1  # differing symbols up to which two signatures always share a key
+FAMILY_DIFFERENCES = SYMBOLS // 2  # differing symbols up to which a document joins its hub's family
 BLOCK_SET_BYTES, BLOCK_DOCUMENTS = 16 << 20, 2000
 _FACTORS = mixed(np.arange(1, SYMBOLS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -247,9 +247,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     reachable over links, and only that document is ``kept``. Words lie between white
     space, with A-Z in lower case. Documents without words are linked with nothing.
     Rows with a null id are compared with nothing: they are kept, with a null group.
-    Every pair is found whose signatures differ in at most eleven of 36 symbols; of
-    pairs right at 80 percent one in about a thousand differs in more ways than the
-    keys allow, of closer ones fewer.
+    Every pair is found whose signatures differ in at most fifteen of 48 symbols. Of
+    pairs with exactly 80 percent in common, about one in five thousand shares no key;
+    of closer pairs, fewer.
     """
     spark = docs.sparkSession
     store = f"{new_workspace(spark, 'signatures')}/rows"
