@@ -100,7 +100,10 @@ def event_time(ts: ColumnOrName) -> Column:
 
 
 def parse_timestamp(text: ColumnOrName, layout: str | None = None) -> Column:
-    """Strictly parse ``yyyy-MM-dd HH:mm:ss`` or ``yyyy-MM-dd`` (midnight) text, or text in ``layout`` if given.
+    """Strictly parse ``yyyy-MM-dd HH:mm:ss`` or ``yyyy-MM-dd`` (midnight) text.
+
+    A ``layout`` of fixed width, such as ``dd/MM/yyyy HH:mm:ss``, replaces the usual one;
+    its date part alone means midnight too.
 
     The empty string and null give null; any other text fails the job. The
     length picks the layout and the strict datetime parser checks every
@@ -109,7 +112,11 @@ def parse_timestamp(text: ColumnOrName, layout: str | None = None) -> Column:
     """
     raw = F.nullif(_col(text), F.lit(""))
     if layout:
-        return _fail_unparsed(raw, F.to_timestamp_ntz(raw, F.lit(layout)), "timestamp")
+        day = layout.split(" ")[0]
+        parsed = F.when(F.length(raw) == len(day), F.to_timestamp_ntz(raw, F.lit(day))).when(
+            F.length(raw) == len(layout), F.to_timestamp_ntz(raw, F.lit(layout))
+        )
+        return _fail_unparsed(raw, parsed, "timestamp")
     layout = F.lit(TIMESTAMP_LAYOUT)
     parsed = F.when(
         F.length(raw) == len("yyyy-MM-dd"), F.to_timestamp_ntz(F.concat(raw, F.lit(" 00:00:00")), layout)

@@ -66,6 +66,14 @@ FACT_TIME = {
 }
 
 
+# Id, time and end of each event, by fact table.
+EVENT_COLUMNS = {
+    "transactions": ("transaction_id", "timestamp", None),
+    "membership_purchases": ("membership_id", "purchase_date", "expiry_date"),
+    "user_activity": ("activity_id", "activity_date", None),
+}
+
+
 def clean_sources(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The five cleaned commerce tables, lazily, keyed by table name."""
     t = SourceTables(spark, root)
@@ -505,6 +513,17 @@ def extract_rejects(spark: SparkSession, root: str, target: str | None = None) -
     return read_table(spark, f"{target}/rejects")
 
 
+def event_timeline(tables: dict[str, DataFrame]) -> DataFrame:
+    """Transactions, purchases and activity of cleaned tables as one list of events, repeats kept."""
+    parts = []
+    for source, (record, time, end) in EVENT_COLUMNS.items():
+        end_time = F.col(end) if end else F.lit(None).cast("timestamp_ntz")
+        parts.append(tables[source].select(
+            F.lit(source).alias("source"), F.col(record).alias("record_id"), "user_id", F.col(time).alias("event_time"), end_time.alias("end_time")
+        ))
+    return parts[0].union(parts[1]).union(parts[2])
+
+
 def table_extract(spark: SparkSession, root: str) -> DataFrame:
     """Every stored transactions row and column exactly as stored."""
     return read_as_stored(spark, root, "transactions")

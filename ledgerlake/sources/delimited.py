@@ -46,19 +46,31 @@ def load_csv_table(spark: SparkSession, path: str, schema: StructType, target: s
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as comma-separated text with a header line, quoting where needed."""
+    """Write ``df`` as comma-separated text with a header line, quoting only where needed.
+
+    Nulls and empty texts are empty fields, and times read ``yyyy-MM-dd HH:mm:ss``.
+    """
     (
         df.write.mode("errorifexists")
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
+        .option("emptyValue", "")
         .option("dateFormat", "yyyy-MM-dd")
+        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
 
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records of comma-separated files as text, one row each, without the header lines."""
+    lines = spark.read.text(path, lineSep="\n").withColumn("_first", F.col("_metadata.file_block_start") == 0)
+    header = lines.where("_first").select("value").first()
+    return lines.where(F.col("value") != F.lit(header.value if header else "")).select(F.col("value").alias("record"))
+
+
 def header_columns(header: str) -> list[str]:
     """Column names of a packed header: split on every comma, nothing trimmed."""
     return header.split(",")
