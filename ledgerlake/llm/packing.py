@@ -108,7 +108,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, tokens: int = SEQUENCE_
         schema = None
         for batch in batches:
             if schema is None:
-                fields = [batch.schema.field("doc_id"), *((name, pa.int64()) for name in ("start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"))]
+                numbers = ("start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+                fields = [batch.schema.field("doc_id"), *((name, pa.int64()) for name in numbers)]
                 schema = pa.schema([*fields, *[("ids", pa.list_(pa.int32()))] * with_ids])
             names = batch.column("doc_id").to_pylist()
             for block in text_blocks(batch.column("text")):

@@ -240,9 +240,10 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400, bundle_bytes: int
     runs = repeated_runs(compacted, length, bundle_bytes)
     known = compacted.where("n > 1").select("segment", F.lit(0).cast("long").alias("low"), (F.length("bytes") - length + 1).cast("long").alias("high"))
     runs = runs.join(known.select("segment"), "segment", "left_anti").union(known)
+    placed = F.struct((F.col("start") + F.col("low")).alias("low"), (F.col("start") + F.col("high")).alias("high"))
     removals = (
         segments.select("segment", "doc_id", "version", "start").join(runs, "segment")
-        .groupBy("doc_id", "version").agg(F.collect_set(F.struct((F.col("start") + F.col("low")).alias("low"), (F.col("start") + F.col("high")).alias("high"))).alias("removals"))
+        .groupBy("doc_id", "version").agg(F.collect_set(placed).alias("removals"))
         .withColumnsRenamed({"doc_id": "gone_id", "version": "gone_version"})
     )
 
@@ -265,7 +266,8 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400, bundle_bytes: int
                 removed, spans = (np.diff(np.concatenate([[0], np.cumsum(x)])[block.offsets]) for x in (gone, begins))
                 kept = [block.data[a:b][~gone[a:b]].tobytes() for a, b in zip(block.offsets, block.offsets[1:])]
                 yield pa.RecordBatch.from_arrays([
-                    batch.column("doc_id")[block.first : block.last], pa.array(np.diff(block.offsets)), pa.array(removed), pa.array(spans), pa.array(kept, pa.binary()),
+                    batch.column("doc_id")[block.first : block.last], pa.array(np.diff(block.offsets)),
+                    pa.array(removed), pa.array(spans), pa.array(kept, pa.binary()),
                 ], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     same = F.col("doc_id").eqNullSafe(F.col("gone_id")) & (F.col("version") == F.col("gone_version"))
