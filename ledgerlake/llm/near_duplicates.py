@@ -123,7 +123,7 @@ def keyed(signed: DataFrame) -> DataFrame:
     return signed.select("id", "signature").mapInArrow(keys, "key long, id long")
 
 
-def families(signed: DataFrame, rounds: int = 5) -> DataFrame:
+def families(signed: DataFrame, rounds: int = 3) -> DataFrame:
     """``(node, root)`` of documents that may be near-duplicates, over distinct sets ``(id, signature)``.
 
     Under each key the smallest id is the hub, and ids whose signatures are close to
