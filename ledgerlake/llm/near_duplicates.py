@@ -25,7 +25,7 @@ CHUNKS, CHUNK_SYMBOLS = 8, 6
 SYMBOLS = CHUNKS * CHUNK_SYMBOLS
 GUARANTEED = 2 * CHUNKS - 1  # differing symbols up to which two signatures always share a key
 FAMILY_DIFFERENCES = SYMBOLS // 2  # differing symbols up to which a document joins its hub's family
-BLOCK_SET_BYTES, BLOCK_DOCUMENTS = 16 << 20, 2000
+BLOCK_SET_BYTES, BLOCK_DOCUMENTS = 8 << 20, 1000
 _FACTORS = mixed(np.arange(1, SYMBOLS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -163,8 +163,8 @@ def families(signed: DataFrame, rounds: int = 3) -> DataFrame:
 def linked_pairs(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, percent: int) -> np.ndarray:
     """Which pairs of left and right sets have ``percent`` of their union in common, as a matrix.
 
-    Only hashes in two sets or more matter; they become columns of 0 and 1, a few
-    thousand at a time, whose products count the common ones.
+    Only hashes in two sets or more matter; they become columns of 0 and 1, a thousand
+    at a time, whose products count the common ones.
     """
     sizes = np.array([len(x) for x in sets])
     owners, values = np.repeat(np.arange(len(sets)), sizes), np.concatenate(sets)
@@ -174,14 +174,14 @@ def linked_pairs(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, pe
     owners, column = owners[often[column]], number[column[often[column]]]
     order = np.argsort(column, kind="stable")
     owners, column = owners[order], column[order]
-    common = np.zeros((len(left), len(right)), np.float32)
-    for low in range(0, int(often.sum()), 2048):
-        a, b = np.searchsorted(column, [low, low + 2048])
-        cells = np.zeros((len(sets), 2048), np.float32)
+    common = np.zeros((len(left), len(right)), np.float64)
+    for low in range(0, int(often.sum()), 1024):
+        a, b = np.searchsorted(column, [low, low + 1024])
+        cells = np.zeros((len(sets), 1024), np.float32)
         cells[owners[a:b], column[a:b] - low] = 1
         common += cells[left] @ cells[right].T
-    common = common.astype(np.int64)
-    return 100 * common >= percent * (sizes[left][:, None] + sizes[right][None, :] - common)
+    common *= 100 + percent  # of 100 * common >= percent * (left + right - common)
+    return common >= percent * (sizes[left][:, None] + sizes[right][None, :])
 
 
 def spanning_links(ids: np.ndarray, left: np.ndarray, right: np.ndarray, linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
