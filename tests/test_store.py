@@ -53,3 +53,20 @@ def test_daily_run_with_published_sources_matches_direct_run(spark, sf001, scrat
         a = etl.read_report(spark, direct.report_root, day, table).collect()
         b = etl.read_report(spark, staged.report_root, day, table).collect()
         assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+
+
+def test_lapsed_members_and_text_reports(spark, scratch):
+    from ledgerlake.plans.etl import lapsed_members
+    from ledgerlake.sources.delimited import read_records
+
+    def at(day, hour=0):
+        return dt.datetime(2024, 12, day, hour)
+
+    # Made-up people for the test: lapsed, bought at the moment of expiry, never bought, still a member, never a member.
+    rows = [(1, "A, B", at(5), at(4)), (2, "C", at(5), at(5)), (3, 'D "x"', at(5), None), (4, "E", dt.datetime(2025, 1, 2), at(4)), (5, "F", None, at(4))]
+    active = spark.createDataFrame(rows, "user_id long, name string, last_membership_expiry_date timestamp_ntz, last_transaction_date timestamp_ntz")
+    active = active.selectExpr("*", "'e' AS email", "'' AS phone", "'Basic' AS last_membership", "CAST(0 AS DECIMAL(18,3)) AS total_spent", "true AS is_active")
+    assert sorted(row.user_id for row in lapsed_members(active, dt.date(2025, 1, 2)).collect()) == [1, 3]
+    columns = ["user_id", "name", "phone", "last_transaction_date", "total_spent"]
+    path = export_report(active.where("user_id in (1, 3)"), columns, scratch, dt.date(2025, 1, 2), "t", text=True)
+    assert sorted(row.record for row in read_records(spark, path).collect()) == ['1,"A, B",,2024-12-04 00:00:00,0.000', '3,"D ""x""",,,0.000']
