@@ -1,8 +1,8 @@
 """Benchmark passages in documents, found by spaced seeds despite replaced words.
 
-A seed is a mask over 16 consecutive words that looks at 9 of them. Documents and
-benchmark items are hashed under a few fixed masks; equal hashes put a document and an
-item on a common diagonal, where the longest stretch of mostly equal words is
+A seed is a mask over at most 13 consecutive words that looks at 6 of them. Documents
+and benchmark items are hashed under a few fixed masks; equal hashes put a document and
+an item on a common diagonal, where the longest stretch of mostly equal words is
 measured. A replaced word spoils only the seeds that look at it.
 """
 
@@ -19,21 +19,22 @@ from ledgerlake.llm.blocks import document_of, mixed, text_blocks, words
 from ledgerlake.llm.sieves import passes, sieve_of
 from ledgerlake.session import new_workspace
 
-# Which of 16 consecutive words each mask looks at.
-MASKS = ("1101100100110101", "1011010010011011", "1110001011001011")
-SPAN = len(MASKS[0])
+# Which consecutive words each mask looks at. None spans more than 13, so
+# that every equal passage of that length has a seed.
+MASKS = ("1111011", "11001000111", "1101010000101")
+SPAN = max(map(len, MASKS))
 MARGIN = 64  # words kept on either side of a seed for the comparison
 _STEP = np.uint64(0xA24BAED4963EE407)
 
 
 def seed_hashes(hashes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each mask, first words and hashes of all seeds that stay in one document."""
-    count = len(hashes) - SPAN + 1
-    if count <= 0:
-        return
     owner = document_of(offsets)
-    inside = np.flatnonzero(owner[:count] == owner[SPAN - 1 :])
     for number, mask in enumerate(MASKS):
+        count = len(hashes) - len(mask) + 1
+        if count <= 0:
+            continue
+        inside = np.flatnonzero(owner[:count] == owner[len(mask) - 1 :])
         total = np.full(len(inside), number + 1, np.uint64)
         for i, looks in enumerate(mask):
             if looks == "1":
@@ -141,8 +142,7 @@ def benchmark_overlaps(docs: DataFrame, items: DataFrame, least_words: int = 13,
 
     Returns one row per passage: ``doc_id, item_id``, the document's word range
     ``start`` to ``end``, and ``equal_words``. A passage spans ``least_words`` words or
-    more, of which at least ``share`` are equal; items shorter than a seed cannot
-    match. Words lie between white space, with A-Z in lower case. Null texts count as
+    more, of which at least ``share`` are equal. Words lie between white space, with A-Z in lower case. Null texts count as
     empty, null ids stay null, and of repeated items each is reported.
     """
     spark = docs.sparkSession

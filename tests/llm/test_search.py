@@ -32,6 +32,16 @@ def test_overlaps_survive_replaced_words_and_leave_clean_documents(spark):
     assert decontamination.benchmark_overlaps(documents(spark, texts), benchmark.where("false")).count() == 0
 
 
+def test_verbatim_items_of_the_least_length_are_found(spark):
+    make = random.Random(2)
+    items = {size: sentence(make, size) for size in (12, 13, 14, 15)}
+    texts = {size: f"{sentence(make, 50)} {item} {sentence(make, 50)}" for size, item in items.items()}
+    benchmark = spark.createDataFrame([*items.items()], "item_id long, text string")
+    found = decontamination.benchmark_overlaps(documents(spark, texts | {1: items[13]}), benchmark).collect()
+    expected = {(size, size, 50, 50 + size) for size in (13, 14, 15)} | {(1, 13, 0, 13)}
+    assert {(row.doc_id, row.item_id, row.start, row.end) for row in found} == expected
+
+
 def test_longest_overlap_equals_brute_force():
     make = np.random.default_rng(3)
     for _ in range(300):
