@@ -19,8 +19,8 @@ from ledgerlake.llm.blocks import document_of, mixed, text_blocks, words
 from ledgerlake.llm.sieves import passes, sieve_of
 from ledgerlake.session import new_workspace
 
-# Which consecutive words each mask looks at. None spans more than 13, so
-# that every equal passage of that length has a seed.
+# Which consecutive words each mask looks at. Wherever a fifth of 13 or more words is
+# replaced, at least one mask still fits between the replaced ones.
 MASKS = ("1111011", "11001000111", "1101010000101")
 SPAN = max(map(len, MASKS))
 MARGIN = 64  # words kept on either side of a seed for the comparison
@@ -142,7 +142,8 @@ def benchmark_overlaps(docs: DataFrame, items: DataFrame, least_words: int = 13,
 
     Returns one row per passage: ``doc_id, item_id``, the document's word range
     ``start`` to ``end``, and ``equal_words``. A passage spans ``least_words`` words or
-    more, of which at least ``share`` are equal. Words lie between white space, with A-Z in lower case. Null texts count as
+    more, of which at least ``share`` are equal. From 13 words and a share of 0.8 on, none
+    is missed; below, some have no seed. Words lie between white space, with A-Z in lower case. Null texts count as
     empty, null ids stay null, and of repeated items each is reported.
     """
     spark = docs.sparkSession

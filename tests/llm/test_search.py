@@ -2,6 +2,7 @@
 
 import base64
 import gzip
+import itertools
 import random
 import re
 import urllib.parse
@@ -42,6 +43,21 @@ def test_verbatim_items_of_the_least_length_are_found(spark):
     assert {(row.doc_id, row.item_id, row.start, row.end) for row in found} == expected
 
 
+def test_a_seed_is_left_wherever_a_fifth_of_the_words_is_replaced():
+    make = np.random.default_rng(4)
+    for size in (13, 15, 20, 25):  # passages of any other length hold one of these
+        places = np.array(list(itertools.combinations(range(size), size // 5)))
+        original = make.integers(1 << 62, size=size, dtype=np.uint64)
+        changed = np.tile(original, (len(places), 1))
+        np.put_along_axis(changed, places, make.integers(1 << 62, size=places.shape, dtype=np.uint64), axis=1)
+        left = np.zeros(len(places), bool)
+        wanted = decontamination.seed_hashes(original, np.array([0, size]))
+        found = decontamination.seed_hashes(changed.ravel(), np.arange(len(places) + 1) * size)
+        for (_, seeds), (first, hashes) in zip(wanted, found):
+            left[first[np.isin(hashes, seeds)] // size] = True
+        assert left.all()
+
+
 def test_longest_overlap_equals_brute_force():
     make = np.random.default_rng(3)
     for _ in range(300):
