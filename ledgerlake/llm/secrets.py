@@ -9,10 +9,11 @@ span there.
 from __future__ import annotations
 
 import base64
-import binascii
 import re
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -31,7 +32,13 @@ HEX = re.compile(r"[0-9a-f]{16,}")  # a shorter run never is part of a longer on
 
 URL_ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 UNICODE_ESCAPES = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
-ENCODED = re.compile(r"[A-Za-z0-9+/_-]{22,}={0,2}")  # room for the shortest secret
+LEAST_ENCODED = 22  # letters of base64; room for the shortest secret
+LETTERS = re.compile(r"[A-Za-z0-9+/_-]+")
+# Letters of base64, also over line breaks: a long word, or one that goes on in the next line.
+ENCODED = re.compile(
+    r"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/_-]{22,}+|[A-Za-z0-9+/_-]++(?=[^\S\n]*\n))(?:[^\S\n]*+\n[^\S\n]*+[A-Za-z0-9+/_-]++)*+={0,2}"
+)
+STANDARD = str.maketrans("-_", "+/")
 MOST_UNPACKED = 64 << 20  # bytes of one compressed fragment; guards a task against decompression bombs
 
 
@@ -88,17 +95,87 @@ def from_unicode(run: str) -> str:
     return bytes.fromhex(run.replace("\\u", "")).decode("utf-16-be", "replace")
 
 
-def decoded(fragment: str) -> str | None:
-    """The text inside a base64 fragment, unpacked if it is compressed; none if it holds no text."""
-    body = fragment.rstrip("=").translate(str.maketrans("-_", "+/"))
+def is_compressed(data: bytes) -> bool:
+    return data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and int.from_bytes(data[:2]) % 31 == 0
+
+
+def is_text(text: str) -> bool:
+    return all(character.isprintable() or character.isspace() for character in text)
+
+
+def may_begin(data: bytes) -> bool:
+    """Whether the first bytes of a fragment look like text or like compressed data."""
     try:
-        data = base64.b64decode(body + "=" * (-len(body) % 4))
-        if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
-            data = zlib.decompressobj(zlib.MAX_WBITS | 32).decompress(data, MOST_UNPACKED)
-        text = data.decode()
-    except (binascii.Error, zlib.error, UnicodeDecodeError):
-        return None
-    return text if all(character.isprintable() or character.isspace() for character in text) else None
+        return is_compressed(data) or is_text(data.decode())
+    except UnicodeDecodeError as error:  # the last character may be cut off
+        return error.reason == "unexpected end of data" and is_text(data[: error.start].decode())
+
+
+def plain(data: memoryview) -> tuple[str, int]:
+    """The text in decoded base64, unpacked if it is compressed, and how many bytes it took.
+
+    If the data are no text, the text is empty and the number that of the first byte known to spoil it.
+    """
+    try:
+        if is_compressed(bytes(data[:2])):
+            unpacker = zlib.decompressobj(zlib.MAX_WBITS | 32)
+            text = unpacker.decompress(data, MOST_UNPACKED).decode()
+            return (text, len(data) - len(unpacker.unused_data)) if is_text(text) else ("", 0)
+        text = str(data, "utf-8")
+    except zlib.error:
+        return "", 0
+    except UnicodeDecodeError as error:
+        return "", 0 if is_compressed(bytes(data[:2])) else error.start
+    if is_text(text):
+        return text, len(data)
+    return "", len(text[: next(i for i, character in enumerate(text) if not is_text(character))].encode())
+
+
+def encoded_texts(run: str) -> Iterator[tuple[int, int, str]]:
+    """``(start, end, text)`` of every base64 text in a match of ``ENCODED``.
+
+    A text starts with a line or, as after a path, behind a sign that is no letter or
+    digit. Wrapped, it has lines of one width, of which the last may be shorter.
+    """
+    lines = [found.span() for found in LETTERS.finditer(run)]
+    widths = [b - a for a, b in lines]
+    bounds = [0, *accumulate(widths)]
+    letters = "".join(run[a:b] for a, b in lines).translate(STANDARD)
+    alike = list(range(1, len(lines) + 1))  # for each line, the first after it of another width
+    for line in range(len(lines) - 2, -1, -1):
+        if widths[line] == widths[line + 1]:
+            alike[line] = alike[line + 1]
+    aligned: dict[int, memoryview] = {}
+    spoiled: dict[int, int] = {}
+    done = 0
+    for start in sorted({*bounds[:-1], *(found.end() for found in re.finditer(r"[+/]", letters))}):
+        if start < done or len(letters) - start < LEAST_ENCODED or not may_begin(base64.b64decode(letters[start : start + 20])):
+            continue
+        shift = start % 4
+        if shift not in aligned:
+            body = letters[shift:]
+            body = body[: len(body) - (len(body) % 4 == 1)]
+            aligned[shift] = memoryview(base64.b64decode(body + "=" * (-len(body) % 4)))
+        first = (start - shift) // 4 * 3
+        line = bisect_right(bounds, start) - 1
+        # The first line may be shorter than the next, as it can begin behind other text.
+        full = alike[line + 1] if line + 1 < len(lines) and widths[line + 1] > widths[line] else alike[line]
+        farthest = full + (full < len(lines) and widths[full] < widths[full - 1])
+        for last in sorted({farthest, full, line + 1}, reverse=True):
+            size, rest = bounds[last] - start, (bounds[last] - start) % 4
+            if size < LEAST_ENCODED or rest == 1 or first <= spoiled.get(shift, -1) < first + size * 3 // 4:
+                continue
+            if last > line + 1 and rest:  # a plain word in the next line seldom leaves the unused bits empty
+                tail = letters[bounds[last] - rest : bounds[last]] + "=" * (4 - rest)
+                if base64.b64encode(base64.b64decode(tail)).decode() != tail:
+                    continue
+            text, used = plain(aligned[shift][first : first + size * 3 // 4])
+            if not text:
+                spoiled[shift] = first + used
+            elif last == full or last == line + 1 or -(-used * 4 // 3) > bounds[last - 1] - start:  # else compressed data end before the last line
+                yield lines[line][0] + start - bounds[line], len(run) if last == len(lines) else lines[last - 1][1], text
+                done = bounds[last]
+                break
 
 
 def unwrapped(layer: Layer) -> Iterator[Layer]:
@@ -108,8 +185,10 @@ def unwrapped(layer: Layer) -> Iterator[Layer]:
     if "\\u" in layer.text and (found := unescaped(layer, UNICODE_ESCAPES, 6, from_unicode)):
         yield found
     for found in ENCODED.finditer(layer.text):
-        if text := decoded(found[0]):
-            start, end = layer.source(*found.span())
+        if len(found[0]) < LEAST_ENCODED:
+            continue
+        for first, last, text in encoded_texts(found[0]):
+            start, end = layer.source(found.start() + first, found.start() + last)
             yield Layer(text, np.full(len(text), start), np.full(len(text), end), layer.depth + 1)
 
 

@@ -83,6 +83,26 @@ def test_nested_secrets_map_to_the_text(wrap):
     assert [text[start:end].rstrip("=") for start, end in found] == [hidden.rstrip("=")]
 
 
+@pytest.mark.parametrize("pack", [lambda data: data, lambda data: gzip.compress(data, mtime=0)])
+@pytest.mark.parametrize("width", [16, 64, 76])
+@pytest.mark.parametrize("ending", ["\n", "\r\n", "\n    "])
+def test_secrets_in_wrapped_base64(pack, width, ending):
+    make = random.Random(8)
+    for size in range(0, 60, 3):  # the secret crosses line breaks at different places
+        hidden = base64.b64encode(pack(f"{sentence(make, size)} {SECRET} {sentence(make, 20)}".encode())).decode()
+        wrapped = ending.join(hidden[i : i + width] for i in range(0, len(hidden), width))
+        for text in (f"see {wrapped} end", f"see below\n{wrapped}\nregards\n"):
+            found = {text[start:end] for start, kind, end, _ in secrets.find_secrets(text) if kind == 0}
+            assert found == {wrapped}
+
+
+@pytest.mark.parametrize("before", ["cfg/", "a/bc/", "my-key_", "x+"])
+@pytest.mark.parametrize("after", ["", "\nend", " end"])
+def test_secrets_in_base64_after_a_path(before, after):
+    hidden = base64.b64encode(SECRET.encode()).decode()
+    assert [(start, end) for start, kind, end, _ in secrets.find_secrets(before + hidden + after) if kind == 0] == [(len(before), len(before + hidden))]
+
+
 def test_plain_secrets_equal_the_plain_rules():
     make = random.Random(5)
     parts = ["password", "PASSWD", "api_key", "token", "=", ": ", '"', "AKIA", "AKIAABCDEFGH", "0123456789abcdef", "abc", "XYZ12", " ", "secret"]
