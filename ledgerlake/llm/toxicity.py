@@ -28,6 +28,7 @@ MOST_STEMS = 65_536  # capacity of the model, which every task receives
 GAP_COST = 0.1  # what a word without a score takes off a passage
 SEARCH_SPACE = 0.1  # the constant K of the extreme-value law, for which any small value serves
 EVIDENCE_STEP, EVIDENCE_STEPS = 0.25, 400
+UNLEARNED = -3.0  # log-odds of toxicity where nothing could be learned
 
 
 class ToxicityModel(NamedTuple):
@@ -199,14 +200,17 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 4, held_out:
     """Fit word scores and the curve to ``labels.toxic``.
 
     Labels come from at most ``sample_rows`` documents outside the held-out fold, few
-    enough to send to every task; the prior comes from every document. Without toxic
-    or clean labels no passage is found and every document gets the curve's base.
+    enough to send to every task; the prior comes from every document. If the labels
+    tell no word of toxic documents, as when there are none, no passage is found and
+    every document scores about 0.05, so that none counts as toxic.
     """
     shared_root(docs.sparkSession)  # names the checkpoint folder
     sample = F.broadcast(labelled_sample(labels, "toxic", folds, held_out, sample_rows))
     texts = docs.select("doc_id", "text")
     stems, scores, decay = stem_scores(stem_counts(texts.join(sample, "doc_id", "left")).checkpoint())
-    model = ToxicityModel(stems, scores, decay, 0.0, 0.0)
+    model = ToxicityModel(stems, scores, decay, UNLEARNED, 0.0)
+    if not len(stems):
+        return model
     intercept, slope = fit_curve(*evidence_counts(texts.join(sample, "doc_id"), model))
     return model._replace(intercept=intercept, slope=slope)
 

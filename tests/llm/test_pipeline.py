@@ -3,6 +3,7 @@
 import random
 
 import corpus_pipeline
+import pytest
 from helpers import documents, sentence
 
 
@@ -28,3 +29,11 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, scratch):
     assert left == [kept, kept - {300, 301}, kept - {300, 301, 302}, kept - {300, 301, 302}, kept - {300, 301, 302}]
     masked = spark.read.parquet(f"{scratch}/stage3").where("doc_id = 303").first()
     assert (masked.text, masked.n_chars) == ("[secret]", 8)
+
+
+@pytest.mark.parametrize("labels", [[], [(1, 1, None)], [(99, 1, 1)], [(1, 1, 1)]])
+def test_documents_stay_where_nothing_tells_toxic_ones(spark, scratch, labels):
+    make = random.Random(7)
+    docs = documents(spark, {i: sentence(make, 30) for i in range(20)} | {20: None})
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    assert corpus_pipeline.drop_toxic(spark, docs, scratch).count() == 21
