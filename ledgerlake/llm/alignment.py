@@ -43,6 +43,7 @@ class ByteTokens(UnitEncoder):
     """A byte-level BPE tokenizer that reads the names of special tokens as plain text."""
 
     def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         super().__init__(path)
         self.tokenizer.encode_special_tokens = True
         bytes_of = {character: byte for byte, character in byte_characters().items()}
@@ -179,44 +180,44 @@ def align(block: Block, first: UnitEncoder, second: UnitEncoder) -> Alignment:
     both = np.zeros(len(block.data) + 1, np.uint8)  # by byte: 1 where a token of the first kind ends, 2 of the second
     both[ends_a] = 1
     both[ends_b] += 2
+    ended_a, ended_b, closed = (np.cumsum(x, dtype=np.int32) for x in (both & 1, both >> 1, both == 3))  # so far, by byte
     ends = np.flatnonzero(both)
-    closing = both[ends] == 3
-    place_a, place_b = np.searchsorted(ends_a, ends), np.searchsorted(ends_b, ends)
-    owners = own_a[place_a]
+    place_a, owners, closing = ended_a[ends - 1], own_a[ended_a[ends - 1]], both[ends] == 3
+
+    # In the text of the groups, a group's tokens of the first kind come before those of the second.
+    upto_a, upto_b = ended_a[ends[closing]], ended_b[ends[closing]]
+    group_a, group_b = closed[ends_a - 1], closed[ends_b - 1]
+    numbers_a, numbers_b = np.arange(1, len(ids_a) + 1), np.arange(1, len(ids_b) + 1)
+    ids, marks = np.zeros(len(ids_a) + len(ids_b), np.int64), np.zeros(len(ids_a) + len(ids_b), np.uint8)
+    at = numbers_a - 1 + np.append(0, upto_b)[group_a]
+    ids[at], marks[at] = ids_a, np.where(numbers_a == upto_a[group_a], ord("|"), ord(","))
+    at = numbers_b - 1 + upto_a[group_b]
+    ids[at], marks[at] = ids_b, np.where(numbers_b == upto_b[group_b], ord(";"), ord(","))
+    n_a, n_b = np.bincount(own_a, minlength=count), np.bincount(own_b, minlength=count)
+    bounds = np.append(0, np.cumsum(n_a + n_b))
+    marks[bounds[1:][n_a > 0] - 1] = 0
     return Alignment(
-        np.bincount(own_a, minlength=count), np.bincount(own_b, minlength=count), np.bincount(owners[closing], minlength=count),
-        np.bincount(owners, minlength=count), group_texts((ids_a, ends_a, own_a), (ids_b, ends_b, own_b), ends[closing], count),
-        owners, ids_a[place_a], ids_b[place_b],
+        n_a, n_b, np.bincount(owners[closing], minlength=count), np.bincount(owners, minlength=count),
+        joined_numbers(ids, marks, bounds), owners, ids_a[place_a], ids_b[ended_b[ends - 1]],
     )
 
 
-def group_texts(a: tuple[np.ndarray, ...], b: tuple[np.ndarray, ...], closing: np.ndarray, count: int) -> list[bytes]:
-    """Each text's groups as decimal ids: ``a1,a2|b1;a3|b2,b3``."""
-    sides = []
-    for side, (ids, ends, owners) in enumerate((a, b)):
-        group = np.searchsorted(closing, ends)
-        last = np.ones(len(ids), bool)
-        last[:-1] = group[1:] != group[:-1]
-        mark = np.where(last, ord("|;"[side]), ord(","))
-        if side and len(ids):
-            final = np.ones(len(ids), bool)
-            final[:-1] = owners[1:] != owners[:-1]
-            mark[final] = 0
-        sides.append((group * 2 + side, ids, mark, owners))
-    keys, ids, marks, owners = (np.concatenate(x) for x in zip(*sides))
-    order = np.argsort(keys, kind="stable")
-    ids, marks, owners = ids[order], marks[order], owners[order]
-    digits = len(str(int(ids.max(initial=0))))
-    text = np.zeros((len(ids), digits + 1), np.uint8)
-    rest = ids.copy()
-    for i in range(digits - 1, -1, -1):
-        text[:, i] = np.where((rest > 0) | (i == digits - 1), rest % 10 + ord("0"), 0)
-        rest //= 10
-    text[:, digits] = marks
-    used = text > 0
-    sizes = np.bincount(owners, used.sum(axis=1), count).astype(np.int64)
-    joined, ends = text[used].tobytes(), np.cumsum(sizes)
-    return [joined[end - size : end] for end, size in zip(ends.tolist(), sizes.tolist())]
+@cache
+def decimal_digits(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The decimal digits of the numbers below ``count``, with zero bytes before them, and how many each has."""
+    width = len(str(count))
+    texts = np.frombuffer("".join(f"{i:>{width}}" for i in range(count)).encode(), np.uint8).reshape(count, width)
+    digits = np.where(texts == SPACE, 0, texts)
+    return digits, (digits > 0).sum(axis=1)
+
+
+def joined_numbers(numbers: np.ndarray, marks: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    """Numbers as decimal text, each followed by its mark unless that is zero, cut at the bounds."""
+    digits, widths = decimal_digits(1 << int(numbers.max(initial=0)).bit_length())
+    text = np.column_stack([digits[numbers], marks])
+    sizes = np.append(0, np.cumsum(widths[numbers] + (marks > 0)))[bounds].tolist()
+    joined = text[text > 0].tobytes()
+    return [joined[a:b] for a, b in zip(sizes, sizes[1:])]
 
 
 def packed(values: np.ndarray) -> bytes:
