@@ -164,6 +164,60 @@ def merge_snapshot(
     return with_keys.select(*[F.col(f.name).cast(f.dataType) for f in spec.schema.fields])
 
 
+def splice_snapshot(
+    history: DataFrame, snapshot: DataFrame, spec: HistorySpec, run_ts, next_run_ts, last_surrogate_key: Column
+) -> DataFrame:
+    """The history as if ``snapshot`` had been merged at ``run_ts``, although later runs are already in it.
+
+    ``next_run_ts`` is the first of those later runs. Only versions that are valid at
+    ``run_ts`` or start at ``next_run_ts`` can change:
+
+    ==============================  ====================================================
+    version valid at ``run_ts``     equal to the snapshot: stays; else ends at ``run_ts``,
+                                    and if it was still valid at the next run, a new
+                                    version takes it up from there
+    row of the snapshot             opens a version that ends at the next run, unless the
+                                    version that starts there is equal and now starts here
+    ==============================  ====================================================
+
+    Versions whose key and start were there before keep their surrogate key; the others
+    get new ones above ``last_surrogate_key``.
+    """
+    key, late, following = spec.natural_key, run_clock(run_ts), run_clock(next_run_ts)
+    start, end = F.col("effective_start_date"), F.col("effective_end_date")
+    valid = (start < late) & (end.isNull() | (end > late))
+    touched = valid | (start == following)
+
+    def marked(df: DataFrame, name: str) -> DataFrame:
+        return df.select(F.col(key), F.struct(*[c for c in spec.schema.names if c in df.columns]).alias(name))
+
+    new = marked(validated_keys(conform_snapshot(snapshot, spec), key), "_new")
+    joined = new.join(marked(history.where(valid), "_old"), key, "full_outer").join(marked(history.where(start == following), "_next"), key, "full_outer")
+
+    def equal(a: str, b: str) -> Column:
+        same = ~any_column_changed([F.col(f"{a}.{c}") for c in spec.tracked], [F.col(f"{b}.{c}") for c in spec.tracked])
+        return F.col(a).isNotNull() & F.col(b).isNotNull() & same
+
+    def version(of: str, **changes: Column) -> Column:
+        return F.struct(*[(changes[f.name] if f.name in changes else F.col(f"{of}.{f.name}")).cast(f.dataType).alias(f.name) for f in spec.schema.fields])
+
+    no_key, closed = F.lit(None), F.lit(False)
+    stays, taken = equal("_old", "_new"), equal("_new", "_next") & ~equal("_old", "_new")
+    went_on = F.col("_old").isNotNull() & (F.col("_old.effective_end_date").isNull() | (F.col("_old.effective_end_date") > following))
+    opened = F.when(taken, version("_next", **{spec.surrogate_key: no_key, "effective_start_date": late})).otherwise(
+        version("_new", **{spec.surrogate_key: no_key, "effective_start_date": late, "effective_end_date": following, "is_active": closed})
+    )
+    rows = F.array(
+        F.when(stays, F.col("_old")).when(F.col("_old").isNotNull(), version("_old", effective_end_date=late, is_active=closed)),
+        F.when(~stays & F.col("_new").isNotNull(), opened),
+        F.when(~stays & went_on, version("_old", **{spec.surrogate_key: no_key, "effective_start_date": following})),
+        F.when(~taken, F.col("_next")),
+    )
+    changed = joined.select(F.explode(rows).alias("_v")).where("_v is not null").select("_v.*")
+    keyed = changed.withColumn(spec.surrogate_key, F.coalesce(spec.surrogate_key, surrogate_key_column(last_surrogate_key)))
+    return history.where(~touched).select(*spec.schema.names).unionByName(keyed)
+
+
 def versions_at(history: DataFrame, moment) -> DataFrame:
     """The version of each key valid at ``moment``: start inclusive, end exclusive."""
     t = run_clock(moment)

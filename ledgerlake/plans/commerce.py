@@ -53,9 +53,8 @@ from ledgerlake.operators.constraints import check_unique as unique_violations
 from ledgerlake.operators.joins import left_enrich as enrich, semi_join as keep_keys
 from ledgerlake.operators.periods import carry_forward, every_period, first_period, running
 from ledgerlake.schemas import COMMERCE_SOURCES, PROFILE_MEMBERSHIP_TYPES, USER_PROFILE
-from ledgerlake.session import new_workspace
 from ledgerlake.sources.delimited import sheet_headers, split_sheet, stage_sheets
-from ledgerlake.sources.store import read_table, replace_table
+from ledgerlake.sources.store import new_database, replace_table
 from ledgerlake.sources.tables import SourceTables, table_extract as read_as_stored
 
 # Event-time column of each fact table, used for point-in-time snapshots.
@@ -99,7 +98,7 @@ PERSON = ("name", "email", "phone")
 def distinct_users(users: DataFrame) -> DataFrame:
     """One row per user id: the smallest by name, then email, then phone, nulls last.
 
-    :func:`users_set_aside` reports the rows that lose.
+    :func:`users_set_aside` gives the rows that lose.
     """
     ordered = F.struct(*[x for name in PERSON for x in (F.col(name).isNull().alias(f"_no_{name}"), F.col(name))])
     per_id = users.groupBy("user_id").agg(F.min(ordered).alias("_person"))
@@ -250,8 +249,15 @@ def user_profile_snapshot(spark: SparkSession, root: str, cutoff: dt.datetime |
     return build_user_profile(c["users"], c["transactions"], c["membership_purchases"], c["user_activity"])
 
 
-def user_profile(spark: SparkSession, root: str) -> DataFrame:
-    """One row per user with transaction, membership and activity facts."""
+def user_profile(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """One row per user with transaction, membership and activity facts.
+
+    Where rows of ``users`` share an id but differ, only one counts. The others are
+    stored as the table ``users_set_aside`` in the database ``target`` (a new one by
+    default), for whoever has to correct them.
+    """
+    target = target or new_database(spark, "user_profile")
+    replace_table(users_set_aside(clean_sources(spark, root)["users"]), f"{target}.users_set_aside")
     return user_profile_snapshot(spark, root)
 
 
@@ -489,11 +495,11 @@ def transaction_summary_per_type(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extract_sources(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Clean the five sources, publish them under ``target`` and return the cleaned transactions."""
-    target = target or new_workspace(spark, "extract_sources")
+    """Clean the five sources, store them in the database ``target`` and return the cleaned transactions."""
+    target = target or new_database(spark, "extract_sources")
     for name, df in clean_sources(spark, root).items():
-        replace_table(df, f"{target}/{name}")
-    return read_table(spark, f"{target}/transactions")
+        replace_table(df, f"{target}.{name}")
+    return spark.table(f"{target}.transactions")
 
 
 def source_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -507,10 +513,10 @@ def source_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extract_rejects(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Publish the rejected raw rows apart from the cleaned tables and return them."""
-    target = target or new_workspace(spark, "extract_rejects")
-    replace_table(source_rejects(spark, root), f"{target}/rejects")
-    return read_table(spark, f"{target}/rejects")
+    """Store the rejected raw rows as the table ``rejects``, apart from the cleaned tables, and return them."""
+    target = target or new_database(spark, "extract_rejects")
+    replace_table(source_rejects(spark, root), f"{target}.rejects")
+    return spark.table(f"{target}.rejects")
 
 
 def event_timeline(tables: dict[str, DataFrame]) -> DataFrame:
@@ -712,9 +718,9 @@ def split_packed_records(spark: SparkSession, root: str, sheet: str = "membershi
 def stage_source_sheets(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Store every sheet as a table named after it and return the staged transactions."""
     t = SourceTables(spark, root)
-    target = target or new_workspace(spark, "stage_source_sheets")
-    paths = stage_sheets(t["sheet_rows"], sheet_headers(t["sheet_headers"]), target)
-    return read_table(spark, paths["transactions"])
+    target = target or new_database(spark, "stage_source_sheets")
+    tables = stage_sheets(t["sheet_rows"], sheet_headers(t["sheet_headers"]), target)
+    return spark.table(tables["transactions"])
 
 
 # ---------------------------------------------------------------- the same results stated in SQL

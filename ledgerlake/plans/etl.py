@@ -14,7 +14,6 @@ merge per period, which is also how two-run histories are produced.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -46,10 +45,11 @@ from ledgerlake.schemas import (
     HistorySpec,
 )
 from ledgerlake.session import new_workspace
-from ledgerlake.sources.delimited import write_csv
+from ledgerlake.sources.delimited import publish_csv
+from ledgerlake.sources.folders import publish
 from ledgerlake.sources.history_store import HistoryStore
-from ledgerlake.sources.store import ensure_table as ensure_versioned_table
-from ledgerlake.sources.store import read_table, replace_table
+from ledgerlake.sources.store import ensure_table as create_if_missing
+from ledgerlake.sources.store import new_database, replace_table
 
 # Cutoff and run time of the two daily runs kept by the history queries.
 MID_YEAR_CUTOFF = dt.datetime(2024, 7, 1)
@@ -112,8 +112,8 @@ def replay_period_snapshots(
     """
     spark = snapshots.sparkSession
     path = f"{staging}/snapshots"
-    replace_table(snapshots, path, partition_by=["period"])
-    staged = read_table(spark, path, snapshots.schema)
+    snapshots.write.partitionBy("period").parquet(path)
+    staged = spark.read.schema(snapshots.schema).parquet(path)
     for k, run_ts in enumerate(run_times, start=1):
         store.merge(staged.where(F.col("period") == k).drop("period"), run_ts)
     return store.read()
@@ -131,7 +131,7 @@ def replay_in_one_job(
     two of its rows is the earlier row's.
     """
     versions = versions_from_snapshots(snapshots, store.spec, run_times)
-    store.load_replayed(versions, run_times[-1], f"{staging}/versions")
+    store.load_replayed(versions, run_times, f"{staging}/versions")
     return store.read()
 
 
@@ -198,6 +198,24 @@ def profile_history_replay(spark: SparkSession, root: str, history_root: str | N
     return replay_in_one_job(store, changes, starts, f"{history_root}/staging")
 
 
+def history_backfill(
+    spark: SparkSession, root: str, missed: dt.datetime = dt.datetime(2024, 1, 1), history_root: str | None = None
+) -> DataFrame:
+    """Put a missed quarter's snapshot into the replayed profile history, after the later runs.
+
+    The history first holds the runs of :func:`profile_history_replay` but for the one at
+    ``missed``. Afterwards it equals the full replay, apart from surrogate keys.
+    """
+    history_root = history_root or new_workspace(spark, "history_backfill")
+    kept = [x for x in quarter_starts(dt.date(2023, 1, 1), dt.date(2024, 12, 1)) if x != missed]
+    c = clean_sources(spark, root)
+    changes = build_profile_changes(c["users"], c["transactions"], c["membership_purchases"], c["user_activity"], kept)
+    store = PROFILE_JOB.store(spark, history_root)
+    replay_in_one_job(store, changes, kept, f"{history_root}/staging")
+    store.backfill(PROFILE_JOB.snapshot(facts_before(c, missed)), missed)
+    return store.read()
+
+
 # ---------------------------------------------------------------- reports
 
 
@@ -208,16 +226,13 @@ def export_report(
 
     The dataset lives at ``<report_root>/<date>/<table>``; a rerun replaces that
     dataset only, every other table and date stays as it was. With ``text`` it is
-    comma-separated text with header lines, for people to open; each publication then
-    takes a fresh folder beneath that path, and the path returned names it.
+    comma-separated text with header lines, for people to open, at
+    ``<report_root>/<date>/<table>_text``. Returns the path.
     """
-    path = f"{report_root}/{report_date.isoformat()}/{table}"
+    rows, name = current_versions(history, business), f"{report_date.isoformat()}/{table}"
     if text:
-        path = f"{path}/text-{uuid.uuid4().hex[:12]}"
-        write_csv(current_versions(history, business), path)
-        return path
-    replace_table(current_versions(history, business), path)
-    return path
+        return publish_csv(rows, report_root, f"{name}_text")
+    return publish(rows.sparkSession, rows.write, "parquet", report_root, name)
 
 
 def lapsed_members(active: DataFrame, report_date: dt.date) -> DataFrame:
@@ -234,7 +249,7 @@ def lapsed_members(active: DataFrame, report_date: dt.date) -> DataFrame:
 
 
 def read_report(spark: SparkSession, report_root: str, report_date: dt.date, table: str) -> DataFrame:
-    return read_table(spark, f"{report_root}/{report_date.isoformat()}/{table}")
+    return spark.read.parquet(f"{report_root}/{report_date.isoformat()}/{table}")
 
 
 # ---------------------------------------------------------------- the daily job
@@ -249,15 +264,15 @@ class DailyRun:
 
 
 def publish_cleaned(tables: dict[str, DataFrame], target: str) -> dict[str, DataFrame]:
-    """Write the cleaned sources under ``target`` and return them read back.
+    """Store the cleaned sources in the database ``target`` and return them read back.
 
     Parsing and validation then run once per day, and both results are built
     from the stored tables, which also cuts the lineage back to the raw text.
     """
     out = {}
     for name, df in tables.items():
-        replace_table(df, f"{target}/{name}")
-        out[name] = read_table(df.sparkSession, f"{target}/{name}", df.schema)
+        replace_table(df, f"{target}.{name}")
+        out[name] = df.sparkSession.table(f"{target}.{name}")
     return out
 
 
@@ -266,7 +281,7 @@ def daily_etl_run(
 ) -> dict[str, bool]:
     """Build both snapshots, merge them into their histories and export both reports.
 
-    With ``staging``, the cleaned sources are first published there and both
+    With ``staging``, the cleaned sources are first stored in that database and both
     results read them; without it each result reads only the raw columns it
     needs, which avoids a full extra write of the sources. Returns, per
     history, whether this call applied the run (False when the run time was
@@ -337,16 +352,15 @@ def scd2_apply(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ensure_table(spark: SparkSession, root: str) -> DataFrame:
-    """Create-if-missing on a folder that already holds the summary history.
+    """Create-if-missing on a database that already holds the summary history.
 
-    A missing folder gets an empty table with the declared schema; an existing
-    table is left untouched and read back.
+    A missing name gets an empty table with the declared schema; an existing table is
+    left untouched and read back.
     """
-    workspace = new_workspace(spark, "ensure_table")
-    ensure_versioned_table(spark, f"{workspace}/created", TRANSACTION_SUMMARY_HISTORY.schema)
-    existing = f"{workspace}/existing"
-    replace_table(transaction_summary_history(spark, root), existing)
-    return ensure_versioned_table(spark, existing, TRANSACTION_SUMMARY_HISTORY.schema)
+    database = new_database(spark, "ensure_table")
+    create_if_missing(spark, f"{database}.created", TRANSACTION_SUMMARY_HISTORY.schema)
+    replace_table(transaction_summary_history(spark, root), f"{database}.existing")
+    return create_if_missing(spark, f"{database}.existing", TRANSACTION_SUMMARY_HISTORY.schema)
 
 
 SCD2_STAMP_SQL = TRANSACTION_SUMMARY_SQL.replace(

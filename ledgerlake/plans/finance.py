@@ -13,6 +13,7 @@ from ledgerlake.functions.scalars import elapsed_days, ntz_epoch_micros, strict_
 from ledgerlake.operators.aggregates import money_times_rate
 from ledgerlake.plans.commerce import CLEAN_SOURCES_SQL, clean_sources
 from ledgerlake.schemas import COMMERCE_SOURCES
+from ledgerlake.sources.store import append_rows, ensure_table, new_database
 from ledgerlake.sources.tables import SourceTables
 
 
@@ -121,14 +122,23 @@ def merchant_fee_ledger(spark: SparkSession, root: str) -> DataFrame:
 
     Of several memberships the one that expires last counts, then the smaller id, then
     the smaller type. Equal transactions are looked up once, under their month, so only
-    memberships of that user and month are compared.
+    memberships of that user and month are compared. A membership is listed only under
+    months between the first and the last transaction, so one without a real end costs no
+    more than others.
     """
     cleaned = clean_sources(spark, root)
-    columns = cleaned["transactions"].columns
-    distinct = cleaned["transactions"].groupBy(*columns).agg(F.count("*").cast("int").alias("_copies"))
-    bought = cleaned["membership_purchases"].where("expiry_date > purchase_date")
-    months = F.sequence(month_of("purchase_date"), month_of("expiry_date"), F.expr("interval 1 month"))
-    bought = bought.withColumn("_month", F.explode(months)).withColumnRenamed("user_id", "_holder").distinct()
+    return charged_transactions(cleaned["transactions"], cleaned["membership_purchases"], cleaned["mdr_data"])
+
+
+def charged_transactions(transactions: DataFrame, purchases: DataFrame, rates: DataFrame) -> DataFrame:
+    """:func:`merchant_fee_ledger` over cleaned tables."""
+    columns = transactions.columns
+    distinct = transactions.groupBy(*columns).agg(F.count("*").cast("int").alias("_copies"))
+    bought = purchases.where("expiry_date > purchase_date")
+    first, last = (transactions.agg(f(month_of("timestamp"))).scalar() for f in (F.min, F.max))
+    bought = bought.withColumns({"_from": F.greatest(month_of("purchase_date"), first), "_to": F.least(month_of("expiry_date"), last)})
+    months = F.sequence("_from", "_to", F.expr("interval 1 month"))
+    bought = bought.where("_from <= _to").withColumn("_month", F.explode(months)).drop("_from", "_to").withColumnRenamed("user_id", "_holder").distinct()
     in_force = (
         (F.col("user_id") == F.col("_holder")) & (month_of("timestamp") == F.col("_month"))
         & (F.col("purchase_date") <= F.col("timestamp")) & (F.col("timestamp") < F.col("expiry_date"))
@@ -136,7 +146,7 @@ def merchant_fee_ledger(spark: SparkSession, root: str) -> DataFrame:
     order = F.struct((-ntz_epoch_micros("expiry_date")).alias("_last"), "membership_id", "membership_type")
     best = F.min(F.when(F.col("_holder").isNotNull(), order)).alias("_best")
     charged = distinct.join(bought, in_force, "left").groupBy(*columns, "_copies").agg(best)
-    first_rates = cleaned["mdr_data"].groupBy("membership_type").agg(F.min_by("mdr_percentage", "row_id").alias("mdr_percentage"))
+    first_rates = rates.groupBy("membership_type").agg(F.min_by("mdr_percentage", "row_id").alias("mdr_percentage"))
     return (
         charged.select(*columns, "_copies", "_best.membership_id", "_best.membership_type").join(first_rates, "membership_type", "left")
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
@@ -157,3 +167,65 @@ rates AS (SELECT membership_type, arg_min(mdr_percentage, row_id) AS mdr_percent
 SELECT t.transaction_id, t.user_id, t.timestamp, t.transaction_amount, h.membership_id, h.membership_type, r.mdr_percentage,
        CAST(round(t.transaction_amount * r.mdr_percentage * 0.01, 3) AS DECIMAL(18,3)) AS mdr_fee
 FROM numbered t LEFT JOIN held h USING (n) LEFT JOIN rates r ON r.membership_type = h.membership_type"""
+
+
+# ---------------------------------------------------------------- customers over spans of months
+
+SKETCH_BITS = 14  # a standard error of 0.8 percent, in at most 16 KB a month
+
+
+def add_buyers(transactions: DataFrame, table: str) -> None:
+    """Add a summary of each month's buyers in newly arrived transactions to the stored table.
+
+    Summaries can be united, so those stored before stay as they are, and a month may
+    have several. Counting a transaction again changes nothing.
+    """
+    monthly = transactions.groupBy(month_of("timestamp").alias("month")).agg(F.hll_sketch_agg("user_id", SKETCH_BITS).alias("buyers"))
+    ensure_table(transactions.sparkSession, table, monthly.schema)
+    append_rows(monthly, table)
+
+
+def reach(summaries: DataFrame, longest: int = 12) -> DataFrame:
+    """Distinct buyers of the 1 to ``longest`` months up to each month, from monthly summaries alone."""
+    monthly = summaries.groupBy("month").agg(F.hll_union_agg("buyers").alias("buyers"))
+    later = monthly.select("buyers", "month", F.explode(F.sequence(F.lit(0), F.lit(longest - 1))).alias("_since"))
+    later = later.select("buyers", F.add_months("month", F.col("_since")).alias("last_month"), F.explode(F.sequence(F.col("_since") + 1, F.lit(longest))).alias("span_months"))
+    united = later.groupBy("last_month", "span_months").agg(F.hll_sketch_estimate(F.hll_union_agg("buyers")).cast("double").alias("buyers"))
+    return united.join(monthly.select(F.col("month").alias("last_month")), "last_month", "left_semi")
+
+
+def buyer_reach(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """How many different customers bought within the last 1 to 12 months, for every month.
+
+    Each month's buyers are summarised once and stored in ``table`` (a new one by default);
+    every span is answered from there.
+    """
+    table = table or f"{new_database(spark, 'buyer_reach')}.monthly_buyers"
+    add_buyers(clean_sources(spark, root)["transactions"], table)
+    return reach(spark.table(table))
+
+
+def membership_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """What holders of each membership type buy next, and how many days after expiry on average.
+
+    Purchases equal in all columns count once. The last purchase of a customer has a null
+    next type.
+    """
+    purchases = clean_sources(spark, root)["membership_purchases"].distinct()
+    in_order = Window.partitionBy("user_id").orderBy("purchase_date", "membership_id", "membership_type", "expiry_date")
+    following = purchases.select(
+        "membership_type", F.lead("membership_type").over(in_order).alias("next_membership_type"),
+        "expiry_date", F.lead("purchase_date").over(in_order).alias("_next"),
+    )
+    return following.groupBy("membership_type", "next_membership_type").agg(
+        F.count(F.lit(1)).alias("purchases"), F.avg(elapsed_days("expiry_date", "_next")).alias("avg_gap_days")
+    )
+
+
+MEMBERSHIP_TRANSITIONS_SQL = f"""
+WITH {CLEAN_SOURCES_SQL},
+placed AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY purchase_date, membership_id, membership_type, expiry_date) AS n
+           FROM (SELECT DISTINCT * FROM c_purchases))
+SELECT a.membership_type, b.membership_type AS next_membership_type, count(*) AS purchases,
+       avg(floor((epoch_us(b.purchase_date) - epoch_us(a.expiry_date)) / 86400000000.0)) AS avg_gap_days
+FROM placed a LEFT JOIN placed b ON b.user_id = a.user_id AND b.n = a.n + 1 GROUP BY 1, 2"""

@@ -46,9 +46,8 @@ from ledgerlake.operators.history import (
 )
 from ledgerlake.operators.periods import carry_forward, first_period, running
 from ledgerlake.schemas import DEPARTMENTS, EMPLOYEES, SALARIES
-from ledgerlake.session import new_workspace
 from ledgerlake.sources.delimited import load_csv_table
-from ledgerlake.sources.store import read_table, replace_table
+from ledgerlake.sources.store import new_database, replace_table
 from ledgerlake.sources.tables import SourceTables
 
 REPORT_DATE = dt.date(2025, 1, 1)
@@ -582,16 +581,16 @@ def cascade_delete(
 ) -> DataFrame:
     """Delete departments with their employees and those employees' salaries.
 
-    Writes the three remaining tables under ``target`` (a fresh folder under the
-    shared root by default) and returns the remaining salaries as read back.
+    Stores the three remaining tables in the database ``target`` (a new one by
+    default) and returns the remaining salaries as read back.
     """
     t = SourceTables(spark, root)
     ids = spark.createDataFrame([(int(i),) for i in department_ids], "id BIGINT")
     remaining = cascade_delete_tables({n: t[n] for n in ("departments", "employees", "salaries")}, ids)
-    target = target or new_workspace(spark, "cascade_delete")
+    target = target or new_database(spark, "cascade_delete")
     for name, df in remaining.items():
-        replace_table(df, f"{target}/{name}")
-    return read_table(spark, f"{target}/salaries")
+        replace_table(df, f"{target}.{name}")
+    return spark.table(f"{target}.salaries")
 
 
 WORKFORCE_SCHEMAS = {"departments": DEPARTMENTS, "employees": EMPLOYEES, "salaries": SALARIES}
@@ -601,15 +600,14 @@ def load_workforce(spark: SparkSession, csv_paths: dict[str, str], target: str)
     """Load the three comma-separated workforce files, parents before children.
 
     Fields map to the declared schemas by position and a field that does not
-    parse fails the load. Each typed table is written under ``target`` as it is
-    loaded, then the constraint violations are written to
-    ``target/constraint_report``; violations are reported, they do not stop the
+    parse fails the load. Each typed table is stored in the database ``target`` as it
+    is loaded, then the constraint violations as its table ``constraint_report``; violations are reported, they do not stop the
     load. Returns the loaded salaries as read back.
     """
     loaded = {}
     for name in ("departments", "employees", "salaries"):
-        loaded[name] = load_csv_table(spark, csv_paths[name], WORKFORCE_SCHEMAS[name], f"{target}/{name}")
-    replace_table(workforce_constraint_report_of(loaded), f"{target}/constraint_report")
+        loaded[name] = load_csv_table(spark, csv_paths[name], WORKFORCE_SCHEMAS[name], f"{target}.{name}")
+    replace_table(workforce_constraint_report_of(loaded), f"{target}.constraint_report")
     return loaded["salaries"]
 
 

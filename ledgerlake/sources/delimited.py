@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerlake.functions.scalars import split_string
-from ledgerlake.sources.store import read_table, replace_table
+from ledgerlake.sources.folders import publish
+from ledgerlake.sources.store import replace_table
 
 
 def load_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -36,39 +37,45 @@ def load_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def load_csv_table(spark: SparkSession, path: str, schema: StructType, target: str) -> DataFrame:
-    """Load a comma-separated file as :func:`load_csv` does, store it typed under ``target`` and read it back.
+    """Load a comma-separated file as :func:`load_csv` does, store it as the table ``target`` and return its rows.
 
     Storing parses every field, so one that does not parse fails the whole load and
-    leaves nothing visible.
+    leaves the table as it was.
     """
     replace_table(load_csv(spark, path, schema), target)
-    return read_table(spark, target)
+    return spark.table(target)
+
+
+# Text as people open it: quotes only where needed, nulls and empty texts as empty fields.
+CSV_OPTIONS = {
+    "quote": '"',
+    "escape": '"',
+    "emptyValue": "",
+    "dateFormat": "yyyy-MM-dd",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as comma-separated text with a header line, quoting only where needed.
+    """Write ``df`` as comma-separated text with a header line, to a folder that must not exist yet."""
+    df.write.options(header=True, **CSV_OPTIONS).csv(path)
 
-    Nulls and empty texts are empty fields, and times read ``yyyy-MM-dd HH:mm:ss``.
-    """
-    (
-        df.write.mode("errorifexists")
-        .option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("emptyValue", "")
-        .option("dateFormat", "yyyy-MM-dd")
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+
+def publish_csv(df: DataFrame, root: str, name: str) -> str:
+    """The same at ``<root>/<name>``, in place of the text published there before; returns the path."""
+    return publish(df.sparkSession, df.write.options(header=True, **CSV_OPTIONS), "csv", root, name)
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """The records of comma-separated files as text, one row each, without the header lines."""
-    lines = spark.read.text(path, lineSep="\n").withColumn("_first", F.col("_metadata.file_block_start") == 0)
-    header = lines.where("_first").select("value").first()
-    return lines.where(F.col("value") != F.lit(header.value if header else "")).select(F.col("value").alias("record"))
+    """The records of published text as ``record``, one row each, without the header lines.
+
+    Fields may hold line breaks, so the files are parsed and each record is put together
+    again by the rules it was written by.
+    """
+    fields = spark.read.options(header=True, multiLine=True, **CSV_OPTIONS).csv(path)
+    return fields.select(F.to_csv(F.struct(*[F.col(f"`{name}`") for name in fields.columns]), CSV_OPTIONS).alias("record"))
 
 
 def header_columns(header: str) -> list[str]:
@@ -108,18 +115,16 @@ def split_sheet(rows: DataFrame, headers: dict[str, list[str]], sheet: str) -> D
 
 
 def stage_sheets(rows: DataFrame, headers: dict[str, list[str]], target: str) -> dict[str, str]:
-    """Split every sheet and store it as a table named after the sheet under ``target``.
+    """Split every sheet and store it in the database ``target`` as a table named after the sheet.
 
     Each store replaces the earlier contents of that table; running twice gives
     the same tables. Lines of a sheet without a header fail the load before anything is
-    stored. Returns the table paths by sheet.
+    stored. Returns the tables' full names by sheet.
     """
     unknown = rows.where(~F.coalesce(F.col("sheet").isin(*headers), F.lit(False))).select("sheet").first()
     if unknown:
         raise ValueError(f"sheet {unknown.sheet!r} has lines but no header")
-    paths = {}
-    for sheet in sorted(headers):
-        path = f"{target}/{sheet}"
-        replace_table(split_sheet(rows, headers, sheet), path)
-        paths[sheet] = path
-    return paths
+    tables = {sheet: f"{target}.{sheet}" for sheet in sorted(headers)}
+    for sheet, name in tables.items():
+        replace_table(split_sheet(rows, headers, sheet), name)
+    return tables

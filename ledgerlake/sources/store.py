@@ -1,159 +1,49 @@
-"""Published tables as folders of committed versions.
+"""Published tables in Spark's catalog, under names like ``staging.users``.
 
-A table lives in a folder. Each write adds a numbered version folder beside the
-earlier ones and never touches them::
-
-    <table>/v=0000000001.replace/   part-*.parquet, _SUCCESS
-    <table>/v=0000000002.append/    part-*.parquet, _SUCCESS
-
-A version counts once Spark's job commit has written its ``_SUCCESS`` marker,
-so a write that dies half-way is simply not visible. Reading a table gives the
-latest committed ``replace`` version plus the committed ``append`` versions
-after it. Replacing therefore never deletes earlier files, and a failed write
-can be retried without cleaning up. One writer per table is assumed.
+Replacing a table stores the new rows under a name of their own and then gives them the
+table's name. A write that fails leaves the table as it was, and a job that still reads
+the earlier rows can finish: their files stay where they are.
 """
 
 from __future__ import annotations
 
-import re
-from dataclasses import dataclass
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-_VERSION_RE = re.compile(r"^v=(\d{10})\.(replace|append)$")
-SUCCESS_MARKER = "_SUCCESS"
-
-
-def _hadoop_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs, hpath
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _hadoop_path(spark, path)
-    return bool(fs.exists(hpath))
-
-
-def list_subfolders(spark: SparkSession, path: str) -> list[str]:
-    """Names of the folders directly below ``path``; empty when it is missing."""
-    fs, hpath = _hadoop_path(spark, path)
-    if not fs.exists(hpath):
-        return []
-    return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
-
-
-def is_committed(spark: SparkSession, folder: str) -> bool:
-    return path_exists(spark, f"{folder}/{SUCCESS_MARKER}")
-
-
-def committed_subfolders(spark: SparkSession, path: str, pattern: str = "*") -> set[str]:
-    """Names of the subfolders of ``path`` matching ``pattern`` that hold a commit marker.
-
-    One glob listing, however many subfolders there are.
-    """
-    fs, hpath = _hadoop_path(spark, f"{path}/{pattern}/{SUCCESS_MARKER}")
-    found = fs.globStatus(hpath)
-    return {st.getPath().getParent().getName() for st in found} if found else set()
-
-
-def existing_subfolders(spark: SparkSession, path: str, pattern: str) -> set[str]:
-    """Names of the subfolders of ``path`` under which ``pattern``'s last part exists."""
-    fs, hpath = _hadoop_path(spark, f"{path}/{pattern}")
-    found = fs.globStatus(hpath)
-    return {st.getPath().getParent().getName() for st in found} if found else set()
+from ledgerlake.session import new_workspace
 
 
-@dataclass(frozen=True)
-class Version:
-    number: int
-    kind: str
-    path: str
+def new_database(spark: SparkSession, purpose: str) -> str:
+    """An empty database for one run of ``purpose``, stored beneath the shared folder; returns its name."""
+    name = f"{purpose}_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE DATABASE {name} LOCATION '{new_workspace(spark, purpose)}'")
+    return name
 
 
-def versions(spark: SparkSession, table_path: str, committed_only: bool = True) -> list[Version]:
-    committed = committed_subfolders(spark, table_path, "v=*") if committed_only else None
-    out = []
-    for name in list_subfolders(spark, table_path):
-        m = _VERSION_RE.match(name)
-        if not m:
-            continue
-        if committed is not None and name not in committed:
-            continue
-        out.append(Version(int(m.group(1)), m.group(2), f"{table_path}/{name}"))
-    return sorted(out, key=lambda v: v.number)
-
-
-def _next_version_path(spark: SparkSession, table_path: str, kind: str) -> str:
-    # Failed attempts keep their number too, so a new attempt never reuses a folder.
-    taken = [v.number for v in versions(spark, table_path, committed_only=False)]
-    return f"{table_path}/v={max(taken, default=0) + 1:010d}.{kind}"
-
-
-def table_exists(spark: SparkSession, table_path: str) -> bool:
-    return any(v.kind == "replace" for v in versions(spark, table_path))
-
-
-def live_version_paths(spark: SparkSession, table_path: str) -> list[str]:
-    """Folders that make up the table's current contents."""
-    committed = versions(spark, table_path)
-    base = [i for i, v in enumerate(committed) if v.kind == "replace"]
-    if not base:
-        return []
-    return [v.path for v in committed[base[-1]:]]
-
-
-def read_table(spark: SparkSession, table_path: str, schema: StructType | None = None) -> DataFrame:
-    """The table's current rows; raises ``FileNotFoundError`` if it was never written."""
-    paths = live_version_paths(spark, table_path)
-    if not paths:
-        raise FileNotFoundError(f"no committed table at {table_path}")
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(*paths)
-
-
-def replace_table(df: DataFrame, table_path: str, partition_by: list[str] | None = None) -> str:
-    """Make ``df`` the table's whole contents; returns the new version folder.
-
-    ``partition_by`` lays the version out in one folder per value, so readers
-    filtering on those columns read only the matching folders.
-    """
-    target = _next_version_path(df.sparkSession, table_path, "replace")
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
-    return target
-
-
-def append_rows(df: DataFrame, table_path: str) -> str:
-    """Append ``df`` to an existing table, matching columns by name.
-
-    Existing files are not rewritten; the batch lands in its own version.
-    """
+def replace_table(df: DataFrame, name: str) -> None:
+    """Make ``df`` the whole contents of the table ``name`` (``database.table``), whatever it held before."""
     spark = df.sparkSession
-    if not table_exists(spark, table_path):
-        raise FileNotFoundError(f"cannot append: no table at {table_path}")
-    current = read_table(spark, table_path)
-    missing = set(current.columns) - set(df.columns)
-    extra = set(df.columns) - set(current.columns)
+    written = f"{name}_{uuid.uuid4().hex[:12]}"
+    database, table = written.split(".")
+    # With a path of its own the table is external: dropping its name later removes no file.
+    df.write.option("path", f"{spark.catalog.getDatabase(database).locationUri}/{table}").saveAsTable(written)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"ALTER TABLE {written} RENAME TO {name}")
+
+
+def append_rows(df: DataFrame, name: str) -> None:
+    """Append ``df`` to an existing table, matching columns by name; rows already there are not rewritten."""
+    table = df.sparkSession.table(name)
+    missing, extra = set(table.columns) - set(df.columns), set(df.columns) - set(table.columns)
     if missing or extra:
         raise ValueError(f"batch columns differ from the table: missing {missing}, extra {extra}")
-    aligned = df.select(*[df[c].cast(current.schema[c].dataType).alias(c) for c in current.columns])
-    target = _next_version_path(spark, table_path, "append")
-    aligned.write.mode("errorifexists").parquet(target)
-    return target
-
+    df.select(*table.columns).write.insertInto(name)
 
-def ensure_table(spark: SparkSession, table_path: str, schema: StructType) -> DataFrame:
-    """Create an empty table with ``schema`` unless one exists; return its rows.
 
-    An existing table is left exactly as it is.
-    """
-    if not table_exists(spark, table_path):
-        replace_table(spark.createDataFrame([], schema), table_path)
-    return read_table(spark, table_path, schema)
+def ensure_table(spark: SparkSession, name: str, schema: StructType) -> DataFrame:
+    """Create an empty table with ``schema`` unless one exists, which then stays as it is; return its rows."""
+    if not spark.catalog.tableExists(name):
+        replace_table(spark.createDataFrame([], schema), name)
+    return spark.table(name)

@@ -7,14 +7,15 @@ parse fail the query). Running results live in Spark's checkpointed state
 store, so a restart resumes from the last committed batch and neither loses
 nor double counts a row.
 
-Each micro-batch writes only the keys it changed (update mode) to its own
-folder ``<output>/batch_id=<n>``; a replayed batch writes its folder again
-under a new version, so the output is idempotent. The current result is the
-latest row per key across batches (:func:`latest_changes`).
+Each micro-batch stores the keys it changed (update mode), with their whole new
+values, under its number. The current result is the latest row per key across batches
+(:func:`latest_changes`), so a batch that is repeated after a stop changes nothing.
+:func:`fold_changes` puts the batches of a long-running stream together.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,7 @@ from ledgerlake.functions.scalars import event_time
 from ledgerlake.operators.cleaning import clean_source
 from ledgerlake.schemas import COMMERCE_SOURCES
 from ledgerlake.session import new_workspace
-from ledgerlake.sources.store import live_version_paths, list_subfolders, replace_table
+from ledgerlake.sources.folders import names_like, path_exists
 
 
 def read_source_stream(
@@ -72,6 +73,14 @@ def latest_activity_updates(activity: DataFrame) -> DataFrame:
     )
 
 
+def activity_state_updates(activity: DataFrame) -> DataFrame:
+    """Each user's number of activity rows, next to the latest activity as in :func:`latest_activity_updates`."""
+    order = F.struct("activity_date", F.negative("activity_id").alias("_tie"), "activity_type")
+    return activity.groupBy("user_id").agg(F.count(F.lit(1)).alias("activity_rows"), F.max(order).alias("_best")).select(
+        "user_id", "activity_rows", F.col("_best.activity_type").alias("last_activity"), F.col("_best.activity_date").alias("last_activity_date")
+    )
+
+
 def daily_revenue_updates(transactions: DataFrame, lateness: str = "31 days") -> DataFrame:
     """Count and exact amount per zoneless calendar day.
 
@@ -89,18 +98,14 @@ def daily_revenue_updates(transactions: DataFrame, lateness: str = "31 days") ->
     return per_day.select(day.alias("day"), "transaction_count", "total_amount")
 
 
-def run_to_end(updates: DataFrame, output: str, checkpoint: str) -> None:
-    """Process everything available now, writing each batch's changed rows.
+def run_batches(stream: DataFrame, write_batch: Callable[[DataFrame, int], None], checkpoint: str, mode: str = "append") -> None:
+    """Process everything available now, one call of ``write_batch`` for each batch.
 
-    Progress and state are kept under ``checkpoint``; calling again after a stop
-    resumes from the last committed batch.
+    Progress and state are kept under ``checkpoint``; calling again after a stop resumes
+    from the last committed batch, which may then be written a second time.
     """
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        replace_table(batch.withColumn("_batch", F.lit(batch_id).cast("bigint")), f"{output}/batch_id={batch_id:012d}")
-
     query = (
-        updates.writeStream.outputMode("update")
+        stream.writeStream.outputMode(mode)
         .foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -109,21 +114,64 @@ def run_to_end(updates: DataFrame, output: str, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def latest_changes(spark: SparkSession, output: str, keys: list[str], schema_of: DataFrame) -> DataFrame:
-    """The current result: for each key, its row from the latest batch that changed it."""
-    paths = []
-    for name in list_subfolders(spark, output):
-        if name.startswith("batch_id="):
-            paths.extend(live_version_paths(spark, f"{output}/{name}"))
-    schema = schema_of.withColumn("_batch", F.lit(0).cast("bigint")).schema
-    if not paths:
+def run_to_end(updates: DataFrame, output: str, checkpoint: str) -> None:
+    """Process everything available now, storing each batch's changed rows under ``output``."""
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch", F.lit(batch_id)).write.partitionBy("batch").mode("append").parquet(f"{output}/changes")
+
+    run_batches(updates, write_batch, checkpoint, "update")
+
+
+def folded_through(spark: SparkSession, output: str) -> tuple[int, str | None]:
+    """The last batch of the latest fold, and the fold's folder; -1 and null without one."""
+    if not path_exists(spark, f"{output}/folds"):
+        return -1, None
+    last = spark.read.schema("through long, folder string").json(f"{output}/folds").orderBy(F.desc("through"), "folder").first()
+    return (last.through, last.folder) if last else (-1, None)
+
+
+def latest_changes(spark: SparkSession, output: str, keys: list[str], schema_of: DataFrame, through: int | None = None) -> DataFrame:
+    """The current result: for each key, its row from the latest batch that changed it.
+
+    Reads the latest fold and the batches after it, up to ``through`` if given.
+    """
+    folded, folder = folded_through(spark, output)
+    batches = [int(name.partition("=")[2]) for name in names_like(spark, f"{output}/changes/batch=*")]
+    paths = [f"{output}/changes/batch={x}" for x in sorted(batches) if x > folded and (through is None or x <= through)]
+    parts = []
+    if folder:
+        parts.append(spark.read.schema(schema_of.schema).parquet(f"{output}/{folder}").withColumn("batch", F.lit(folded).cast("bigint")))
+    if paths:
+        schema = schema_of.withColumn("batch", F.lit(0).cast("bigint")).schema
+        parts.append(spark.read.schema(schema).option("basePath", f"{output}/changes").parquet(*paths))
+    if not parts:
         return spark.createDataFrame([], schema_of.schema)
-    rows = spark.read.schema(schema).parquet(*paths)
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     value_cols = [c for c in schema_of.columns if c not in keys]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*value_cols), F.col("_batch")).alias("_row"))
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*value_cols), F.col("batch")).alias("_row"))
     return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in value_cols])
 
 
+def fold_changes(spark: SparkSession, output: str, keys: list[str], schema_of: DataFrame, ended: bool = True) -> int | None:
+    """Put the stored output of all finished batches into one, so that reads no longer open them.
+
+    The stream goes on from where it was, since its progress and state lie elsewhere. The
+    fold counts once its name is noted, in one small file; a stop before that changes
+    nothing, and readers use either the batches or their fold. While the stream is
+    running, say ``ended=False``: its newest batch may be half written and stays as it is.
+    Returns the last batch folded, or null where there was nothing to fold.
+    """
+    batches = [int(name.partition("=")[2]) for name in names_like(spark, f"{output}/changes/batch=*")]
+    through = max(batches, default=-1) - (0 if ended else 1)
+    if through <= folded_through(spark, output)[0]:
+        return None
+    folder = f"fold-{through}-{uuid.uuid4().hex[:8]}"
+    latest_changes(spark, output, keys, schema_of, through).write.parquet(f"{output}/{folder}")
+    spark.createDataFrame([(through, folder)], "through long, folder string").coalesce(1).write.mode("append").json(f"{output}/folds")
+    return through
+
+
 StreamBuilder = Callable[[DataFrame], DataFrame]
 
 

@@ -114,10 +114,11 @@ def test_packed_line_wider_than_header_fails(spark):
 
 def test_lines_of_a_sheet_without_a_header_fail(spark, scratch):
     from ledgerlake.sources.delimited import stage_sheets
+    from ledgerlake.sources.store import new_database
 
     lines = spark.createDataFrame([("a", "1,2"), ("b", "3")], "sheet string, packed string")
     with pytest.raises(ValueError, match="'b'"):
-        stage_sheets(lines, {"a": ["x", "y"]}, scratch)
+        stage_sheets(lines, {"a": ["x", "y"]}, new_database(spark, "sheets"))
 
 
 def test_a_source_can_name_its_timestamp_layout(spark):

@@ -58,6 +58,44 @@ def test_latest_activity_stream_resumes_after_a_stop(spark, data_dir, scratch):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, batch.collect()))
 
 
+def test_folds_between_batches_change_no_result(spark, data_dir, scratch):
+    source, ws = f"{scratch}/source", f"{scratch}/ws"
+    output, keys = f"{ws}/output", ["user_id"]
+    split_into_files(data_dir, f"{scratch}/more", "user_activity", 6)
+    os.makedirs(f"{source}/user_activity.parquet")
+    for first in (3, 0):  # the earlier rows arrive last, after a fold
+        for i in range(first, first + 3):
+            os.link(f"{scratch}/more/user_activity.parquet/part-{i:03d}.parquet", f"{source}/user_activity.parquet/part-{i:03d}.parquet")
+        got = S.run_stream(spark, source, "user_activity", S.activity_state_updates, keys, ws, 1)
+        before = sorted(map(tuple, got.collect()))
+        through = S.fold_changes(spark, output, keys, got)
+        assert through == 5 - first and S.fold_changes(spark, output, keys, got) is None
+        folded = S.latest_changes(spark, output, keys, got)
+        assert sorted(map(tuple, folded.collect())) == before
+        assert not [x for x in folded.inputFiles() if "/changes/" in x]
+    batch = S.activity_state_updates(clean_sources(spark, f"{data_dir}/sf0.01")["user_activity"])
+    assert before == sorted(map(tuple, batch.collect()))
+
+
+def test_a_stop_during_a_fold_and_a_repeated_batch_lose_nothing(spark, scratch):
+    schema = spark.createDataFrame([], "user_id long, n long")
+
+    def store(batch, rows):
+        spark.createDataFrame([(*row, batch) for row in rows], "user_id long, n long, batch long").write.partitionBy("batch").mode("append").parquet(f"{scratch}/changes")
+
+    def result():
+        return sorted(map(tuple, S.latest_changes(spark, scratch, ["user_id"], schema).collect()))
+
+    store(0, [(1, 1), (2, 1)])
+    store(1, [(1, 2)])
+    spark.createDataFrame([(9, 9)], "user_id long, n long").write.parquet(f"{scratch}/fold-1-stopped")  # written, but never noted
+    assert result() == [(1, 2), (2, 1)]
+    assert S.fold_changes(spark, scratch, ["user_id"], schema, ended=False) == 0
+    store(1, [(1, 2), (3, 5)])  # the newest batch had been half written and is repeated
+    assert result() == [(1, 2), (2, 1), (3, 5)]
+    assert S.fold_changes(spark, scratch, ["user_id"], schema) == 1 and result() == [(1, 2), (2, 1), (3, 5)]
+
+
 @pytest.mark.parametrize("query", [S.user_spend_stream, S.latest_activity_stream, S.daily_revenue_stream])
 def test_streams_read_single_files_and_fail_without_the_table(spark, data_dir, scratch, query):
     assert query(spark, f"{data_dir}/sf0.001", f"{scratch}/ws").count() > 0

@@ -130,9 +130,10 @@ def test_a_malformed_field_fails_the_whole_load(spark, scratch, line):
 
     from ledgerlake.schemas import EMPLOYEES
     from ledgerlake.sources.delimited import load_csv_table
+    from ledgerlake.sources.store import new_database
 
     # Made-up lines for the test.
     with open(f"{scratch}/in.csv", "w") as out:
         out.write("a,b,c,d,e\n7,Bo,2,3,2020-01-01\n" + line + "\n")
     with pytest.raises((PySparkException, Py4JError)):
-        load_csv_table(spark, f"{scratch}/in.csv", EMPLOYEES, f"{scratch}/out").count()
+        load_csv_table(spark, f"{scratch}/in.csv", EMPLOYEES, f"{new_database(spark, 'load')}.out").count()
