@@ -15,7 +15,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
+BATCH_ROWS = 1000
 BLOCK_BYTES = 1 << 19
 _STEP = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
 _GRAM = np.uint64(0xD6E8FEB86659FD93)
@@ -42,6 +44,18 @@ class Words(NamedTuple):
     offsets: np.ndarray
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session hand texts to Python in batches of at most :data:`BATCH_ROWS`.
+
+    A batch is held several times over, in the JVM and by each Python worker of a task, so
+    Spark's usual 10,000 texts take most of a small executor's memory. The setting stays,
+    since results are computed when they are read.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= BATCH_ROWS:
+        spark.conf.set(name, BATCH_ROWS)
+
+
 def text_blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[Block]:
     """The texts as UTF-8 bytes, a null text as an empty one."""
     column = pc.fill_null(texts.cast(pa.large_binary()), b"")

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.blocks import Block, document_of, gram_hashes, mixed, text_blocks, words
+from ledgerlake.llm.blocks import Block, document_of, gram_hashes, limit_batches, mixed, text_blocks, words
 from ledgerlake.llm.components import components
 from ledgerlake.llm.sieves import may_match, sieve_of
 from ledgerlake.session import new_workspace
@@ -252,6 +252,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     of closer pairs, fewer.
     """
     spark = docs.sparkSession
+    limit_batches(spark)
     store = f"{new_workspace(spark, 'signatures')}/rows"
     signed_documents(docs, shingle_words).write.parquet(store)
     signed = spark.read.parquet(store)

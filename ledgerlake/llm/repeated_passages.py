@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.blocks import Words, document_of, run_hashes, text_blocks, words
+from ledgerlake.llm.blocks import Words, document_of, limit_batches, run_hashes, text_blocks, words
 from ledgerlake.llm.minimizers import window_paths
 from ledgerlake.llm.sieves import may_match, passes, sieve_of
 from ledgerlake.session import new_workspace
@@ -108,6 +108,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     lose words nor make others lose any; a null text has no words.
     """
     spark = docs.sparkSession
+    limit_batches(spark)
     # Rows that share an id are told apart by their texts.
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("version"))
     store = f"{new_workspace(spark, 'paths')}/copies"
