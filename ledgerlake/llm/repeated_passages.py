@@ -129,10 +129,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
         .groupBy("path").agg(F.bit_or(F.expr("shiftleft(1, place)")).alias("mask"))
     )
     settled = compacted.select("path", "first_id").join(opened, "path", "left")
-    whole = F.expr("shiftleft(1, size(edges)) - 1")
+    whole = F.expr("shiftleft(1, size(edges)) - 1").alias("whole")  # before the join, which then moves no edges
     removals = (
-        paths.join(settled, "path")
-        .select("doc_id", "version", "start", F.when(F.col("doc_id") > F.col("first_id"), whole).otherwise(F.coalesce("mask", F.lit(0))).alias("mask"))
+        paths.select("path", "doc_id", "version", "start", whole).join(settled, "path")
+        .select("doc_id", "version", "start", F.when(F.col("doc_id") > F.col("first_id"), F.col("whole")).otherwise(F.coalesce("mask", F.lit(0))).alias("mask"))
         .where("mask <> 0").groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", "mask")).alias("removals"))
         .withColumn("copy", F.lit(False))
     )
