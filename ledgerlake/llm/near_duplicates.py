@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.blocks import Block, document_of, gram_hashes, limit_batches, mixed, text_blocks, words
 from ledgerlake.llm.components import components
-from ledgerlake.llm.sieves import may_match, sieve_of
+from ledgerlake.llm.sieves import passes, sieve_of
 from ledgerlake.session import new_workspace
 
 CHUNKS, CHUNK_SYMBOLS = 8, 6
@@ -216,12 +216,14 @@ def confirmed_links(docs: DataFrame, members: DataFrame, shingle_words: int, per
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            # Tested here and not in a filter, which would take a second Python worker.
+            batch = batch.filter(pa.array(passes(sieve, batch.column("hash").to_numpy())))
             for block in text_blocks(batch.column("text")):
                 hashes, offsets = shingle_sets(block, shingle_words)
                 rows = [hashes[a:b].tobytes() for a, b in zip(offsets, offsets[1:])]
                 yield pa.RecordBatch.from_arrays([batch.column("id")[block.first : block.last], pa.array(rows, pa.binary())], ["id", "hashes"])
 
-    texts = docs.select(F.col("doc_id").alias("id"), "text").where("id is not null").where(may_match(sieve, F.xxhash64("id")))
+    texts = docs.where("doc_id is not null").select(F.col("doc_id").alias("id"), "text", F.xxhash64("doc_id").alias("hash"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     rows = (
         texts.mapInArrow(sets, "id long, hashes binary").join(placed, "id").withColumn("other", other)
