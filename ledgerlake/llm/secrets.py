@@ -9,10 +9,11 @@ span there.
 from __future__ import annotations
 
 import base64
+import codecs
 import re
 import zlib
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -39,7 +40,8 @@ ENCODED = re.compile(
     r"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/_-]{22,}+|[A-Za-z0-9+/_-]++(?=[^\S\n]*\n))(?:[^\S\n]*+\n[^\S\n]*+[A-Za-z0-9+/_-]++)*+={0,2}"
 )
 STANDARD = str.maketrans("-_", "+/")
-MOST_UNPACKED = 64 << 20  # bytes of one compressed fragment; guards a task against decompression bombs
+PIECE_BYTES = 4 << 20  # compressed data are unpacked and searched in pieces of this size
+OVERLAP = 1 << 16  # characters that neighbouring pieces share, for secrets across their border
 
 
 class Layer(NamedTuple):
@@ -111,28 +113,52 @@ def may_begin(data: bytes) -> bool:
         return error.reason == "unexpected end of data" and is_text(data[: error.start].decode())
 
 
-def plain(data: memoryview) -> tuple[str, int]:
-    """The text in decoded base64, unpacked if it is compressed, and how many bytes it took.
+def unpacked(data: memoryview) -> Iterator[tuple[str, int]]:
+    """The text of compressed data in overlapping pieces, each with the number of bytes read so far.
 
-    If the data are no text, the text is empty and the number that of the first byte known to spoil it.
+    Members that follow one another, as in joined gzip files, are one text. What is
+    broken or no text ends it.
     """
+    decode = codecs.getincrementaldecoder("utf-8")().decode
+    rest, tail = bytes(data), ""
+    while is_compressed(rest):
+        unpacker = zlib.decompressobj(zlib.MAX_WBITS | 32)
+        while not unpacker.eof:
+            try:
+                piece = unpacker.decompress(rest, PIECE_BYTES)
+                text = decode(piece)
+            except (zlib.error, UnicodeDecodeError):
+                return
+            rest = unpacker.unconsumed_tail
+            if not is_text(text) or not piece and not unpacker.eof:
+                return
+            if text:
+                yield tail + text, len(data) - len(rest) - len(unpacker.unused_data)
+                tail = (tail + text)[-OVERLAP:]
+        rest = unpacker.unused_data
+
+
+def plain(data: memoryview) -> tuple[Iterable[str], int]:
+    """The text in decoded base64, in pieces if it is compressed, and how many bytes it took.
+
+    If the data are no text, there is none and the number is that of the first byte known to spoil it.
+    """
+    if is_compressed(bytes(data[:2])):
+        used = 0
+        for _, used in unpacked(data):
+            pass
+        return (text for text, _ in unpacked(data)) if used else (), used
     try:
-        if is_compressed(bytes(data[:2])):
-            unpacker = zlib.decompressobj(zlib.MAX_WBITS | 32)
-            text = unpacker.decompress(data, MOST_UNPACKED).decode()
-            return (text, len(data) - len(unpacker.unused_data)) if is_text(text) else ("", 0)
         text = str(data, "utf-8")
-    except zlib.error:
-        return "", 0
     except UnicodeDecodeError as error:
-        return "", 0 if is_compressed(bytes(data[:2])) else error.start
+        return (), error.start
     if is_text(text):
-        return text, len(data)
-    return "", len(text[: next(i for i, character in enumerate(text) if not is_text(character))].encode())
+        return (text,) if text else (), len(data)
+    return (), len(text[: next(i for i, character in enumerate(text) if not is_text(character))].encode())
 
 
-def encoded_texts(run: str) -> Iterator[tuple[int, int, str]]:
-    """``(start, end, text)`` of every base64 text in a match of ``ENCODED``.
+def encoded_texts(run: str) -> Iterator[tuple[int, int, Iterable[str]]]:
+    """``(start, end, pieces)`` of every base64 text in a match of ``ENCODED``.
 
     A text starts with a line or, as after a path, behind a sign that is no letter or
     digit. Wrapped, it has lines of one width, of which the last may be shorter.
@@ -169,11 +195,11 @@ def encoded_texts(run: str) -> Iterator[tuple[int, int, str]]:
                 tail = letters[bounds[last] - rest : bounds[last]] + "=" * (4 - rest)
                 if base64.b64encode(base64.b64decode(tail)).decode() != tail:
                     continue
-            text, used = plain(aligned[shift][first : first + size * 3 // 4])
-            if not text:
+            pieces, used = plain(aligned[shift][first : first + size * 3 // 4])
+            if pieces == ():
                 spoiled[shift] = first + used
             elif last == full or last == line + 1 or -(-used * 4 // 3) > bounds[last - 1] - start:  # else compressed data end before the last line
-                yield lines[line][0] + start - bounds[line], len(run) if last == len(lines) else lines[last - 1][1], text
+                yield lines[line][0] + start - bounds[line], len(run) if last == len(lines) else lines[last - 1][1], pieces
                 done = bounds[last]
                 break
 
@@ -187,9 +213,10 @@ def unwrapped(layer: Layer) -> Iterator[Layer]:
     for found in ENCODED.finditer(layer.text):
         if len(found[0]) < LEAST_ENCODED:
             continue
-        for first, last, text in encoded_texts(found[0]):
+        for first, last, pieces in encoded_texts(found[0]):
             start, end = layer.source(found.start() + first, found.start() + last)
-            yield Layer(text, np.full(len(text), start), np.full(len(text), end), layer.depth + 1)
+            for text in pieces:
+                yield Layer(text, np.broadcast_to(start, len(text)), np.broadcast_to(end, len(text)), layer.depth + 1)
 
 
 def find_secrets(text: str) -> list[tuple[int, int, int, int]]:
@@ -199,17 +226,21 @@ def find_secrets(text: str) -> list[tuple[int, int, int, int]]:
     text came up before at the same place is not opened again.
     """
     found: dict[tuple[int, int, int], int] = {}
-    work, seen = [Layer(text, None, None, 0)], set()
+    seen: dict[tuple[int, int], int] = {}
+    work = [iter([Layer(text, None, None, 0)])]  # only one layer of each depth is held at a time
     while work:
-        layer = work.pop(0)
+        layer = next(work[-1], None)
+        if layer is None:
+            work.pop()
+            continue
+        key = hash(layer.text), 0 if layer.starts is None or not layer.text else int(layer.starts[0])
+        if seen.get(key, layer.depth + 1) <= layer.depth:
+            continue
+        seen[key] = layer.depth
         for kind, start, end in matches(layer.text):
             start, end = layer.source(start, end)
-            found.setdefault((start, kind, end), layer.depth)
-        for below in unwrapped(layer):
-            key = (below.text, int(below.starts[0]) if len(below.text) else 0)
-            if key not in seen:
-                seen.add(key)
-                work.append(below)
+            found[start, kind, end] = min(layer.depth, found.get((start, kind, end), layer.depth))
+        work.append(unwrapped(layer))
     return [(*span, depth) for span, depth in sorted(found.items())]
 
 

@@ -24,7 +24,6 @@ from ledgerlake.llm.learning import in_fold, labelled_sample
 from ledgerlake.session import shared_root
 
 STEM_BYTES = (4, 6)
-MOST_STEMS = 65_536  # capacity of the model, which every task receives
 GAP_COST = 0.1  # what a word without a score takes off a passage
 SEARCH_SPACE = 0.1  # the constant K of the extreme-value law, for which any small value serves
 EVIDENCE_STEP, EVIDENCE_STEPS = 0.25, 400
@@ -84,8 +83,8 @@ def stem_counts(docs: DataFrame) -> DataFrame:
 def stem_scores(counts: DataFrame, prior_share: float = 0.1, least_z: float = 3.0) -> tuple[np.ndarray, np.ndarray, float]:
     """Stems that toxic documents favour beyond chance, their log-odds, and the decay rate of chance scores.
 
-    The prior is worth ``prior_share`` of the labelled words, spread as the whole corpus is. Should more stems
-    pass than the model holds, those with the greatest z-scores stay.
+    The prior is worth ``prior_share`` of the labelled words, spread as the whole corpus is. All stems that pass
+    are kept; as they must be frequent in toxic labelled documents, whose number is bounded, they stay few.
     """
     total, toxic, clean = (float(x or 0) for x in counts.agg(F.sum("total"), F.sum("toxic"), F.sum("clean")).first())
     if not toxic or not clean:
@@ -98,7 +97,6 @@ def stem_scores(counts: DataFrame, prior_share: float = 0.1, least_z: float = 3.
         counts.where("toxic > 0")
         .select("stem", odds.alias("odds"), (odds / F.sqrt(1 / in_toxic + 1 / in_clean)).alias("z"), (in_clean / (clean + prior_words)).alias("share"))
         .where((F.col("z") >= least_z) & (F.col("odds") > 1))
-        .orderBy(F.desc("z"), "stem").limit(MOST_STEMS)
         .toPandas()
     )
     stems, scores, shares = chosen["stem"].to_numpy(np.int64).view(np.uint64), chosen["odds"].to_numpy(float), chosen["share"].to_numpy(float)

@@ -146,3 +146,17 @@ def test_neighbours_against_brute_force(spark, monkeypatch):
     assert neighbours.nearest_neighbours(rows.where("false"), F.col("vec_id") % 20 == 0).count() == 0
     few = neighbours.nearest_neighbours(rows.where("vec_id in (0, 1, 2)"), F.col("vec_id") == 0).collect()
     assert len(few) == 2
+
+
+def test_compressed_data_are_searched_to_their_end(monkeypatch):
+    # Made-up credentials for the test.
+    word, secret = "plain words é ", "token=abcdefghij0123456789"
+    monkeypatch.setattr(secrets, "PIECE_BYTES", 1000)
+    monkeypatch.setattr(secrets, "OVERLAP", 100)
+    for before in (0, 50, 66, 70, 71, 500):  # also across the border of two pieces, and with a letter cut in two
+        behind = gzip.compress((word * before + secret + " " + word * 90).encode(), mtime=0)
+        joined = gzip.compress((word * 90).encode(), mtime=0) + behind
+        for data in (behind, joined):
+            encoded = base64.b64encode(data).decode()
+            found = secrets.find_secrets(f"see {encoded} there")
+            assert [(start, kind, end) for start, kind, end, _ in found if kind == 0] == [(4, 0, 4 + len(encoded))]
