@@ -134,3 +134,14 @@ def test_a_source_can_name_its_timestamp_layout(spark):
     bad = spark.createDataFrame([("1", "2", "login", "2024-12-31 08:05:00")], columns)
     with pytest.raises(PySparkException):
         clean_source(bad, spec).collect()
+
+
+def test_user_profile_stores_the_rows_set_aside(spark, data_dir):
+    from ledgerlake.plans.commerce import clean_sources, user_profile, users_set_aside
+    from ledgerlake.sources.store import new_database
+
+    target = new_database(spark, "profile")
+    profile = user_profile(spark, f"{data_dir}/odd", target)
+    expected = users_set_aside(clean_sources(spark, f"{data_dir}/odd")["users"]).collect()
+    assert sorted(map(str, spark.table(f"{target}.users_set_aside").collect())) == sorted(map(str, expected))
+    assert profile.count() == profile.select("user_id").distinct().count()
