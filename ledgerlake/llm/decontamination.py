@@ -137,12 +137,31 @@ def longest_overlap(equal: np.ndarray, share: float) -> tuple[int, int, int]:
     return int(hits[first[best]]), int(hits[best] + 1), best - int(first[best]) + 1
 
 
+def overlaps(equal: np.ndarray, share: float, least_words: int) -> list[tuple[int, int, int]]:
+    """All passages of one alignment, each as :func:`longest_overlap` gives it.
+
+    The longest comes first, then the longest of what is left on either side of it, and
+    so on, as long as they span ``least_words`` words.
+    """
+    left, found = [(0, len(equal))], []
+    while left:
+        low, high = left.pop()
+        if high - low < least_words:
+            continue
+        first, end, count = longest_overlap(equal[low:high], share)
+        if end - first >= least_words:
+            found.append((low + first, low + end, count))
+            left += [(low, low + first), (low + end, high)]
+    return found
+
+
 def benchmark_overlaps(docs: DataFrame, items: DataFrame, least_words: int = 13, share: float = 0.8) -> DataFrame:
     """Passages that documents share with benchmark items.
 
     Returns one row per passage: ``doc_id, item_id``, the document's word range
     ``start`` to ``end``, and ``equal_words``. A passage spans ``least_words`` words or
-    more, of which at least ``share`` are equal. From 13 words and a share of 0.8 on, none
+    more, of which at least ``share`` are equal; an item whose middle was replaced gives one
+    passage for each end. From 13 words and a share of 0.8 on, none
     is missed; below, some have no seed. Words lie between white space, with A-Z in lower case. Null texts count as
     empty, null ids stay null, and of repeated items each is reported.
     """
@@ -168,8 +187,7 @@ def benchmark_overlaps(docs: DataFrame, items: DataFrame, least_words: int = 13,
                 own, other = np.frombuffer(own, np.uint64), np.frombuffer(other, np.uint64)
                 low = max(shift, 0)
                 size = min(len(own) - low, len(other) - (low - shift))
-                first, end, equal = longest_overlap(own[low : low + size] == other[low - shift : low - shift + size], share)
-                if end - first >= least_words:
+                for first, end, equal in overlaps(own[low : low + size] == other[low - shift : low - shift + size], share, least_words):
                     kept.append(i)
                     rows.append((start + low + first, start + low + end, equal))
             values = np.array(rows, np.int64).reshape(-1, 3).T

@@ -67,6 +67,47 @@ def test_longest_overlap_equals_brute_force():
         assert end - first == max(spans, default=0) and count == equal[first:end].sum()
 
 
+def longest_first(equal, share, least):
+    """Brute force: the longest passage (the first of equals), then those on either side of it."""
+    spans = [(a - b, a, b) for a in range(len(equal)) for b in range(a + least, len(equal) + 1)
+             if equal[a] and equal[b - 1] and sum(equal[a:b]) >= share * (b - a) - 1e-9]
+    if not spans:
+        return []
+    _, a, b = min(spans)
+    return [*longest_first(equal[:a], share, least), (a, b, sum(equal[a:b])), *((b + x, b + y, n) for x, y, n in longest_first(equal[b:], share, least))]
+
+
+def test_all_passages_equal_brute_force(spark):
+    make = random.Random(11)
+    items = {i: sentence(make, make.randrange(5, 60), 10_000) for i in range(12)} | {20: None, 21: ""}
+    items[22] = items[0]
+    texts = {0: " ".join(items[1].split()[:15] + ["other"] * 30 + items[1].split()[-15:]), 1: None, 2: "", 3: f"{items[2]} {items[2]}"}
+    for i in range(4, 60):
+        words = " ".join([sentence(make, make.randrange(20)), items[make.randrange(12)], items[make.randrange(12)]]).split()
+        middle = make.randrange(len(words))
+        texts[i] = " ".join("new" if make.random() < 0.15 or abs(k - middle) < 6 else word for k, word in enumerate(words))
+    expected = set()
+    for i, text in texts.items():
+        for j, item in items.items():
+            own, other = (text or "").split(), (item or "").split()
+            for shift in range(-len(other) + 1, len(own)):
+                low, high = max(shift, 0), min(len(own), shift + len(other))
+                found = longest_first([own[k] == other[k - shift] for k in range(low, high)], 0.8, 13)
+                expected |= {(i, j, low + a, low + b, n) for a, b, n in found}
+    benchmark = spark.createDataFrame([*items.items()], "item_id long, text string")
+    rows = decontamination.benchmark_overlaps(documents(spark, texts), benchmark).collect()
+    assert len(rows) == len(expected) and {tuple(row) for row in rows} == expected
+
+
+def test_an_item_whose_middle_was_replaced_gives_two_passages(spark):
+    make = random.Random(12)
+    item = sentence(make, 60).split()
+    text = " ".join(item[:15] + [f"new{i}" for i in range(30)] + item[-15:])
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = decontamination.benchmark_overlaps(documents(spark, {1: text}), benchmark).collect()
+    assert sorted((row.start, row.end) for row in found) == [(0, 15), (45, 60)]
+
+
 # A credential made up for the tests.
 SECRET = "token=abcdef0123456789ab"
 
