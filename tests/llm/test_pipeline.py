@@ -6,6 +6,8 @@ import corpus_pipeline
 import pytest
 from helpers import documents, sentence
 
+from ledgerlake.llm.language_mix import language_mix, mix_by_stage
+
 
 def test_every_stage_takes_effect_and_clean_documents_stay(spark, scratch):
     make = random.Random(6)
@@ -37,3 +39,33 @@ def test_documents_stay_where_nothing_tells_toxic_ones(spark, scratch, labels):
     docs = documents(spark, {i: sentence(make, 30) for i in range(20)} | {20: None})
     spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
     assert corpus_pipeline.drop_toxic(spark, docs, scratch).count() == 21
+
+
+def test_language_mix_equals_brute_force(spark):
+    make = random.Random(9)
+    texts = [sentence(make, 60) for _ in range(30)]
+    texts += [texts[0], texts[1].upper(), texts[2] + " more", f"{sentence(make, 30)} {texts[3]}", "three words only", "Three words  only", None, None, "", " ", "é"]
+    rows = [(i, text, make.choice(["en", "de", None]), make.choice(["web", None]), 0) for i, text in enumerate(texts)]
+
+    def shingles(text):
+        words = (text or "").lower().split()
+        return {tuple(words[k : k + 5]) for k in range(max(len(words) - 4, min(len(words), 1)))}
+
+    sets = [shingles(text) for text in texts]
+    near = {i for i, a in enumerate(sets) for j, b in enumerate(sets) if i != j and a and b and 5 * len(a & b) >= 4 * len(a | b)}
+    expected = {}
+    for i, text, lang, source, _ in rows:
+        counts = expected.setdefault((source, lang), [0, 0, 0])
+        counts[:] = counts[0] + 1, counts[1] + len((text or "").encode()), counts[2] + (i in near)
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    assert {(row.source, row.lang): [row.documents, row.bytes, row.near_duplicates] for row in language_mix(docs).collect()} == expected
+    assert len(near) == 8
+
+    stages = [("first", docs.where("lang = 'en'")), ("second", docs.where("false"))]
+    for row in mix_by_stage(docs, stages).collect():
+        counts = expected[row.source, row.lang]
+        assert (row.documents, row.bytes, row.near_duplicate_share) == (*counts[:2], counts[2] / counts[0])
+        first, second = row.after_stages
+        assert (first.stage, second.stage, *second[1:]) == ("first", "second", 0, 0, None)
+        with_text = sum(bool(text) for _, text, lang, source, _ in rows if (source, lang) == (row.source, row.lang) and lang == "en")
+        assert first.documents == with_text and first.bytes == (counts[1] if row.lang == "en" else 0)
