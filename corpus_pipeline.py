@@ -8,11 +8,13 @@ Each stage reads what the one before it wrote.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.decontamination import benchmark_overlaps
+from ledgerlake.llm.language_mix import mix_by_stage
 from ledgerlake.llm.near_duplicates import near_duplicates
 from ledgerlake.llm.packing import pack_documents
 from ledgerlake.llm.secrets import masked
@@ -58,12 +60,31 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Applies all stages to the ``documents`` table; each result is stored beneath the checkpoint folder."""
+def stage_results(spark: SparkSession, sf_dir: str) -> Iterator[tuple[str, DataFrame]]:
+    """Each stage's name and what it makes of the ``documents`` table, stored beneath the checkpoint folder."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     folder = new_workspace(spark, "corpus")
-    for number, (_, stage) in enumerate(STAGES):
+    for number, (name, stage) in enumerate(STAGES):
         path = f"{folder}/{number}"
         stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
-    return docs
+        yield name, docs
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Applies all stages to the ``documents`` table and returns what the last one stored."""
+    *_, (_, packed) = stage_results(spark, sf_dir)
+    return packed
+
+
+def language_mix_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents, bytes and share of near-duplicates per source and language, before the pipeline and after each stage.
+
+    Of packed documents, the texts are those that packing was given.
+    """
+    left = []
+    for name, docs in stage_results(spark, sf_dir):
+        if "text" not in docs.columns:
+            docs = left[-1][1].join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
+        left.append((name, docs))
+    return mix_by_stage(spark.read.parquet(f"{sf_dir}/documents.parquet"), left)
