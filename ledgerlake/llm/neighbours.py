@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from ledgerlake.llm.learning import hashed_sample
 from ledgerlake.session import new_workspace
 
 PIVOTS = 256  # places in an order fit a byte
@@ -92,7 +93,8 @@ def nearest_neighbours(rows: DataFrame, queries: Column, neighbours: int = 20) -
     vectors = usable(rows)
     copies = Window.partitionBy("embedding").orderBy("vec_id")
     indexed = vectors.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= neighbours + 1)
-    sample = indexed.where("copy = 1").orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).select("embedding").toArrow()
+    different = vectors.agg(F.approx_count_distinct(F.xxhash64("embedding"))).first()[0]
+    sample = hashed_sample(vectors.select("embedding").distinct(), "embedding", PIVOTS, different).toArrow()
     if not sample.num_rows:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     order = pivot_order(matrix(sample["embedding"]), F.col("embedding")).alias("pivots")

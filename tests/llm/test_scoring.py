@@ -4,9 +4,10 @@ import random
 
 import numpy as np
 from helpers import documents, sentence
+from pyspark.sql import functions as F
 
 from ledgerlake.llm import quality, toxicity
-from ledgerlake.llm.learning import in_fold
+from ledgerlake.llm.learning import hashed_sample, in_fold
 
 
 def labels(spark, rows):
@@ -75,3 +76,11 @@ def test_segments_are_the_maximal_ones():
 def test_a_null_id_is_in_no_fold(spark):
     frame = spark.createDataFrame([(None,), (7,)], "doc_id long")
     assert sum(row[0] for fold in range(3) for row in frame.select(in_fold(frame.doc_id, 3, fold)).collect()) == 1
+
+
+def test_hashed_sample_is_that_of_the_smallest_hashes(spark):
+    rows = spark.range(40_000)
+    ordered = [row.id for row in rows.orderBy(F.xxhash64("id"), "id").limit(200).collect()]
+    for limit, expected in ((200, 40_000), (200, 36_000), (200, 0), (5, 44_000)):
+        assert [row.id for row in hashed_sample(rows, "id", limit, expected).collect()] == ordered[:limit]
+    assert hashed_sample(spark.range(30), "id", 200, 30).count() == 30
