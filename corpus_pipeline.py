@@ -18,6 +18,7 @@ from ledgerlake.llm.language_mix import mix_by_stage
 from ledgerlake.llm.near_duplicates import near_duplicates
 from ledgerlake.llm.packing import pack_documents
 from ledgerlake.llm.secrets import masked
+from ledgerlake.llm.sieves import without
 from ledgerlake.llm.toxicity import learn_toxicity, toxicity_scorer
 from ledgerlake.session import new_workspace
 
@@ -31,13 +32,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group at 80 percent of five-word shingles; null ids stay."""
     gone = near_duplicates(docs, shingle_words=5, percent=80).where(~F.col("kept")).select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    return without(docs, gone, "doc_id")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a passage of a benchmark item."""
     found = benchmark_overlaps(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return without(docs, found.select("doc_id").distinct(), "doc_id")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,7 +67,7 @@ def stage_results(spark: SparkSession, sf_dir: str) -> Iterator[tuple[str, DataF
     folder = new_workspace(spark, "corpus")
     for number, (name, stage) in enumerate(STAGES):
         path = f"{folder}/{number}"
-        stage(spark, docs, sf_dir).write.parquet(path)
+        stage(spark, docs, sf_dir).write.option("compression", "zstd").parquet(path)
         docs = spark.read.parquet(path)
         yield name, docs
 
@@ -85,6 +86,7 @@ def language_mix_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     left = []
     for name, docs in stage_results(spark, sf_dir):
         if "text" not in docs.columns:
-            docs = left[-1][1].join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
+            given = left[-1][1].where("doc_id is not null")
+            docs = without(given, given.select("doc_id").join(docs, "doc_id", "left_anti"), "doc_id")
         left.append((name, docs))
     return mix_by_stage(spark.read.parquet(f"{sf_dir}/documents.parquet"), left)

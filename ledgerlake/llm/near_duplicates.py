@@ -9,7 +9,7 @@ sets, in blocks of bounded size, and only a spanning forest of the links is kept
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +52,15 @@ def shingle_sets(block: Block, size: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[new], np.searchsorted(owners[new], np.arange(len(counts) + 1))
 
 
+def set_hashes(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """One hash for each document's whole set; zero for an empty one."""
+    some = np.flatnonzero(np.diff(offsets))
+    sums = np.zeros(len(offsets) - 1, np.uint64)
+    if len(some):
+        sums[some] = np.add.reduceat(mixed(hashes), offsets[some])
+    return sums.view(np.int64)
+
+
 def signatures(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """One row of symbols per document that has shingles."""
     starts = offsets[:-1][np.diff(offsets) > 0]
@@ -85,14 +94,11 @@ def signed_documents(docs: DataFrame, shingle_words: int) -> DataFrame:
                 hashes, offsets = shingle_sets(block, shingle_words)
                 sizes = np.diff(offsets)
                 some = np.flatnonzero(sizes)
-                sums = np.zeros(len(sizes), np.uint64)
-                if len(some):
-                    sums[some] = np.add.reduceat(mixed(hashes), offsets[some])
                 rows = [None] * len(sizes)
                 for i, row in zip(some.tolist(), signatures(hashes, offsets)):
                     rows[i] = row.tobytes()
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id")[block.first : block.last], pa.array(sizes), pa.array(sums.view(np.int64)), pa.array(rows, pa.binary())],
+                    [batch.column("doc_id")[block.first : block.last], pa.array(sizes), pa.array(set_hashes(hashes, offsets)), pa.array(rows, pa.binary())],
                     ["doc_id", "n_shingles", "set_hash", "signature"],
                 )
 
@@ -201,18 +207,29 @@ def spanning_links(ids: np.ndarray, left: np.ndarray, right: np.ndarray, linked:
     return ids[labels[tied]], ids[tied]
 
 
-def confirmed_links(docs: DataFrame, members: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Links ``(a, b)`` that connect exactly what all true links within each family connect.
+def paired_blocks(sets: DataFrame, members: DataFrame) -> DataFrame:
+    """The ``sets`` by ``id``, each once for every pair of blocks ``(family, low, high)`` that its own ``block`` is in.
 
-    ``members`` has ``(id, family, n_shingles)``. A large family is cut into blocks by
-    an id hash, and every two blocks meet in a task of their own, so that no task grows
-    with the family.
+    A large family is cut into blocks by an id hash, and every two blocks meet in a task of
+    their own, so that no task grows with the family.
     """
-    sieve = sieve_of(members, F.xxhash64("id"))
     blocks = members.groupBy("family").agg(
         F.greatest(F.ceil(F.sum("n_shingles") * 8 / BLOCK_SET_BYTES), F.ceil(F.count("*") / BLOCK_DOCUMENTS)).cast("int").alias("blocks")
     )
-    placed = members.join(blocks, "family").select("id", "family", "blocks", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block"))
+    placed = members.join(blocks, "family").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int")).drop("n_shingles")
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    return (
+        sets.join(placed, "id").withColumn("other", other)
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("blocks", "other")
+    )
+
+
+def confirmed_links(docs: DataFrame, members: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Links ``(a, b)`` that connect exactly what all true links within each family connect.
+
+    ``members`` has ``(id, family, n_shingles)``.
+    """
+    sieve = sieve_of(members, F.xxhash64("id"))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -224,11 +241,7 @@ def confirmed_links(docs: DataFrame, members: DataFrame, shingle_words: int, per
                 yield pa.RecordBatch.from_arrays([batch.column("id")[block.first : block.last], pa.array(rows, pa.binary())], ["id", "hashes"])
 
     texts = docs.where("doc_id is not null").select(F.col("doc_id").alias("id"), "text", F.xxhash64("doc_id").alias("hash"))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    rows = (
-        texts.mapInArrow(sets, "id long, hashes binary").join(placed, "id").withColumn("other", other)
-        .select("family", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "id", "hashes")
-    )
+    rows = paired_blocks(texts.mapInArrow(sets, "id long, hashes binary"), members)
 
     def link(group: pa.Table) -> pa.Table:
         ids, block = group["id"].to_numpy(), group["block"].to_numpy()
@@ -275,6 +288,64 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     )
 
 
+def near_within(corpora: Sequence[DataFrame], shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """``(corpus, doc_id)`` of each document that some other document of its own corpus nearly repeats.
+
+    ``corpora`` have ``doc_id`` and ``text`` and are numbered from 0, 63 at most. Links are
+    those of :func:`near_duplicates`. Corpora that overlap, such as the stages of a clean-up,
+    are searched together: a set of shingles is compared once, with a bit for each corpus
+    that holds it.
+    """
+    spark = corpora[0].sparkSession
+    limit_batches(spark)
+    store, numbers = new_workspace(spark, "signatures"), range(len(corpora))
+    for number, docs in enumerate(corpora):
+        signed_documents(docs, shingle_words).write.parquet(f"{store}/rows/corpus={number}")
+    signed = spark.read.parquet(f"{store}/rows").where("doc_id is not null and n_shingles > 0")
+    copies = [F.when(F.count_if(F.col("corpus") == number) > 1, 1 << number).otherwise(0).cast("long") for number in numbers]
+    signed.groupBy(F.col("set_hash").alias("id")).agg(
+        F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature"), F.min(F.struct("corpus", "doc_id")).alias("example"),
+        F.expr("bit_or(shiftleft(1L, corpus))").alias("held"), sum(copies, F.lit(0).cast("long")).alias("copied"),
+    ).write.parquet(f"{store}/sets")
+    distinct = spark.read.parquet(f"{store}/sets")
+    members = families(distinct.select("id", "signature")).select(F.col("node").alias("id"), F.col("root").alias("family"))
+    members = members.join(distinct.select("id", "n_shingles", "held", "example"), "id")
+    sieve = sieve_of(members, F.xxhash64("example.corpus", "example.doc_id"))
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.filter(pa.array(passes(sieve, batch.column("hash").to_numpy())))
+            for block in text_blocks(batch.column("text")):
+                hashes, offsets = shingle_sets(block, shingle_words)
+                rows = [hashes[a:b].tobytes() for a, b in zip(offsets, offsets[1:])]
+                yield pa.RecordBatch.from_arrays([pa.array(set_hashes(hashes, offsets)), pa.array(rows, pa.binary())], ["id", "hashes"])
+
+    def link(group: pa.Table) -> pa.Table:
+        ids, block, held = (group[name].to_numpy() for name in ("id", "block", "held"))
+        found = [np.frombuffer(x, np.uint64) for x in group["hashes"].to_pylist()]
+        left = np.flatnonzero(block == group["low"][0].as_py())
+        right = np.flatnonzero(block == group["high"][0].as_py())
+        linked = linked_pairs(found, left, right, percent) & (ids[left][:, None] != ids[right])
+        near = np.zeros(len(ids), np.int64)
+        for number in numbers:
+            here = (held >> number & 1).astype(bool)
+            both = linked & here[left][:, None] & here[right]
+            near[left] |= both.any(axis=1).astype(np.int64) << number
+            near[right] |= both.any(axis=0).astype(np.int64) << number
+        return pa.table({"id": ids, "near": near})
+
+    texts = None
+    for number, docs in enumerate(corpora):
+        own = docs.where("doc_id is not null").select("text", F.xxhash64(F.lit(number), F.col("doc_id").cast("long")).alias("hash"))
+        texts = own if texts is None else texts.union(own)
+    rows = paired_blocks(texts.mapInArrow(sets, "id long, hashes binary"), members.drop("example"))
+    linked = rows.groupBy("family", "low", "high").applyInArrow(link, "id long, near long").groupBy("id").agg(F.bit_or("near").alias("near"))
+    repeated = distinct.select("id", "copied").join(linked, "id", "left").select(
+        F.col("id").alias("set_hash"), F.col("copied").bitwiseOR(F.coalesce("near", F.lit(0))).alias("near")
+    )
+    return signed.join(repeated.where("near <> 0"), "set_hash").where("getbit(near, corpus) = 1").select("corpus", "doc_id")
+
+
 def near_duplicate_groups(spark: SparkSession, data_root: str) -> DataFrame:
     """Near-duplicates among all documents at 85 percent of three-word shingles; see :func:`near_duplicates`."""
     return near_duplicates(spark.read.parquet(f"{data_root}/documents.parquet"), shingle_words=3, percent=85)

@@ -69,3 +69,24 @@ def test_language_mix_equals_brute_force(spark):
         assert (first.stage, second.stage, *second[1:]) == ("first", "second", 0, 0, None)
         with_text = sum(bool(text) for _, text, lang, source, _ in rows if (source, lang) == (row.source, row.lang) and lang == "en")
         assert first.documents == with_text and first.bytes == (counts[1] if row.lang == "en" else 0)
+
+
+def test_stages_are_searched_together_and_judged_apart(spark, monkeypatch):
+    from ledgerlake.llm import near_duplicates
+
+    make, searches, families = random.Random(10), [], near_duplicates.families
+    monkeypatch.setattr(near_duplicates, "families", lambda signed: searches.append(1) or families(signed))
+    first, other = sentence(make, 60), sentence(make, 60)
+    docs = documents(spark, {1: first, 2: first + " more", 3: first + " more", 4: other, 5: other, 6: sentence(make, 60)})
+    changed = documents(spark, {1: first, 2: other, 6: other + " more"})
+    found = near_duplicates.near_within([docs, docs.where("doc_id in (1, 2, 4)"), docs.where("doc_id in (1, 4, 6)"), changed]).collect()
+    assert sorted(map(tuple, found)) == [(0, 1), (0, 2), (0, 3), (0, 4), (0, 5), (1, 1), (1, 2), (3, 2), (3, 6)]
+    assert len(searches) == 1
+
+
+def test_rows_go_by_key_and_null_keys_stay(spark):
+    from ledgerlake.llm.sieves import without
+
+    rows = spark.range(1000).selectExpr("if(id = 0, null, id) as doc_id", "string(id) as text")
+    left = without(rows, spark.range(5, 20).toDF("doc_id"), "doc_id")
+    assert {row.doc_id for row in left.collect()} == {None, *range(1, 5), *range(20, 1000)}
