@@ -30,6 +30,17 @@ def first_period(time: Column, cutoffs: Sequence[dt.datetime | None]) -> Column:
     return out
 
 
+def in_periods(df: DataFrame, time: str, cutoffs: Sequence[dt.datetime | None]) -> DataFrame:
+    """Rows that count in some snapshot, with the ``period`` from which they do.
+
+    They are chosen by the last cutoff alone. A filter on ``period`` would move below the
+    column ``time`` and work it out anew, from text, for each cutoff.
+    """
+    if cutoffs[-1] is not None:
+        df = df.where(F.col(time) < F.lit(cutoffs[-1]).cast("timestamp_ntz"))
+    return df.withColumn("period", first_period(F.col(time), cutoffs))
+
+
 def running(keys: Sequence[str], period: str = "period"):
     """Window over one key's rows, period by period, from the first up to the current."""
     return Window.partitionBy(*keys).orderBy(period).rowsBetween(Window.unboundedPreceding, Window.currentRow)

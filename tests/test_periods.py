@@ -99,3 +99,21 @@ def test_summary_change_points_match_full_snapshots(spark, cleaned, rate):
         earlier = [q for (u, q) in changes if u == t and q <= p]
         assert earlier, (t, p)
         assert changes[(t, max(earlier))][2:] == row[2:]
+
+
+def test_times_are_read_from_text_equally_often_for_any_number_of_cutoffs(spark):
+    from ledgerlake.functions.scalars import parse_timestamp
+    from ledgerlake.operators.periods import in_periods
+
+    raw = spark.createDataFrame([("2023-01-31 23:59:59",), ("2023-02-01",), ("2025-01-01",), (None,)], "text string").repartition(2)
+    parsed = raw.select(parse_timestamp("text").alias("time"))
+    months = month_starts(dt.date(2023, 1, 1), dt.date(2024, 12, 1))
+    plans = [in_periods(parsed, "time", x)._jdf.queryExecution().optimizedPlan().toString() for x in (months[-2:], months)]
+    assert plans[0].count("gettimestamp") == plans[1].count("gettimestamp") > 0
+    assert sorted(r.period for r in in_periods(parsed, "time", months).collect()) == [1, 2]
+
+
+def test_summary_changes_sort_no_windows_of_users(spark, cleaned):
+    changes = C.build_summary_changes(cleaned["transactions"], cleaned["membership_purchases"], cleaned["mdr_data"], month_starts(dt.date(2023, 1, 1), dt.date(2024, 12, 1)))
+    windows = [x for x in changes._jdf.queryExecution().optimizedPlan().toString().splitlines() if "windowspecdefinition" in x]
+    assert windows and not [x for x in windows if "user_id" in x]
