@@ -117,3 +117,10 @@ def test_summary_changes_sort_no_windows_of_users(spark, cleaned):
     changes = C.build_summary_changes(cleaned["transactions"], cleaned["membership_purchases"], cleaned["mdr_data"], month_starts(dt.date(2023, 1, 1), dt.date(2024, 12, 1)))
     windows = [x for x in changes._jdf.queryExecution().optimizedPlan().toString().splitlines() if "windowspecdefinition" in x]
     assert windows and not [x for x in windows if "user_id" in x]
+
+
+def test_profile_changes_read_times_equally_often_for_any_number_of_runs(spark, cleaned):
+    starts = quarter_starts(dt.date(2023, 1, 1), dt.date(2024, 12, 1))
+    tables = [cleaned[name] for name in ("users", "transactions", "membership_purchases", "user_activity")]
+    plans = [C.build_profile_changes(*tables, x)._jdf.queryExecution().optimizedPlan().toString() for x in (starts[-2:], starts)]
+    assert plans[0].count("gettimestamp") == plans[1].count("gettimestamp") > 0
