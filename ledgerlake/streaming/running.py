@@ -16,7 +16,8 @@ values, under its number. The current result is the latest row per key across ba
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -114,13 +115,31 @@ def run_batches(stream: DataFrame, write_batch: Callable[[DataFrame, int], None]
     query.awaitTermination()
 
 
+@contextmanager
+def state_part_per_core(spark: SparkSession) -> Iterator[None]:
+    """Streams that first start in here keep their running state in one part for each core.
+
+    Every batch writes files of its own for each part, which takes longer than the rows
+    themselves when the parts are as many as a large shuffle has. A stream keeps the
+    number that it started with.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def run_to_end(updates: DataFrame, output: str, checkpoint: str) -> None:
     """Process everything available now, storing each batch's changed rows under ``output``."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch", F.lit(batch_id)).write.partitionBy("batch").mode("append").parquet(f"{output}/changes")
 
-    run_batches(updates, write_batch, checkpoint, "update")
+    with state_part_per_core(updates.sparkSession):
+        run_batches(updates, write_batch, checkpoint, "update")
 
 
 def folded_through(spark: SparkSession, output: str) -> tuple[int, str | None]:

@@ -96,6 +96,18 @@ def test_a_stop_during_a_fold_and_a_repeated_batch_lose_nothing(spark, scratch):
     assert S.fold_changes(spark, scratch, ["user_id"], schema) == 1 and result() == [(1, 2), (2, 1), (3, 5)]
 
 
+def test_running_state_has_a_part_for_each_core_whatever_the_shuffles_have(spark, data_dir, scratch):
+    setting, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, 3 * cores)
+    try:
+        S.user_spend_stream(spark, f"{data_dir}/sf0.001", scratch)
+        assert spark.conf.get(setting) == str(3 * cores)
+    finally:
+        spark.conf.set(setting, before)
+    assert len([x for x in os.listdir(f"{scratch}/checkpoint/state/0") if x.isdigit()]) == cores
+
+
 @pytest.mark.parametrize("query", [S.user_spend_stream, S.latest_activity_stream, S.daily_revenue_stream])
 def test_streams_read_single_files_and_fail_without_the_table(spark, data_dir, scratch, query):
     assert query(spark, f"{data_dir}/sf0.001", f"{scratch}/ws").count() > 0
